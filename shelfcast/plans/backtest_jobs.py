@@ -18,7 +18,7 @@ from shelfcast.plans.prepare import panel_plan, read_panel, run_prepare
 from shelfcast.plans.report_jobs import PANEL_SQL
 from shelfcast.schemas import ITEM, PERIOD, QTY, SHOP
 from shelfcast.session import configure, source_scoped_dir
-from shelfcast.sources import store, tables
+from shelfcast.sources import csv, store, tables
 
 TRAINING_SHOP = 36
 
@@ -277,3 +277,12 @@ SELECT t.run_id, t.trial_id,
   cv.rmse, cv.mae, t.model_path
 FROM search_trials t LEFT JOIN cv ON t.run_id = cv.run_id AND t.trial_id = cv.trial_id
 """
+
+
+def csv_sink(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Prepare the panel and publish it as CSV; returns the CSV read back
+    with the panel's schema."""
+    out = output_dir or source_scoped_dir(spark, "panel_csv", source_dir)
+    published = run_prepare(spark, source_dir, f"{out}/prepared")
+    version = csv.write_csv(read_panel(spark, published.panel_version), f"{out}/panel_csv")
+    return csv.read_csv(spark, version, schemas.PANEL)

@@ -12,6 +12,7 @@ one run replaces only that run's partitions.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from datetime import datetime, timezone
 
@@ -136,3 +137,22 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
     return _read_text(spark, path)
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of the files under ``paths`` (names, sizes, modification
+    times): equal inputs give equal digests, a new drop a new one."""
+    digest = hashlib.sha1()
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        if not fs.exists(jpath):
+            digest.update(f"{path}:missing".encode())
+            continue
+        files = fs.listFiles(jpath, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode("utf-8"))
+    return digest.hexdigest()[:16]
