@@ -14,10 +14,16 @@ which is the price of exact text for files written by other tools.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from shelfcast.sources import store
 
+# Spark reads a quoted empty field with the value of ``emptyValue`` and an
+# unquoted empty field as NULL only if the two differ; a NUL character, which
+# text columns do not carry, marks quoted empties until they are restored.
+EMPTY_MARK = "\u0000"
+
 WRITE_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -37,7 +43,7 @@ READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -47,11 +53,19 @@ READ_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV with a declared schema; malformed records fail the read."""
+    """Read CSV with a declared schema; malformed records fail the read.
+    An empty unquoted field is NULL, ``""`` an empty string."""
     reader = spark.read.schema(schema)
     for key, value in READ_OPTIONS.items():
         reader = reader.option(key, value)
-    return reader.csv(path)
+    df = reader.csv(path)
+    restored = [
+        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*restored)
 
 
 def write_csv(df: DataFrame, table_dir: str) -> str:

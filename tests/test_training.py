@@ -1,0 +1,72 @@
+"""Model checks on a planted signal: quantity is item_id % 7 in one shop,
+with more items than the trees' default bin count."""
+
+import math
+import tempfile
+
+import pytest
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
+
+from shelfcast.operators import folds, training
+
+TRIAL = {"iterations": 10, "learning_rate": 0.1, "depth": 4, "random_seed": 42, "loss_function": "RMSE"}
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    rows = [
+        (item, 36, p, float(item % 7), item % 11, "shop. center", "Город")
+        for item in range(200) for p in range(34)
+    ]
+    schema = ("item_id bigint, shop_id bigint, date_block_num int, item_cnt_day double, "
+              "item_category_id bigint, shop_location string, shop_city string")
+    return spark.createDataFrame(rows, schema)
+
+
+@pytest.fixture(scope="module")
+def last_fold(spark, planted):
+    fold_rows = folds.folds(planted)
+    fold_id, valid_period = training.fold_list(fold_rows)[-1]
+    assigned = folds.assign_folds(planted, fold_rows)
+    return training.encode_fold(assigned, fold_id, valid_period), assigned
+
+
+def test_beats_training_mean(last_fold):
+    fold, _ = last_fold
+    model, scored = training.fit_and_score(fold, TRIAL)
+    mean = fold.train.agg(F.avg("label")).first()[0]
+    err = scored.agg(
+        F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("model"),
+        F.avg(F.abs(F.lit(mean) - F.col("label"))).alias("naive"),
+    ).first()
+    assert err["model"] < 0.5 * err["naive"]
+    assert scored.where(F.isnan("prediction") | F.col("prediction").isNull()).count() == 0
+
+
+def test_unseen_item_and_reload(spark, last_fold):
+    fold, assigned = last_fold
+    model, _ = training.fit_and_score(fold, TRIAL)
+    folder = tempfile.mkdtemp(prefix="model-test-") + "/m"
+    model.write().save(folder)
+    reloaded = PipelineModel.load(folder)
+    valid = assigned.where((F.col("fold_id") == fold.fold_id) & (F.col("role") == "valid"))
+    unseen = valid.limit(1).withColumn("item_id", F.lit(999_999).cast("long"))
+    a = model.transform(valid.unionByName(unseen)).select("item_id", "prediction")
+    b = reloaded.transform(valid.unionByName(unseen)).select("item_id", "prediction")
+    assert a.exceptAll(b).count() == 0
+    assert all(math.isfinite(r.prediction) for r in a.where(F.col("item_id") == 999_999).collect())
+
+
+def test_validation_labels_do_not_change_predictions(spark, planted):
+    changed = planted.withColumn(
+        "item_cnt_day", F.when(F.col("date_block_num") == 33, F.lit(1000.0)).otherwise(F.col("item_cnt_day"))
+    )
+    preds = []
+    for panel in (planted, changed):
+        fold_rows = folds.folds(panel)
+        fold_id, valid_period = training.fold_list(fold_rows)[-1]
+        fold = training.encode_fold(folds.assign_folds(panel, fold_rows), fold_id, valid_period)
+        _, scored = training.fit_and_score(fold, TRIAL)
+        preds.append({r.item_id: r.prediction for r in scored.collect()})
+    assert preds[0] == preds[1]
