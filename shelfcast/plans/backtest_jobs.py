@@ -136,8 +136,10 @@ def publish_best_trial(spark: SparkSession, source_dir: str, output_dir: str | N
     cv = cv_mean_metrics(spark, source_dir)
     winners = metrics.published_winners(trials, cv)
     store.overwrite_partitions(winners, out, ["run_id"])
-    stored = spark.read.parquet(out)
     cols = ["run_id", "trial_id", SHOP, "iterations", "learning_rate", "depth", "rmse", "mae", "model_path"]
+    if not store.exists(spark, out):
+        return winners.limit(0).select(*cols)
+    stored = spark.read.schema(winners.schema).parquet(out)
     return stored.join(trials.select("run_id").distinct(), "run_id", "left_semi").select(*cols)
 
 
@@ -149,10 +151,11 @@ def merge_registry(spark: SparkSession, candidates: DataFrame, registry_dir: str
     cols = [SHOP, "run_id", "trial_id", "rmse", "mae", "model_path", "run_started_at"]
     merged = candidates.select(*cols)
     if store.current_version(spark, registry_dir) is not None:
-        merged = store.read_current(spark, registry_dir).select(*cols).unionByName(merged)
+        merged = store.read_current(spark, registry_dir, schema=merged.schema).select(*cols).unionByName(merged)
     current = metrics.current_models(merged)
-    version = store.publish(current.select(*cols).coalesce(1), registry_dir)
-    return spark.read.parquet(version)
+    ordered = current.select(*cols)
+    version = store.publish(ordered.coalesce(1), registry_dir)
+    return spark.read.schema(ordered.schema).parquet(version)
 
 
 def registry_current_models(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -63,7 +63,7 @@ CASES = {
 ODD_CASES = [
     "dedup_rows", "exact_quantile", "clean_basic", "clean_sales", "fill_zero", "sales_quarantine",
     "period_rollup", "densify_periods", "clean_stage_counts", "pair_lifetimes", "duplicate_report",
-    "fold_metrics", "cv_mean_metrics", "best_trial", "metrics_sink", "publish_best_trial",
+    "fold_metrics", "cv_mean_metrics", "best_trial", "metrics_sink", "publish_best_trial", "registry_current_models",
 ]
 
 
