@@ -168,7 +168,7 @@ def registry_current_models(spark: SparkSession, source_dir: str, output_dir: st
     return stored.select(SHOP, "run_id", "trial_id", "rmse", "mae", "model_path")
 
 
-# --- reference SQL ---------------------------------------------------------
+# --- the same results in SQL----------------------------------------------------
 
 PREPARE_PANEL_SQL = PANEL_SQL
 

@@ -9,12 +9,15 @@ Two stages, each published as a new table version (see ``sources.store``):
    the lineage between the stages: a lost executor in stage 2 recomputes from
    stored files, not from the raw drop.
 
-The panel is stored partitioned by period and sorted by shop inside each file,
-so a fold's period filter prunes folders and a shop filter skips row groups.
+The panel is stored sorted by shop and period inside each file, so the
+Parquet row-group statistics let a one-shop read (training) skip most of the
+file. It is not split into a folder per period: every task holds whole series
+and would write a small file for every period.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +37,14 @@ class Dimensions:
 
 
 def load_dimensions(spark: SparkSession, source_dir: str) -> Dimensions:
-    """Read the three dimension tables and check each key is unique."""
-    return Dimensions(
-        enrich.profile_dimension(tables.item_catalog(spark, source_dir), schemas.ITEM, "item_catalog"),
-        enrich.profile_dimension(tables.item_categories(spark, source_dir), schemas.CATEGORY, "item_categories"),
-        enrich.profile_dimension(tables.shops(spark, source_dir), SHOP, "shops"),
-    )
+    """Read the three dimension tables and check each key is unique; the
+    three small checks run as concurrent jobs."""
+    specs = [("item_catalog", schemas.ITEM), ("item_categories", schemas.CATEGORY), ("shops", SHOP)]
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        profiled = list(
+            pool.map(lambda s: enrich.profile_dimension(tables.read_table(spark, source_dir, s[0]), s[1], s[0]), specs)
+        )
+    return Dimensions(*profiled)
 
 
 def panel_series(lines: DataFrame, dims: Dimensions) -> DataFrame:
@@ -87,8 +92,8 @@ def run_prepare(
     cleaned = cleaning.clean_sales(raw, p=p, shop_cutoff=shop_cutoff, pair_cutoff=pair_cutoff)
     cleaned_version = store.publish(cleaned, f"{out}/cleaned_sales", partition_by=[PERIOD])
     stored_lines = read_cleaned(spark, cleaned_version)
-    panel_df = build_panel(stored_lines, dims).sortWithinPartitions(PERIOD, SHOP)
-    panel_version = store.publish(panel_df, f"{out}/panel", partition_by=[PERIOD])
+    panel_df = build_panel(stored_lines, dims).sortWithinPartitions(SHOP, PERIOD)
+    panel_version = store.publish(panel_df, f"{out}/panel")
     return PreparedTables(cleaned_version, panel_version)
 
 

@@ -72,8 +72,8 @@ def refresh_panel(
     dims = load_dimensions(spark, source_dir)
     merge_history(spark, tables.sales(spark, source_dir), history_dir, cutoff)
     cleaned = cleaning.clean_sales(history_as_of(spark, history_dir, cutoff))
-    panel = build_panel(cleaned, dims).sortWithinPartitions(PERIOD, SHOP)
-    return store.publish(panel, f"{scope}/panel_asof_{_stamp(cutoff)}", partition_by=[PERIOD])
+    panel = build_panel(cleaned, dims).sortWithinPartitions(SHOP, PERIOD)
+    return store.publish(panel, f"{scope}/panel_asof_{_stamp(cutoff)}")
 
 
 def panel_refresh_asof(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.late_arrival_report(tables.sales(spark, source_dir))
 
 
-# --- reference SQL ---------------------------------------------------------
+# --- the same results in SQL----------------------------------------------------
 
 PANEL_SQL = panel_sql(CLEAN_SALES_SQL)
 

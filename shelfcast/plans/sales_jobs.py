@@ -226,7 +226,7 @@ def sales_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(quarantine_version).select(*SALES_COLUMNS, "reason")
 
 
-# --- reference SQL ---------------------------------------------------------
+# --- the same results in SQL----------------------------------------------------
 
 DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM sales_train"
 
@@ -360,6 +360,24 @@ FROM pairs p JOIN periods t ON true
 LEFT JOIN cells c ON c.item_id = p.item_id AND c.shop_id = p.shop_id AND c.date_block_num = t.date_block_num
 """
 
+def _pivot_periods_sql(periods=range(34)) -> str:
+    cells = ",\n  ".join(
+        f'sum(q) FILTER (WHERE date_block_num = {p}) AS "{p}"' for p in periods
+    )
+    return f"""
+WITH cells AS (
+  SELECT item_id, shop_id, date_block_num,
+         coalesce(sum(item_cnt_day) FILTER (WHERE NOT isnan(item_cnt_day)), 0.0) AS q
+  FROM sales_train GROUP BY ALL
+)
+SELECT item_id, shop_id,
+  {cells}
+FROM cells GROUP BY item_id, shop_id
+"""
+
+
+PIVOT_PERIODS_SQL = _pivot_periods_sql()
+
 UNPIVOT_PERIODS_SQL = """
 WITH cells AS (
   SELECT item_id, shop_id, date_block_num,

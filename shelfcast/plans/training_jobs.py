@@ -233,7 +233,7 @@ def shop_search(
 
 
 def grid_search(spark: SparkSession, source_dir: str, shop: int = TRAINING_SHOP) -> DataFrame:
-    """Backtest the reference grid on one shop's panel; one row per trial."""
+    """Backtest the default grid on one shop's panel; one row per trial."""
     out = source_scoped_dir(spark, "training", source_dir)
     _, scored = record_search(spark, shop_search(spark, source_dir, out, shop), shop)
     return scored.select(*GRID_COLUMNS)

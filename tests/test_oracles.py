@@ -29,6 +29,7 @@ CASES = {
     "enrich_sales": (S.enrich_sales, S.ENRICH_SALES_SQL),
     "period_rollup": (S.period_rollup, S.PERIOD_ROLLUP_SQL),
     "period_bounds": (S.period_bounds, S.PERIOD_BOUNDS_SQL),
+    "pivot_periods": (S.pivot_periods, S.PIVOT_PERIODS_SQL),
     "unpivot_periods": (S.unpivot_periods, S.UNPIVOT_PERIODS_SQL),
     "densify_periods": (S.densify_periods, S.DENSIFY_PERIODS_SQL),
     "sales_panel": (S.sales_panel, S.SALES_PANEL_SQL),
