@@ -90,6 +90,16 @@ def fold_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.fold_errors(tables.backtest_predictions(spark, source_dir))
 
 
+def fold_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Root mean squared error of every fold of every stored trial."""
+    return fold_metrics(spark, source_dir).select("run_id", "trial_id", "fold_id", "rows", "rmse")
+
+
+def fold_mae(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean absolute error of every fold of every stored trial."""
+    return fold_metrics(spark, source_dir).select("run_id", "trial_id", "fold_id", "rows", "mae")
+
+
 def cv_mean_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unweighted mean of fold errors per trial."""
     return metrics.cv_mean_metrics(fold_metrics(spark, source_dir))
@@ -231,6 +241,10 @@ SELECT run_id, trial_id, fold_id, count(*) AS rows,
 FROM backtest_predictions GROUP BY run_id, trial_id, fold_id
 """
 
+FOLD_RMSE_SQL = f"SELECT run_id, trial_id, fold_id, rows, rmse FROM ({FOLD_METRICS_SQL})"
+
+FOLD_MAE_SQL = f"SELECT run_id, trial_id, fold_id, rows, mae FROM ({FOLD_METRICS_SQL})"
+
 CV_MEAN_METRICS_SQL = f"""
 SELECT run_id, trial_id, CAST(count(DISTINCT fold_id) AS INTEGER) AS n_folds,
        avg(rmse) AS rmse, avg(mae) AS mae

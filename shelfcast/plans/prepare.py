@@ -90,7 +90,7 @@ def run_prepare(
     dims = load_dimensions(spark, source_dir)
     raw = tables.sales(spark, source_dir)
     cleaned = cleaning.clean_sales(raw, p=p, shop_cutoff=shop_cutoff, pair_cutoff=pair_cutoff)
-    cleaned_version = store.publish(cleaned, f"{out}/cleaned_sales", partition_by=[PERIOD])
+    cleaned_version = store.publish(cleaned.sortWithinPartitions(PERIOD, SHOP), f"{out}/cleaned_sales")
     stored_lines = read_cleaned(spark, cleaned_version)
     panel_df = build_panel(stored_lines, dims).sortWithinPartitions(SHOP, PERIOD)
     panel_version = store.publish(panel_df, f"{out}/panel")

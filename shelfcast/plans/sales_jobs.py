@@ -74,7 +74,7 @@ def clean_sales(spark: SparkSession, source_dir: str, output_dir: str | None = N
     configure(spark)
     out = output_dir or source_scoped_dir(spark, "clean_sales", source_dir)
     cleaned = cleaning.clean_sales(tables.sales(spark, source_dir))
-    version = store.publish(cleaned, f"{out}/cleaned_sales", partition_by=[PERIOD])
+    version = store.publish(cleaned.sortWithinPartitions(PERIOD, SHOP), f"{out}/cleaned_sales")
     return spark.read.schema(schemas.SALES).parquet(version).select(*SALES_COLUMNS)
 
 

@@ -52,6 +52,8 @@ CASES = {
     "rolling_folds": (B.rolling_folds, B.ROLLING_FOLDS_SQL),
     "baseline_backtest": (B.baseline_backtest, B.BASELINE_BACKTEST_SQL),
     "fold_metrics": (B.fold_metrics, B.FOLD_METRICS_SQL),
+    "fold_rmse": (B.fold_rmse, B.FOLD_RMSE_SQL),
+    "fold_mae": (B.fold_mae, B.FOLD_MAE_SQL),
     "cv_mean_metrics": (B.cv_mean_metrics, B.CV_MEAN_METRICS_SQL),
     "best_trial": (B.best_trial, B.BEST_TRIAL_SQL),
     "metrics_sink": (B.metrics_sink, B.METRICS_SINK_SQL),

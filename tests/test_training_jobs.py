@@ -62,3 +62,18 @@ def test_no_folds_is_a_clear_error(spark):
     )
     with pytest.raises(folds.NoFoldsError):
         training_jobs.backtest(spark, short, training.param_grid(), tempfile.mkdtemp(prefix="train-test-"))
+
+
+def test_encoding_is_the_smoothed_training_mean(spark, sf_small):
+    encoded = training_jobs.encode_features(spark, sf_small)
+    train = encoded.where(F.col("role") == "train")
+    global_mean = train.groupBy("fold_id").agg(F.avg("label").alias("g"))
+    per_item = train.groupBy("fold_id", "item_id").agg(F.count("*").alias("n"), F.avg("label").alias("m"))
+    expected = per_item.join(global_mean, "fold_id").select(
+        "fold_id", "item_id", ((F.col("n") * F.col("m") + F.col("g")) / (F.col("n") + 1)).alias("want")
+    )
+    got = train.select("fold_id", "item_id", "item_id_encoded").distinct()
+    diff = got.join(expected, ["fold_id", "item_id"]).where(F.abs(F.col("item_id_encoded") - F.col("want")) > 1e-9)
+    assert got.count() == expected.count() and diff.count() == 0
+    valid = encoded.where(F.col("role") == "valid").join(global_mean, "fold_id")
+    assert valid.where(F.abs(F.col("date_block_num_encoded") - F.col("g")) > 1e-9).count() == 0
