@@ -12,11 +12,20 @@ without a pairs-by-periods cross product:
    range is generated with ``explode(sequence(lo, hi))`` and each period looks
    itself up in the map. Generation happens after the last shuffle, so the
    multiplied rows are never moved across the network.
+
+Because the expansion multiplies rows after the shuffle, adaptive execution
+cannot see its output size when it coalesces that shuffle: it would pack
+series into tasks by their compact size and each task would then emit up to
+``n_periods`` times as much. ``measure_layout`` estimates the output in one
+scan without a shuffle, and ``series_maps`` can then gather the series into a
+fixed number of tasks sized by output rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +35,9 @@ from shelfcast.schemas import ITEM, LOADED_AT, PERIOD, QTY, SHOP
 
 CELL = [ITEM, SHOP, PERIOD]
 
+# Zero-filled panel rows one task should produce (about 100-200 MB of rows).
+ROWS_PER_TASK = 2_000_000
+
 
 def fill_zero(df: DataFrame, columns: Sequence[str] = (QTY,)) -> DataFrame:
     """Replace NULL and NaN in the numeric ``columns`` with 0."""
@@ -70,8 +82,43 @@ def bounds_columns(df: DataFrame) -> tuple[Column, Column]:
     return bounds.select("lo").scalar(), bounds.select("hi").scalar()
 
 
-def series_maps(cells: DataFrame, qty: str = QTY) -> DataFrame:
-    """One row per pair with a ``period -> total`` map of its non-empty cells."""
+@dataclass(frozen=True)
+class PanelLayout:
+    """Period range of a table of lines and the size of its zero-filled panel."""
+
+    lo: int | None
+    hi: int | None
+    pairs: int
+
+    @property
+    def rows(self) -> int:
+        if self.lo is None or self.hi is None:
+            return 0
+        return self.pairs * (self.hi - self.lo + 1)
+
+    def partitions(self, minimum: int = 1, rows_per_task: int = ROWS_PER_TASK) -> int:
+        return max(minimum, math.ceil(self.rows / rows_per_task))
+
+
+def measure_layout(lines: DataFrame, relative_error: float = 0.02) -> PanelLayout:
+    """Period bounds (exact) and number of pairs (HyperLogLog estimate) of
+    ``lines`` in one scan; only per-task sketches reach the driver."""
+    row = lines.agg(
+        F.min(PERIOD).alias("lo"),
+        F.max(PERIOD).alias("hi"),
+        F.approx_count_distinct(F.xxhash64(ITEM, SHOP), relative_error).alias("pairs"),
+    ).first()
+    return PanelLayout(row["lo"], row["hi"], int(row["pairs"] or 0))
+
+
+def series_maps(cells: DataFrame, qty: str = QTY, partitions: int | None = None) -> DataFrame:
+    """One row per pair with a ``period -> total`` map of its non-empty cells.
+
+    With ``partitions``, the series are hash-partitioned by pair into exactly
+    that many tasks (the grouping reuses that shuffle, so none is added).
+    """
+    if partitions is not None:
+        cells = cells.repartition(partitions, ITEM, SHOP)
     return cells.groupBy(ITEM, SHOP).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col(PERIOD), F.col(qty)))).alias("cells")
     )

@@ -21,6 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.operators import cleaning, enrich, panel
@@ -47,21 +48,32 @@ def load_dimensions(spark: SparkSession, source_dir: str) -> Dimensions:
     return Dimensions(*profiled)
 
 
-def panel_series(lines: DataFrame, dims: Dimensions) -> DataFrame:
+def panel_series(lines: DataFrame, dims: Dimensions, partitions: int | None = None) -> DataFrame:
     """The panel in series form: one row per pair with its attributes and a
     ``cells`` map of its non-empty periods.
 
     Attributes are attached at the pair grain, before the period expansion,
     so the lookups see one row per series instead of one per period.
     """
-    series = panel.series_maps(panel.period_rollup(lines))
+    series = panel.series_maps(panel.period_rollup(lines), partitions=partitions)
     return enrich.attach_attributes(series, dims.items, dims.categories, dims.shops)
 
 
-def build_panel(lines: DataFrame, dims: Dimensions) -> DataFrame:
-    """Roll up, zero-fill and enrich daily lines into the panel."""
-    lo, hi = panel.bounds_columns(lines)
-    return panel.expand_series(panel_series(lines, dims), lo, hi).select(*PANEL_COLUMNS)
+def build_panel(lines: DataFrame, dims: Dimensions, layout: panel.PanelLayout | None = None) -> DataFrame:
+    """Roll up, zero-fill and enrich daily lines into the panel.
+
+    Without a measured ``layout`` the period range is a scalar subquery and
+    adaptive execution sizes the tasks; with one, the range is a constant
+    and the series are spread over tasks by the rows they will expand to.
+    """
+    if layout is None:
+        lo, hi = panel.bounds_columns(lines)
+        partitions = None
+    else:
+        lo, hi = F.lit(layout.lo), F.lit(layout.hi)
+        partitions = layout.partitions(minimum=lines.sparkSession.sparkContext.defaultParallelism)
+    series = panel_series(lines, dims, partitions)
+    return panel.expand_series(series, lo, hi).select(*PANEL_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -92,7 +104,8 @@ def run_prepare(
     cleaned = cleaning.clean_sales(raw, p=p, shop_cutoff=shop_cutoff, pair_cutoff=pair_cutoff)
     cleaned_version = store.publish(cleaned.sortWithinPartitions(PERIOD, SHOP), f"{out}/cleaned_sales")
     stored_lines = read_cleaned(spark, cleaned_version)
-    panel_df = build_panel(stored_lines, dims).sortWithinPartitions(SHOP, PERIOD)
+    layout = panel.measure_layout(stored_lines)
+    panel_df = build_panel(stored_lines, dims, layout).sortWithinPartitions(SHOP, PERIOD)
     panel_version = store.publish(panel_df, f"{out}/panel")
     return PreparedTables(cleaned_version, panel_version)
 

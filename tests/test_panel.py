@@ -70,3 +70,30 @@ def test_panel_laws(spark, sf_small):
     per_pair = dense.groupBy("item_id", "shop_id").agg(F.sum("item_cnt_day").alias("a"))
     rolled = panel.period_rollup(sales).groupBy("item_id", "shop_id").agg(F.sum("item_cnt_day").alias("b"))
     assert per_pair.join(rolled, ["item_id", "shop_id"]).where(F.abs(F.col("a") - F.col("b")) > 1e-6).count() == 0
+
+
+def test_layout_measures_range_and_pairs(spark):
+    layout = panel.measure_layout(lines(spark, F2))
+    assert (layout.lo, layout.hi, layout.pairs) == (0, 2, 3)
+    assert layout.rows == 9
+    assert layout.partitions(minimum=4) == 4
+    assert layout.partitions(rows_per_task=2) == 5
+
+
+def test_layout_of_empty_lines(spark):
+    layout = panel.measure_layout(lines(spark, F2).limit(0))
+    assert layout.rows == 0 and layout.partitions(minimum=2) == 2
+
+
+def test_sized_series_give_the_same_panel(spark, sf_small):
+    from shelfcast.sources import tables
+
+    sales = tables.sales(spark, sf_small)
+    layout = panel.measure_layout(sales)
+    sized = panel.expand_series(
+        panel.series_maps(panel.period_rollup(sales), partitions=layout.partitions(minimum=3)),
+        F.lit(layout.lo), F.lit(layout.hi),
+    )
+    assert sized.rdd.getNumPartitions() == 3
+    dense = panel.densify_periods(sales)
+    assert dense.exceptAll(sized).count() == 0 and sized.exceptAll(dense).count() == 0
