@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.noise import gaussian_noise
@@ -98,9 +98,12 @@ def assign_folds(panel: DataFrame, fold_rows: DataFrame) -> DataFrame:
 
 
 def rolling_folds(panel: DataFrame, start: int = DEFAULT_START, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Folds with the number of panel rows they train and validate on."""
-    fold_rows = folds(panel, start, width)
+    """Folds with the number of panel rows they train and validate on.
+
+    The panel is read once: the fold table comes from the per-period counts.
+    """
     per_period = panel.groupBy(PERIOD).agg(F.count(F.lit(1)).alias("_n"))
+    fold_rows = folds(per_period, start, width)
     counted = fold_periods(fold_rows).join(per_period, PERIOD, "left").groupBy("fold_id").agg(
         F.coalesce(F.sum(F.when(F.col("role") == "train", F.col("_n"))), F.lit(0)).cast("long").alias("train_rows"),
         F.coalesce(F.sum(F.when(F.col("role") == "valid", F.col("_n"))), F.lit(0)).cast("long").alias("valid_rows"),
@@ -132,16 +135,26 @@ def label_noise(
     )
 
 
-def baseline_forecast(assigned: DataFrame, label: str = TARGET) -> DataFrame:
-    """Validation rows with a naive forecast: the item's mean label over the
-    fold's training rows, 0 when the item has none there."""
-    train_means = (
-        assigned.where(F.col("role") == "train")
-        .groupBy("fold_id", ITEM)
-        .agg(F.avg(label).alias("prediction"))
+def baseline_forecast(
+    panel: DataFrame, fold_rows: DataFrame, width: int = DEFAULT_WIDTH, label: str = TARGET
+) -> DataFrame:
+    """Validation rows of every fold with a naive forecast: the item's mean
+    label over the fold's training rows, 0 when the item has none there.
+
+    Every fold trains on the ``width`` periods right before its validation
+    period, so per-(item, period) sums and counts are rolled over a range
+    frame on the period. Each panel row is read once instead of being copied
+    into every fold that trains on it, and a window partition holds at most
+    one row per period of one item.
+    """
+    per_period = panel.groupBy(ITEM, PERIOD).agg(F.sum(label).alias("_s"), F.count(label).alias("_c"))
+    window = Window.partitionBy(ITEM).orderBy(PERIOD).rangeBetween(-width, -1)
+    rolled = per_period.select(
+        ITEM, PERIOD, F.sum("_s").over(window).alias("_ts"), F.sum("_c").over(window).alias("_tc")
     )
-    valid = assigned.where(F.col("role") == "valid")
-    return valid.join(train_means, ["fold_id", ITEM], "left").select(
+    valid_periods = fold_rows.select("fold_id", F.col("valid_period").alias(PERIOD))
+    valid = panel.join(F.broadcast(valid_periods), PERIOD, "inner")
+    return valid.join(rolled, [ITEM, PERIOD], "left").select(
         "fold_id", PERIOD, ITEM, F.col(label).alias("label"),
-        F.coalesce("prediction", F.lit(0.0)).alias("prediction"),
+        F.when(F.col("_tc") > 0, F.col("_ts") / F.col("_tc")).otherwise(F.lit(0.0)).alias("prediction"),
     )

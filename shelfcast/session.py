@@ -58,6 +58,12 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/shelfcast/{job}"
 
 
+def staging_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the shared folder for an intermediate table that
+    one run computes once and reads several times."""
+    return f"{job_dir(spark, 'staged')}/{name}-{uuid.uuid4().hex}"
+
+
 def new_run_id(prefix: str = "run") -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{prefix}-{stamp}-{uuid.uuid4().hex[:8]}"

@@ -92,6 +92,18 @@ def publish(
     return version_dir
 
 
+def stage(df: DataFrame, table_dir: str) -> DataFrame:
+    """Compute ``df`` once into a new version of ``table_dir`` and return a
+    reader of it with the same schema.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan a single
+    time (a reliable RDD checkpoint of an unpersisted plan runs it twice), and
+    later reads get Parquet column pruning and filter pushdown.
+    """
+    version_dir = publish(df, table_dir)
+    return df.sparkSession.read.schema(df.schema).parquet(version_dir)
+
+
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the published version, or None if nothing was published."""
     return _read_text(spark, f"{table_dir.rstrip('/')}/{POINTER}")

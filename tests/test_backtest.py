@@ -89,3 +89,26 @@ def test_noise_statistics_and_repartitioning(spark):
     assert abs(corr) < 0.05
     valid = folds.label_noise(rows.withColumn("role", F.lit("valid")))
     assert valid.where(F.col("noisy_label") != F.col("item_cnt_day")).count() == 0
+
+
+def test_rolled_baseline_equals_per_fold_means(spark):
+    # Sparse rows: item 2 starts late (no training rows in early folds),
+    # item 3 has a NULL label and item 1 appears twice in one period.
+    rows = [(1, 36, p, float(p % 5)) for p in range(0, 12)] + [(1, 36, 7, 2.0)]
+    rows += [(2, 36, p, 1.5) for p in range(8, 12)] + [(3, 36, 9, None), (3, 36, 10, 4.0), (3, 36, 11, 1.0)]
+    p = spark.createDataFrame(rows, "item_id long, shop_id long, date_block_num int, item_cnt_day double")
+    fold_rows = folds.folds(p, start=1, width=6)
+    assigned = folds.assign_folds(p, fold_rows)
+    means = assigned.where(F.col("role") == "train").groupBy("fold_id", "item_id").agg(F.avg("item_cnt_day").alias("m"))
+    expected = (
+        assigned.where(F.col("role") == "valid")
+        .join(means, ["fold_id", "item_id"], "left")
+        .select("fold_id", "date_block_num", "item_id", F.col("item_cnt_day").alias("label"),
+                F.coalesce("m", F.lit(0.0)).alias("prediction"))
+    )
+    got = folds.baseline_forecast(p, fold_rows, width=6)
+    key = lambda r: (r.fold_id, r.item_id, r.label is None, r.label or 0.0, r.prediction)
+    a, b = sorted(map(key, got.collect())), sorted(map(key, expected.collect()))
+    assert len(a) == len(b) == 11
+    for x, y in zip(a, b):
+        assert x[:4] == y[:4] and abs(x[4] - y[4]) < 1e-12
