@@ -19,7 +19,6 @@ import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ from shelfcast.operators import folds as fold_ops
 from shelfcast.operators import metrics, training
 from shelfcast.plans.prepare import read_panel, run_prepare
 from shelfcast.schemas import ITEM, PERIOD, SHOP
-from shelfcast.session import configure, new_run_id, source_scoped_dir
+from shelfcast.session import configure, new_run_id, source_scoped_dir, staging_dir
 from shelfcast.sources import store, tables
 
 TRAINING_SHOP = 36
@@ -71,7 +70,7 @@ class SearchRun:
 def training_rows(panel: DataFrame) -> DataFrame:
     """The features and the label, stored once so every fold re-reads files
     instead of re-running the panel's plan."""
-    return fold_ops.feature_projection(panel).checkpoint(eager=True)
+    return store.stage(fold_ops.feature_projection(panel), staging_dir(panel.sparkSession, "training_rows"))
 
 
 def backtest(
@@ -141,10 +140,11 @@ def backtest(
     return SearchRun(run_id, output_dir, [dict(p) for p in trials], fold_pairs, prediction_dirs, model_paths)
 
 
-def save_model(spark: SparkSession, model: PipelineModel, model_dir: str) -> str:
-    """Save a model as a new version of ``model_dir``; returns its folder."""
+def save_model(spark: SparkSession, model: training.ForecastModel, model_dir: str) -> str:
+    """Save a model as a new version of ``model_dir``; returns its folder
+    (``training.ForecastModel.load`` reads it back)."""
     version_dir = f"{model_dir}/{store.VERSIONS}/{store.new_version_id()}"
-    model.write().save(version_dir)
+    model.save(version_dir)
     store.write_marker(spark, f"{model_dir}/{store.POINTER}", version_dir)
     return version_dir
 
@@ -183,11 +183,16 @@ def record_search(spark: SparkSession, search: SearchRun, shop_id: int | None) -
 
 def search_run_id(spark: SparkSession, source_dir: str, shop: int | None, trials, **settings) -> str:
     """Run id derived from the inputs: the source files, the shop, the grid
-    and the fold settings. Re-running a search on unchanged inputs resumes
+    the fold settings and the model format. Re-running a search on unchanged inputs resumes
     the same run and refits nothing already stored; a new drop of the
     source tables gives a new run."""
     paths = [tables.table_path(source_dir, t) for t in ("sales_train", "item_catalog", "item_categories", "shops")]
-    key = repr((store.fingerprint(spark, paths), shop, [sorted(p.items()) for p in trials], sorted(settings.items())))
+    key = repr(
+        (
+            store.fingerprint(spark, paths), shop, [sorted(p.items()) for p in trials], sorted(settings.items()),
+            training.ForecastModel.FORMAT,
+        )
+    )
     shop_part = "all" if shop is None else str(shop)
     return f"search-{shop_part}-{hashlib.sha1(key.encode('utf-8')).hexdigest()[:12]}"
 

@@ -5,7 +5,6 @@ import math
 import tempfile
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from shelfcast.operators import folds, training
@@ -48,8 +47,8 @@ def test_unseen_item_and_reload(spark, last_fold):
     fold, assigned = last_fold
     model, _ = training.fit_and_score(fold, TRIAL)
     folder = tempfile.mkdtemp(prefix="model-test-") + "/m"
-    model.write().save(folder)
-    reloaded = PipelineModel.load(folder)
+    model.save(folder)
+    reloaded = training.ForecastModel.load(spark, folder)
     valid = assigned.where((F.col("fold_id") == fold.fold_id) & (F.col("role") == "valid"))
     unseen = valid.limit(1).withColumn("item_id", F.lit(999_999).cast("long"))
     a = model.transform(valid.unionByName(unseen)).select("item_id", "prediction")

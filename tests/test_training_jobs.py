@@ -3,7 +3,6 @@
 import tempfile
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from shelfcast.operators import folds, metrics, training
@@ -36,7 +35,7 @@ def test_reloaded_model_reproduces_last_fold(spark, sf_small, published):
     valid = folds.assign_folds(rows, fold_rows).where(
         (F.col("fold_id") == fold_id) & (F.col("role") == "valid")
     ).withColumn("label", F.col("item_cnt_day"))
-    model = PipelineModel.load(winner["model_path"])
+    model = training.ForecastModel.load(spark, winner["model_path"])
     scored = model.transform(valid).select("fold_id", "label", "prediction")
     again = metrics.fold_errors(scored, keys=("fold_id",)).first()
     stored = spark.read.parquet(f"{out}/fold_metrics").where(
