@@ -59,18 +59,24 @@ def panel_series(lines: DataFrame, dims: Dimensions, partitions: int | None = No
     return enrich.attach_attributes(series, dims.items, dims.categories, dims.shops)
 
 
-def build_panel(lines: DataFrame, dims: Dimensions, layout: panel.PanelLayout | None = None) -> DataFrame:
+def build_panel(
+    lines: DataFrame,
+    dims: Dimensions,
+    layout: panel.PanelLayout | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
     """Roll up, zero-fill and enrich daily lines into the panel.
 
-    Without a measured ``layout`` the period range is a scalar subquery and
-    adaptive execution sizes the tasks; with one, the range is a constant
+    With a ``layout`` measured on ``lines`` the period range is a constant
     and the series are spread over tasks by the rows they will expand to.
+    Without one the range is a scalar subquery, and ``partitions`` (for
+    example sized from a superset of the lines) or else adaptive execution
+    sets the task count.
     """
     if layout is None:
         lo, hi = panel.bounds_columns(lines)
-        partitions = None
     else:
-        lo, hi = F.lit(layout.lo), F.lit(layout.hi)
+        lo, hi = F.lit(layout.lo).cast("int"), F.lit(layout.hi).cast("int")
         partitions = layout.partitions(minimum=lines.sparkSession.sparkContext.defaultParallelism)
     series = panel_series(lines, dims, partitions)
     return panel.expand_series(series, lo, hi).select(*PANEL_COLUMNS)
@@ -134,4 +140,5 @@ def panel_plan(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The panel of the raw lines as they are, without the cleaning stage."""
     dims = load_dimensions(spark, source_dir)
-    return build_panel(tables.sales(spark, source_dir), dims)
+    lines = tables.sales(spark, source_dir)
+    return build_panel(lines, dims, panel.measure_layout(lines))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.operators import cleaning
+from shelfcast.operators import panel as panel_ops
 from shelfcast.plans.prepare import build_panel, load_dimensions, read_panel
 from shelfcast.plans.sales_jobs import CLEAN_SALES_SQL, panel_sql
 from shelfcast.schemas import LOADED_AT, PERIOD, SALES_COLUMNS, SHOP
@@ -71,8 +72,11 @@ def refresh_panel(
     history_dir = f"{scope}/history"
     dims = load_dimensions(spark, source_dir)
     merge_history(spark, tables.sales(spark, source_dir), history_dir, cutoff)
-    cleaned = cleaning.clean_sales(history_as_of(spark, history_dir, cutoff))
-    panel = build_panel(cleaned, dims).sortWithinPartitions(SHOP, PERIOD)
+    history = history_as_of(spark, history_dir, cutoff)
+    # Cleaning only removes lines, so the history's layout bounds the panel's.
+    tasks = panel_ops.measure_layout(history).partitions(minimum=spark.sparkContext.defaultParallelism)
+    cleaned = cleaning.clean_sales(history)
+    panel = build_panel(cleaned, dims, partitions=tasks).sortWithinPartitions(SHOP, PERIOD)
     return store.publish(panel, f"{scope}/panel_asof_{_stamp(cutoff)}")
 
 

@@ -147,14 +147,21 @@ def unpivot_periods(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def densify_periods(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every observed pair x every month of the range, zero-filled."""
-    return panel.densify_periods(tables.sales(spark, source_dir))
+    """Every observed pair x every month of the range, zero-filled; the
+    range and the task count come from one measuring scan of the lines."""
+    lines = tables.sales(spark, source_dir)
+    layout = panel.measure_layout(lines)
+    tasks = layout.partitions(minimum=spark.sparkContext.defaultParallelism)
+    cells = panel.period_rollup(lines)
+    lo, hi = F.lit(layout.lo).cast("int"), F.lit(layout.hi).cast("int")
+    return panel.expand_series(panel.series_maps(cells, partitions=tasks), lo, hi)
 
 
 def sales_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The enriched panel of the raw lines, without the cleaning stage."""
     dims = load_dimensions(spark, source_dir)
-    return build_panel(tables.sales(spark, source_dir), dims)
+    lines = tables.sales(spark, source_dir)
+    return build_panel(lines, dims, panel.measure_layout(lines))
 
 
 def panel_size_estimate(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -97,3 +97,11 @@ def test_sized_series_give_the_same_panel(spark, sf_small):
     assert sized.rdd.getNumPartitions() == 3
     dense = panel.densify_periods(sales)
     assert dense.exceptAll(sized).count() == 0 and sized.exceptAll(dense).count() == 0
+
+
+def test_measured_range_of_empty_lines_gives_empty_panel(spark):
+    empty = lines(spark, F2).limit(0)
+    layout = panel.measure_layout(empty)
+    lo, hi = F.lit(layout.lo).cast("int"), F.lit(layout.hi).cast("int")
+    series = panel.series_maps(panel.period_rollup(empty), partitions=layout.partitions(minimum=2))
+    assert panel.expand_series(series, lo, hi).count() == 0
