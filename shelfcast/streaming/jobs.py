@@ -190,8 +190,7 @@ def late_rows_stream(
         previous = store.read_marker(spark, _carry_path(paths, batch_id - 1)) if batch_id > 0 else None
         carry = json.loads(previous) if previous else {"all": None, "last_t": None, "before_last_t": None}
         per_t = batch.groupBy(LOADED_AT).agg(F.max(SALE_DATE).alias("_m"))
-        order = Window.orderBy(LOADED_AT).rowsBetween(Window.unboundedPreceding, -1)
-        per_t = per_t.withColumn("_prefix", F.max("_m").over(order))
+        per_t = max_before(per_t, LOADED_AT, "_m", "_prefix", spark.sparkContext.defaultParallelism)
         carry_all = F.lit(carry["all"]).cast("date")
         carry_before = F.lit(carry["before_last_t"]).cast("date")
         last_t = F.lit(carry["last_t"]).cast("timestamp_ntz")
@@ -221,6 +220,36 @@ def late_rows_stream(
     return run_until_caught_up(lines.writeStream.foreachBatch(handle), paths.checkpoint)
 
 
+def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, buckets: int) -> DataFrame:
+    """``df`` plus ``out_col``: the max of ``value_col`` over the rows with a
+    smaller ``order_col`` (distinct per row; NULL sorts first), NULL if none.
+
+    A running max over one global ordering would put every row in one task.
+    Rows are bucketed by approximate quantiles of ``order_col`` instead (a
+    scalar subquery, nothing collected), the per-bucket maxima are combined
+    over earlier buckets (one row per bucket) and the rest is a window
+    within each bucket. Any monotone bucketing gives the same exact result;
+    the quantiles only balance the buckets.
+    """
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = df.agg(F.percentile_approx(order_col, fractions, 10_000).alias("b")).scalar()
+    if not fractions:
+        bucket = F.lit(0)
+    else:
+        # 1 + number of bounds below the row's value: its first position in
+        # the sorted bounds with the value added.
+        merged = F.sort_array(F.concat(bounds, F.array(F.col(order_col))))
+        bucket = F.coalesce(F.array_position(merged, F.col(order_col)) - 1, F.lit(0))
+    bucketed = df.withColumn("_bucket", F.greatest(bucket, F.lit(0)))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = bucketed.groupBy("_bucket").agg(F.max(value_col).alias("_bm")).select(
+        "_bucket", F.max("_bm").over(earlier).alias("_before")
+    )
+    within = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    out = bucketed.withColumn("_within", F.max(value_col).over(within)).join(F.broadcast(before), "_bucket")
+    return out.select(*df.columns, F.greatest("_within", "_before").alias(out_col))
+
+
 def late_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     cols = [*SALES_COLUMNS, "lag_days"]
     if not store.exists(spark, paths.table("late")):

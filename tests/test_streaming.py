@@ -67,3 +67,25 @@ def test_scoreboard_matches_batch_metrics(spark):
     batch = {r.trial_id: r for r in metrics.cv_mean_metrics(metrics.fold_errors(df)).collect()}
     assert live[0]["rmse"] == batch[0]["rmse"] and live[0]["rows"] == 14
     assert live[1]["mae"] != live[1]["mae"]  # NaN: a fold has a missing prediction
+
+
+def test_bucketed_running_max_equals_one_window(spark):
+    import datetime
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from shelfcast.streaming.jobs import max_before
+
+    rng = random.Random(7)
+    base = datetime.datetime(2020, 1, 1)
+    rows = [(base + datetime.timedelta(seconds=7 * i), datetime.date(2019, 1, 1) + datetime.timedelta(days=rng.randint(0, 400)))
+            for i in range(2000)]
+    rows += [(None, datetime.date(2021, 1, 1)), (base - datetime.timedelta(days=1), None)]
+    df = spark.createDataFrame(rows, "loaded_at timestamp_ntz, _m date")
+    whole = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    want = {r["loaded_at"]: r["_p"] for r in df.withColumn("_p", F.max("_m").over(whole)).collect()}
+    for buckets in (1, 3, 8):
+        got = {r["loaded_at"]: r["_p"] for r in max_before(df, "loaded_at", "_m", "_p", buckets).collect()}
+        assert got == want and len(got) == len(rows)
