@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.session import staging_dir
+from shelfcast.llm.staging import stored
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -42,12 +42,6 @@ def _small(frame: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(frame) if frame.limit(limit + 1).count() <= limit else frame
 
 
-def _stored(frame: DataFrame, name: str) -> DataFrame:
-    path = staging_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Distinct windows of ``benchmark`` (item_id, text): (window_id, words,
     item_ids). Items without words have none."""
@@ -77,7 +71,7 @@ def find_windows(
     keeps the places of all shingles that the benchmark has, and rarity,
     candidates and verification work on those.
     """
-    windows = _stored(benchmark_windows(benchmark, window_words), "benchmark-windows")
+    windows = stored(benchmark_windows(benchmark, window_words), "benchmark-windows")
     length = F.least(F.lit(shingle_words), F.size("words"))
     lengths = [row[0] for row in windows.select(length).distinct().collect()]
     no_word = F.lit("")
@@ -100,10 +94,10 @@ def find_windows(
         parts[0] = parts[0].union(other)
     for other in found[1:]:
         found[0] = found[0].union(other)
-    in_windows = _stored(parts[0].withColumn("shingle_id", F.xxhash64(*keys)), "benchmark-shingles")
+    in_windows = stored(parts[0].withColumn("shingle_id", F.xxhash64(*keys)), "benchmark-shingles")
     known = _small(in_windows.select("shingle_id", *keys).distinct())
     row = ["doc_id", "text_hash"]
-    places = _stored(found[0].join(known, keys).select(*row, "n_words", "at", "shingle_id"), "shingle-places")
+    places = stored(found[0].join(known, keys).select(*row, "n_words", "at", "shingle_id"), "shingle-places")
 
     # The prefix of a window for containment is one shingle: its rarest.
     rarity = places.groupBy("shingle_id").agg(F.count("*").alias("places"))
@@ -143,7 +137,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window_words: int
     words matches nothing. Items without an id mark words but are not listed.
     """
     row = ["doc_id", "text_hash"]
-    found = _stored(find_windows(documents, benchmark, window_words), "benchmark-hits")
+    found = stored(find_windows(documents, benchmark, window_words), "benchmark-hits")
     end = F.col("start") + F.col("length")
     earlier = Window.partitionBy(*row).orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest(F.lit(0), end - F.greatest("start", F.coalesce(F.max(end).over(earlier), F.lit(0))))

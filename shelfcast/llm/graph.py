@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.session import staging_dir
-
-
-def _stored(edges: DataFrame) -> DataFrame:
-    path = staging_dir(edges.sparkSession, "components")
-    edges.write.parquet(path)
-    return edges.sparkSession.read.schema(edges.schema).parquet(path)
+from shelfcast.llm.staging import stored
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -29,7 +23,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     links = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    links = _stored(links.distinct())
+    links = stored(links.distinct())
     state = _state(links)
     while state[0]:
         both = links.union(links.select("low", "high")).toDF("node", "beside")
@@ -38,7 +32,7 @@ def components(edges: DataFrame) -> DataFrame:
         large = large.distinct()
         roots = large.groupBy("high").agg(F.min("low").alias("root"))
         rest = large.join(roots, "high").where("low > root").select(F.col("low").alias("high"), F.col("root").alias("low"))
-        links = _stored(roots.toDF("high", "low").union(rest).distinct())
+        links = stored(roots.toDF("high", "low").union(rest).distinct())
         if (now := _state(links)) == state:
             break
         state = now

@@ -1,10 +1,11 @@
-"""Find hashes that more than one document holds, in bounded memory.
+"""Find out which hashes many documents share, in bounded memory.
 
-Each task sends every distinct hash of its documents once, packed as 8-byte
-numbers, to the bucket named by the hash's leading bits. A bucket marks the
-hashes that came more than once in a bitmap of fixed size. The bitmap may mark
-too much, never too little: callers use it to leave out text that cannot match
-and confirm the rest exactly. Its size is a parameter, independent of the data.
+Each task sends every distinct hash of its rows, packed as 4-byte numbers, to
+the bucket named by the hash's leading bits. A bucket counts its hashes and
+marks the frequent ones in a bitmap of fixed size. The bitmap may mark too much,
+never too little: callers use it to leave out text that cannot match, or to tell
+frequent from rare hashes in the same way everywhere, and confirm the rest
+exactly. Its size is a parameter, independent of the data.
 """
 
 from __future__ import annotations
@@ -19,61 +20,76 @@ from pyspark.sql import DataFrame
 FILTER_BITS = 27
 
 
-def _packed(hashes_of: Callable[[bytes], np.ndarray], bucket_bits: int):
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+def _packed(hashes_of: Callable[[bytes], np.ndarray], bucket_bits: int, copies: int):
+    """Sends at most ``copies`` of a hash per batch, as more say nothing new."""
+
+    shift = np.uint64(64 - bucket_bits)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(0).cast(pa.binary())
-            found = [np.unique(hashes_of(text.as_py())) for text in texts if text.is_valid]
+            found = [distinct(hashes_of(row.as_py())) for row in batch.column(0).cast(pa.binary()) if row.is_valid]
             if not found:
                 continue
-            values, counts = np.unique(np.concatenate(found), return_counts=True)
-            values = np.repeat(values, np.minimum(counts, 2))
-            buckets = np.arange(1 << bucket_bits, dtype=np.uint64) << np.uint64(64 - bucket_bits)
+            values = np.sort(np.concatenate(found))
+            values = np.append(values[:copies], values[copies:][values[copies:] != values[:-copies]])
+            low = ((values << np.uint64(bucket_bits)) >> np.uint64(32)).astype(np.uint32)
+            buckets = np.arange(1 << bucket_bits, dtype=np.uint64) << shift
             cuts = [*np.searchsorted(values, buckets), len(values)]
             filled = [i for i in range(len(buckets)) if cuts[i] < cuts[i + 1]]
             yield pa.RecordBatch.from_pydict(
                 {
                     "bucket": pa.array(filled, pa.int32()),
-                    "hashes": pa.array([values[cuts[i] : cuts[i + 1]].tobytes() for i in filled], pa.binary()),
+                    "hashes": pa.array([low[cuts[i] : cuts[i + 1]].tobytes() for i in filled], pa.binary()),
                 }
             )
 
     return pack
 
 
-def recurring_filter(
-    documents: DataFrame, hashes_of: Callable[[bytes], np.ndarray], filter_bits: int = FILTER_BITS
+def frequency_filters(
+    rows: DataFrame,
+    hashes_of: Callable[[bytes], np.ndarray],
+    limits: tuple[int, ...] = (1,),
+    filter_bits: int = FILTER_BITS,
 ) -> Broadcast:
-    """Broadcast bitmap of the hashes that at least two documents share.
+    """Broadcast bitmaps, one per limit, of the hashes that more rows than that
+    limit hold.
 
-    ``documents`` has one column, the text; ``hashes_of`` gives a text's
+    ``rows`` has one text or binary column; ``hashes_of`` gives a value's
     hashes. The number of buckets follows the number of input partitions, so a
     bucket holds about as much at any input size.
     """
-    spark = documents.sparkSession
-    bucket_bits = min(filter_bits - 3, max(6, documents.rdd.getNumPartitions().bit_length()))
+    spark = rows.sparkSession
+    bucket_bits = min(filter_bits - 3, max(6, rows.rdd.getNumPartitions().bit_length()))
     slice_bits = filter_bits - bucket_bits
 
     def mark(table: pa.Table) -> pa.Table:
-        hashes = np.sort(np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in table.column("hashes")]))
-        twice = hashes[1:][hashes[1:] == hashes[:-1]]
-        places = (twice >> np.uint64(64 - filter_bits)) & np.uint64((1 << slice_bits) - 1)
-        marks = np.zeros(1 << slice_bits, bool)
-        marks[places.astype(np.int64)] = True
-        return pa.table(
-            {"bucket": table.column("bucket").slice(0, 1), "marks": pa.array([np.packbits(marks).tobytes()], pa.binary())}
-        )
-
-    packed = documents.mapInArrow(_packed(hashes_of, bucket_bits), "bucket int, hashes binary")
-    slices = packed.groupBy("bucket").applyInArrow(mark, "bucket int, marks binary").collect()
-    bitmap = np.zeros(1 << (filter_bits - 3), np.uint8)
+        hashes = np.sort(np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table.column("hashes")]))
+        out = []
+        for limit in limits:
+            frequent = hashes[limit:][hashes[limit:] == hashes[:-limit]]
+            marks = np.zeros(1 << slice_bits, bool)
+            marks[frequent >> np.uint32(32 - slice_bits)] = True
+            out.append(np.packbits(marks))
+        row = [table.column("bucket")[0].as_py()], [np.concatenate(out).tobytes()]
+        return pa.table({"bucket": pa.array(row[0], pa.int32()), "marks": pa.array(row[1], pa.binary())})
+
+    packed = rows.mapInArrow(_packed(hashes_of, bucket_bits, max(limits) + 1), "bucket int, hashes binary")
+    bitmaps = np.zeros((len(limits), 1 << (filter_bits - 3)), np.uint8)
     width = 1 << (slice_bits - 3)
-    for row in slices:
-        bitmap[row.bucket * width : (row.bucket + 1) * width] = np.frombuffer(row.marks, np.uint8)
-    return spark.sparkContext.broadcast(bitmap)
+    for row in packed.groupBy("bucket").applyInArrow(mark, "bucket int, marks binary").toLocalIterator():
+        marks = np.frombuffer(row.marks, np.uint8).reshape(len(limits), width)
+        bitmaps[:, row.bucket * width : (row.bucket + 1) * width] = marks
+    return spark.sparkContext.broadcast(bitmaps)
 
 
-def may_recur(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether each hash is marked in the bitmap of :func:`recurring_filter`."""
-    places = (hashes >> np.uint64(64 - int(len(bitmap)).bit_length() - 2)).astype(np.int64)
+def marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash is marked in one bitmap of :func:`frequency_filters`."""
+    places = (hashes >> np.uint64(61 - (len(bitmap) - 1).bit_length())).astype(np.int64)
     return (bitmap[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 > 0
