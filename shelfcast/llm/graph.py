@@ -23,7 +23,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     links = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    links = stored(links.distinct())
+    links = stored(links.distinct(), "components")
     state = _state(links)
     while state[0]:
         both = links.union(links.select("low", "high")).toDF("node", "beside")
@@ -32,7 +32,7 @@ def components(edges: DataFrame) -> DataFrame:
         large = large.distinct()
         roots = large.groupBy("high").agg(F.min("low").alias("root"))
         rest = large.join(roots, "high").where("low > root").select(F.col("low").alias("high"), F.col("root").alias("low"))
-        links = stored(roots.toDF("high", "low").union(rest).distinct())
+        links = stored(roots.toDF("high", "low").union(rest).distinct(), "components")
         if (now := _state(links)) == state:
             break
         state = now
