@@ -2,19 +2,20 @@
 
 The join is exact. Shingles are ordered by hash. Of two sets that are similar
 enough, so few members differ that somewhere in the first part of the order
-three shared shingles follow each other in both. It is therefore enough to index
+two shared shingles follow each other in both. It is therefore enough to index
 that part of each set: rare shingles alone, frequent ones only in combinations
-of three neighbours. Boilerplate that thousands of documents share then leads to few
+with their neighbour. Boilerplate that thousands of documents share then leads to few
 candidates. Every candidate pair is checked on the whole sets.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +27,10 @@ from shelfcast.llm.text import mix, shingles, word_hashes
 SHINGLE_WORDS = 4
 SIMILAR_PERCENT = 85
 FREQUENT_DOCUMENTS = 8
-COMBINED_SHINGLES = 3
+COMBINED_SHINGLES = 2
 STAR_ROUNDS = 2
-PARITY_WORDS = 4
+STAR_KEYS = 16
+PARITY_WORDS = 32
 BROADCAST_IDS = 4_000_000
 
 
@@ -82,39 +84,50 @@ def _start_hashes(start: bytes) -> np.ndarray:
     return mix(np.frombuffer(start, np.uint32).astype(np.uint64))
 
 
-def _index(profiles: DataFrame, frequent: int) -> DataFrame:
-    """(key, doc_id): the index entries of each set."""
-    filters = frequency_filters(profiles.select("start"), _start_hashes, (1, frequent))
+def _small(ids: DataFrame) -> DataFrame:
+    """Send a table of ids to every executor if it has at most BROADCAST_IDS
+    rows; otherwise leave the join to Spark."""
+    return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _keys(filters: Broadcast):
+    """Index keys of a set's start, in order: shared rare shingles alone,
+    frequent ones combined with the frequent ones after them."""
+
+    def keys(start: bytes) -> np.ndarray:
         shared, common = filters.value
+        hashes = _start_hashes(start)
+        often = marked(common, hashes)
+        runs, places = hashes, often
+        for shift in range(1, COMBINED_SHINGLES):
+            runs = mix(runs[:-1]) + hashes[shift:]
+            places = places[:-1] & often[shift:]
+        found = np.where(often, 0, hashes)
+        found[: len(runs)][places] = runs[places]
+        return found[(found != 0) & (often | marked(shared, hashes))]
+
+    return keys
+
+
+def _index(starts: DataFrame, keys_of: Callable[[bytes], np.ndarray], most: int | None = None, among: Broadcast | None = None) -> DataFrame:
+    """(key, doc_id): the first ``most`` index keys of each set, or those that
+    the filter ``among`` has."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts = [], []
-            for row in batch.column("start"):
-                hashes = _start_hashes(row.as_py())
-                often = marked(common, hashes)
-                alone = hashes[marked(shared, hashes) & ~often]
-                runs, places = hashes, often
-                for shift in range(1, COMBINED_SHINGLES):
-                    runs = mix(runs[:-1]) + hashes[shift:]
-                    places = places[:-1] & often[shift:]
-                keys.append(np.concatenate([alone, runs[places]]))
-                counts.append(len(keys[-1]))
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "key": pa.array(np.concatenate(keys).view(np.int64) if keys else [], pa.int64()),
-                    "doc_id": pa.array(np.repeat(batch.column("doc_id").to_numpy(), counts), pa.int64()),
-                }
-            )
+            keys = [keys_of(row.as_py())[:most] for row in batch.column("start")]
+            if among:
+                keys = [k[marked(among.value[0], k)] for k in keys]
+            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(k) for k in keys])
+            keys = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids, pa.int64())], ["key", "doc_id"])
 
-    return profiles.select("doc_id", "start").mapInArrow(entries, "key long, doc_id long")
+    return starts.select("doc_id", "start").mapInArrow(entries, "key long, doc_id long")
 
 
 def _verified(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose whole sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = _small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,24 +179,28 @@ def group_similar(
     that repeat a doc_id should repeat its text. Other columns are ignored.
 
     Equal sets count as one. To find the groups it is enough to check pairs of
-    documents that are not yet in one group: in a few rounds each index entry's
-    documents are compared with one of them, which joins most of a large group
-    without comparing all with all; then every pair that is still apart is
-    checked.
+    documents that are not yet in one group. First, for a few keys of each
+    document, all that share a key are compared with one of them, which joins
+    most of a large group without comparing all with all. Then the whole index
+    is searched for keys that documents of different groups share, and every
+    pair of these is checked.
     """
     profiles = stored(_profiles(documents, shingle_words, percent), "shingle-profiles")
     texts = profiles.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")
     )
     texts = stored(texts, "distinct-sets")
-    starts = profiles.select("doc_id", "start").join(texts.select("doc_id"), "doc_id", "left_semi")
-    index = stored(_index(stored(starts, "shingle-starts"), frequent), "shingle-index")
-    shared = index.groupBy("key").count().where("count > 1")
-    index = stored(index.join(shared, "key", "left_semi"), "shared-shingles")
+    starts = profiles.select("doc_id", "start").join(_small(texts.select("doc_id")), "doc_id", "left_semi")
+    keys_of = _keys(frequency_filters(starts.select("start"), _start_hashes, (1, frequent)))
 
     groups = texts.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
+    index = stored(_index(starts, keys_of, most=STAR_KEYS), "shingle-index")
     links = checked = None
     for step in range(STAR_ROUNDS + 1):
+        if step == STAR_ROUNDS:
+            grouped = starts.join(_small(groups), "doc_id", "left")
+            apart = frequency_filters(grouped.select("start", F.coalesce("component_id", "doc_id")), keys_of)
+            index = stored(_index(starts, keys_of, among=apart), "shingle-index")
         grouped = index.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
         members = grouped.groupBy("key", "component_id").agg(
             F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", F.lit(step)).alias("order"), "doc_id")).alias("one")
@@ -203,7 +220,7 @@ def group_similar(
         found = stored(_verified(documents, pairs, shingle_words, percent), "links")
         checked = pairs if checked is None else checked.union(pairs)
         links = found if links is None else links.union(found)
-        groups = components(links).withColumnRenamed("id", "doc_id")
+        groups = stored(components(links).withColumnRenamed("id", "doc_id"), "linked-groups")
 
     named = texts.join(groups, "doc_id", "left").select("digest", F.coalesce("component_id", "doc_id").alias("component_id"))
     return profiles.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").select(

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from shelfcast.llm.text import mix
+
 FILTER_BITS = 27
 
 
@@ -27,25 +29,29 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _packed(hashes_of: Callable[[bytes], np.ndarray], bucket_bits: int, copies: int):
-    """Sends at most ``copies`` of a hash per batch, as more say nothing new."""
-
-    shift = np.uint64(64 - bucket_bits)
+    """Sends at most ``copies`` of a hash per batch, as more say nothing new; or
+    every hash with its row's group, if the rows have one."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [distinct(hashes_of(row.as_py())) for row in batch.column(0).cast(pa.binary()) if row.is_valid]
-            if not found:
-                continue
-            values = np.sort(np.concatenate(found))
-            values = np.append(values[:copies], values[copies:][values[copies:] != values[:-copies]])
-            low = ((values << np.uint64(bucket_bits)) >> np.uint64(32)).astype(np.uint32)
-            buckets = np.arange(1 << bucket_bits, dtype=np.uint64) << shift
+            found = [distinct(hashes_of(row.as_py())) if row.is_valid else [] for row in batch.column(0).cast(pa.binary())]
+            values = np.concatenate([np.zeros(0, np.uint64), *found]).astype(np.uint64)
+            if batch.num_columns > 1:
+                groups = np.repeat(batch.column(1).to_numpy().astype(np.uint64), [len(hashes) for hashes in found])
+                order = np.argsort(values)
+                values, groups = values[order], mix(groups[order]) >> np.uint64(32)
+                packed = (values << np.uint64(bucket_bits)) >> np.uint64(32) << np.uint64(32) | groups
+            else:
+                values = np.sort(values)
+                values = np.append(values[:copies], values[copies:][values[copies:] != values[:-copies]])
+                packed = ((values << np.uint64(bucket_bits)) >> np.uint64(32)).astype(np.uint32)
+            buckets = np.arange(1 << bucket_bits, dtype=np.uint64) << np.uint64(64 - bucket_bits)
             cuts = [*np.searchsorted(values, buckets), len(values)]
             filled = [i for i in range(len(buckets)) if cuts[i] < cuts[i + 1]]
             yield pa.RecordBatch.from_pydict(
                 {
                     "bucket": pa.array(filled, pa.int32()),
-                    "hashes": pa.array([low[cuts[i] : cuts[i + 1]].tobytes() for i in filled], pa.binary()),
+                    "hashes": pa.array([packed[cuts[i] : cuts[i + 1]].tobytes() for i in filled], pa.binary()),
                 }
             )
 
@@ -61,16 +67,19 @@ def frequency_filters(
     """Broadcast bitmaps, one per limit, of the hashes that more rows than that
     limit hold.
 
-    ``rows`` has one text or binary column; ``hashes_of`` gives a value's
-    hashes. The number of buckets follows the number of input partitions, so a
+    ``rows`` has a text or binary column; ``hashes_of`` gives a value's hashes.
+    A second column, a number, puts rows in groups; then groups are counted in
+    place of rows. The number of buckets follows the number of input partitions, so a
     bucket holds about as much at any input size.
     """
     spark = rows.sparkSession
     bucket_bits = min(filter_bits - 3, max(6, rows.rdd.getNumPartitions().bit_length()))
     slice_bits = filter_bits - bucket_bits
+    kind = np.uint64 if len(rows.columns) > 1 else np.uint32
 
     def mark(table: pa.Table) -> pa.Table:
-        hashes = np.sort(np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table.column("hashes")]))
+        hashes = np.frombuffer(b"".join(table.column("hashes").to_pylist()), kind)
+        hashes = (distinct(hashes) >> np.uint64(32)).astype(np.uint32) if kind == np.uint64 else np.sort(hashes)
         out = []
         for limit in limits:
             frequent = hashes[limit:][hashes[limit:] == hashes[:-limit]]
