@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.graph import components
@@ -95,7 +95,7 @@ def _keys(filters: Broadcast):
     frequent ones combined with the frequent ones after them."""
 
     def keys(start: bytes) -> np.ndarray:
-        shared, common = filters.value
+        shared, common = filters.value[0], filters.value[1]
         hashes = _start_hashes(start)
         often = marked(common, hashes)
         runs, places = hashes, often
@@ -110,19 +110,20 @@ def _keys(filters: Broadcast):
 
 
 def _index(starts: DataFrame, keys_of: Callable[[bytes], np.ndarray], most: int | None = None, among: Broadcast | None = None) -> DataFrame:
-    """(key, doc_id): the first ``most`` index keys of each set, or those that
-    the filter ``among`` has."""
+    """(key, doc_id, n_shingles, fold): the first ``most`` index keys of each set,
+    or those that the filter ``among`` has."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [keys_of(row.as_py())[:most] for row in batch.column("start")]
             if among:
                 keys = [k[marked(among.value[0], k)] for k in keys]
-            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(k) for k in keys])
+            times = [len(k) for k in keys]
+            row = {name: pa.array(np.repeat(batch.column(name).to_numpy(), times)) for name in ("doc_id", "n_shingles", "fold")}
             keys = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids, pa.int64())], ["key", "doc_id"])
+            yield pa.RecordBatch.from_pydict({"key": pa.array(keys), **row})
 
-    return starts.select("doc_id", "start").mapInArrow(entries, "key long, doc_id long")
+    return starts.mapInArrow(entries, "key long, doc_id long, n_shingles long, fold long")
 
 
 def _verified(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -152,17 +153,20 @@ def _verified(documents: DataFrame, pairs: DataFrame, words: int, percent: int)
     return pairs.join(first, "a").join(second, "b").where(similar("set_a", "set_b")).select("a", "b")
 
 
+def _alike(left: str, right: str, changed: Column, percent: int) -> Column:
+    """Whether sizes and parities leave a link possible: each member that only
+    one of two sets has changes one parity."""
+    sizes = F.col(f"{left}.n_shingles"), F.col(f"{right}.n_shingles")
+    near = F.least(*sizes) * 100 >= F.greatest(*sizes) * percent
+    return near & (changed * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent))
+
+
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) of ``pairs`` that sizes and parities of the sets do not rule
-    out: each member that only one of them has changes one parity."""
+    """The (a, b) of ``pairs`` that sizes and all parities do not rule out."""
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.struct("n_shingles", "parity").alias(f"set_{side}")), side)
-    sizes = F.col("set_a.n_shingles"), F.col("set_b.n_shingles")
     changed = sum(F.bit_count(F.col("set_a.parity")[i].bitwiseXOR(F.col("set_b.parity")[i])) for i in range(PARITY_WORDS))
-    return pairs.where(
-        (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
-        & (changed * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent))
-    ).select("a", "b")
+    return pairs.where(_alike("set_a", "set_b", changed, percent)).select("a", "b")
 
 
 def group_similar(
@@ -190,7 +194,8 @@ def group_similar(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")
     )
     texts = stored(texts, "distinct-sets")
-    starts = profiles.select("doc_id", "start").join(_small(texts.select("doc_id")), "doc_id", "left_semi")
+    fold = F.aggregate("parity", F.lit(0).cast("long"), lambda all_of, word: all_of.bitwiseXOR(word))
+    starts = profiles.select("doc_id", "n_shingles", fold.alias("fold"), "start").join(_small(texts.select("doc_id")), "doc_id", "left_semi")
     keys_of = _keys(frequency_filters(starts.select("start"), _start_hashes, (1, frequent)))
 
     groups = texts.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
@@ -203,15 +208,18 @@ def group_similar(
             index = stored(_index(starts, keys_of, among=apart), "shingle-index")
         grouped = index.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
         members = grouped.groupBy("key", "component_id").agg(
-            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", F.lit(step)).alias("order"), "doc_id")).alias("one")
+            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", F.lit(step)).alias("order"), "doc_id", "n_shingles", "fold")).alias("one")
         )
         keys = members.groupBy("key").agg(F.max(F.struct("n", "component_id", "one")).alias("main"), F.count("*").alias("groups"))
-        keys = keys.where("groups > 1").select("key", F.col("main.component_id").alias("component_id"), "main.one.doc_id")
-        others = grouped.alias("l").join(keys.alias("r"), "key").where("l.component_id != r.component_id")
+        keys = keys.where("groups > 1").select("key", F.col("main.component_id").alias("component_id"), "main.one.*")
         # First against one document of the key's largest group, at last against all.
+        others, against = grouped, keys
         if step == STAR_ROUNDS:
-            others = others.select("key", "l.component_id", "l.doc_id").alias("l").join(grouped.alias("r"), "key")
-            others = others.where("l.component_id != r.component_id")
+            main = keys.select("key", F.col("component_id").alias("main_id"))
+            others, against = grouped.join(main, "key").where("component_id != main_id"), grouped
+        apart = (F.col("l.key") == F.col("r.key")) & (F.col("l.component_id") != F.col("r.component_id"))
+        changed = F.bit_count(F.col("l.fold").bitwiseXOR(F.col("r.fold")))
+        others = others.alias("l").join(against.alias("r"), apart & _alike("l", "r", changed, percent))
         pairs = others.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
         pairs = _possible(pairs.distinct(), texts, percent)
         if checked is not None:

@@ -10,6 +10,7 @@ exactly. Its size is a parameter, independent of the data.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,6 +23,23 @@ from shelfcast.llm.text import mix
 FILTER_BITS = 27
 
 
+class Bitmaps:
+    """Bitmaps that stay compressed, slice by slice, until a task asks for one."""
+
+    def __init__(self, count: int, filter_bits: int, slices: dict[int, bytes]) -> None:
+        self.count, self.filter_bits, self.slices = count, filter_bits, slices
+        self.expanded: np.ndarray | None = None
+
+    def __getitem__(self, which: int) -> np.ndarray:
+        if self.expanded is None:
+            self.expanded = np.zeros((self.count, 1 << (self.filter_bits - 3)), np.uint8)
+            for bucket, data in self.slices.items():
+                marks = np.frombuffer(zlib.decompress(data), np.uint8).reshape(self.count, -1)
+                self.expanded[:, bucket * marks.shape[1] : (bucket + 1) * marks.shape[1]] = marks
+            self.slices = {}
+        return self.expanded[which]
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """Sorted distinct values."""
     values = np.sort(values)
@@ -86,16 +104,12 @@ def frequency_filters(
             marks = np.zeros(1 << slice_bits, bool)
             marks[frequent >> np.uint32(32 - slice_bits)] = True
             out.append(np.packbits(marks))
-        row = [table.column("bucket")[0].as_py()], [np.concatenate(out).tobytes()]
+        row = [table.column("bucket")[0].as_py()], [zlib.compress(np.concatenate(out).tobytes(), 1)]
         return pa.table({"bucket": pa.array(row[0], pa.int32()), "marks": pa.array(row[1], pa.binary())})
 
     packed = rows.mapInArrow(_packed(hashes_of, bucket_bits, max(limits) + 1), "bucket int, hashes binary")
-    bitmaps = np.zeros((len(limits), 1 << (filter_bits - 3)), np.uint8)
-    width = 1 << (slice_bits - 3)
-    for row in packed.groupBy("bucket").applyInArrow(mark, "bucket int, marks binary").toLocalIterator():
-        marks = np.frombuffer(row.marks, np.uint8).reshape(len(limits), width)
-        bitmaps[:, row.bucket * width : (row.bucket + 1) * width] = marks
-    return spark.sparkContext.broadcast(bitmaps)
+    slices = packed.groupBy("bucket").applyInArrow(mark, "bucket int, marks binary").collect()
+    return spark.sparkContext.broadcast(Bitmaps(len(limits), filter_bits, {row.bucket: bytes(row.marks) for row in slices}))
 
 
 def marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
