@@ -161,7 +161,7 @@ def densify_periods(
     return expand_series(series_maps(cells, qty), lo, hi, qty)
 
 
-def pivot_periods(df: DataFrame, periods: Sequence[int] = tuple(range(34)), qty: str = QTY) -> DataFrame:
+def pivot_periods(df: DataFrame, periods: Sequence[int], qty: str = QTY) -> DataFrame:
     """Wide matrix: one row per pair, one column per period (named by its
     number), NULL where the pair has no line in that period.
 

@@ -27,7 +27,6 @@ from shelfcast.session import configure, source_scoped_dir
 from shelfcast.sources import store, tables
 
 DEFAULT_CUTOFF = datetime(2021, 7, 1, 0, 0, 0)
-EPOCH = datetime(1900, 1, 1)
 _FMT = "%Y%m%dT%H%M%S%f"
 
 
@@ -37,22 +36,34 @@ def _stamp(t: datetime) -> str:
 
 def merge_history(spark: SparkSession, landing: DataFrame, history_dir: str, cutoff: datetime) -> datetime:
     """Merge landing rows loaded after the recorded cut-off and at or before
-    ``cutoff`` into the history; returns the cut-off reached."""
-    marker = f"{history_dir}/_CUTOFF"
-    recorded = store.read_marker(spark, marker)
-    previous = datetime.strptime(recorded, _FMT) if recorded else EPOCH
-    if cutoff <= previous:
-        return previous
-    fresh = landing.where(
-        (F.col(LOADED_AT) > F.lit(previous).cast("timestamp_ntz"))
-        & (F.col(LOADED_AT) <= F.lit(cutoff).cast("timestamp_ntz"))
-    )
-    merge_range = f"{_stamp(previous)}-{_stamp(cutoff)}"
-    store.overwrite_partitions(fresh.withColumn("merge_range", F.lit(merge_range)), f"{history_dir}/lines", ["merge_range"])
-    store.write_marker(spark, marker, _stamp(cutoff))
+    ``cutoff`` into the history; returns the cut-off reached.
+
+    The first merge has no lower bound. The range is recorded before it is
+    written: a merge that was stopped is done again first, over the same range,
+    so that its rows are replaced and never stored twice.
+    """
+    done, started = f"{history_dir}/_CUTOFF", f"{history_dir}/_STARTED"
+    recorded, begun = store.read_marker(spark, done), store.read_marker(spark, started)
+    if begun and begun != recorded and begun != _stamp(cutoff):
+        _merge_range(spark, landing, history_dir, recorded, begun)
+        recorded = begun
+    if recorded and cutoff <= datetime.strptime(recorded, _FMT):
+        return datetime.strptime(recorded, _FMT)
+    store.write_marker(spark, started, _stamp(cutoff))
+    _merge_range(spark, landing, history_dir, recorded, _stamp(cutoff))
     return cutoff
 
 
+def _merge_range(spark: SparkSession, landing: DataFrame, history_dir: str, after: str | None, upto: str) -> None:
+    loaded = F.col(LOADED_AT)
+    fresh = landing.where(loaded <= F.lit(datetime.strptime(upto, _FMT)).cast("timestamp_ntz"))
+    if after:
+        fresh = fresh.where(loaded > F.lit(datetime.strptime(after, _FMT)).cast("timestamp_ntz"))
+    fresh = fresh.withColumn("merge_range", F.lit(f"{after or 'start'}-{upto}"))
+    store.overwrite_partitions(fresh, f"{history_dir}/lines", ["merge_range"])
+    store.write_marker(spark, f"{history_dir}/_CUTOFF", upto)
+
+
 def history_as_of(spark: SparkSession, history_dir: str, cutoff: datetime) -> DataFrame:
     path = f"{history_dir}/lines"
     if not store.exists(spark, path):
@@ -67,8 +78,7 @@ def refresh_panel(
     """Merge new lines up to ``cutoff`` and publish the panel as of it;
     returns the published panel version."""
     configure(spark)
-    landing_paths = [tables.table_path(source_dir, "sales_train")]
-    scope = output_dir or f"{source_scoped_dir(spark, 'refresh', source_dir)}/{store.fingerprint(spark, landing_paths)}"
+    scope = output_dir or source_scoped_dir(spark, "refresh", source_dir)
     history_dir = f"{scope}/history"
     dims = load_dimensions(spark, source_dir)
     merge_history(spark, tables.sales(spark, source_dir), history_dir, cutoff)

@@ -138,12 +138,12 @@ def period_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pivot_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per pair, one column per month 0..33."""
-    return panel.pivot_periods(tables.sales(spark, source_dir))
+    return panel.pivot_periods(tables.sales(spark, source_dir), range(34))
 
 
 def unpivot_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """The wide matrix back to long rows, empty cells as 0."""
-    return panel.unpivot_periods(panel.pivot_periods(tables.sales(spark, source_dir)))
+    return panel.unpivot_periods(panel.pivot_periods(tables.sales(spark, source_dir), range(34)))
 
 
 def densify_periods(spark: SparkSession, source_dir: str) -> DataFrame:

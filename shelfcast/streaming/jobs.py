@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shelfcast import schemas
 from shelfcast.functions.columns import finite_or_null
@@ -79,8 +80,7 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    reader = spark.read
-    return reader.parquet(path)
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
 
 
 # --- ingest --------------------------------------------------------------
@@ -118,35 +118,42 @@ def ingested(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 # --- running period totals -------------------------------------------------
 
 
+SEEN_SCHEMA = f"row_key string, load_date date, {BATCH} long"
+
+
 def period_totals_stream(
-    spark: SparkSession,
-    source_path: str,
-    paths: StreamPaths,
-    files_per_batch: int = 1,
-    repeat_window: str = "1 day",
+    spark: SparkSession, source_path: str, paths: StreamPaths, files_per_batch: int = 1
 ) -> StreamingQuery:
-    """Monthly units per pair, kept current as lines arrive.
+    """Monthly units per pair, kept current as lines arrive, in whatever order.
 
-    An exact repeat carries the load time of its original, so repeats are
-    dropped with de-duplication state bounded by a watermark on the load time
-    (lines arrive in load order). Each batch stores its partial totals.
+    Exact repeats count once, however far apart they arrive: the keys of all
+    counted lines are stored by load date, and a batch is compared with those of
+    its own load dates from earlier batches. Each batch stores its partial
+    totals. A replayed batch finds the same new lines and replaces its output.
     """
     configure(spark)
     lines = read_stream(spark, source_path, schemas.SALES, files_per_batch)
-    # Watermarks need a zoned timestamp; the copy of the load time is a pure
-    # function of it, so de-duplicating on both compares the same rows.
-    timed = lines.withColumn("_event_time", F.col(LOADED_AT).cast("timestamp"))
-    distinct = timed.withWatermark("_event_time", repeat_window).dropDuplicates([*SALES_COLUMNS, "_event_time"])
+    row = F.to_json(F.struct(*SALES_COLUMNS), {"ignoreNullFields": "false"})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(ITEM, SHOP, PERIOD).agg(
-            F.sum(finite_or_null(QTY)).alias("units"),
-            F.count(F.lit(1)).alias("lines"),
-            F.max(LOADED_AT).alias("last_loaded_at"),
+        keyed = batch.select(*SALES_COLUMNS).dropDuplicates().withColumns(
+            {"row_key": F.md5(row), "load_date": F.coalesce(F.to_date(LOADED_AT), F.lit("1970-01-01").cast("date"))}
         )
-        write_batch(partial, paths.table("partials"), batch_id)
+        seen = read_batches(spark, paths.table("seen"), SEEN_SCHEMA).where(F.col(BATCH) < batch_id)
+        fresh = keyed.join(seen, ["load_date", "row_key"], "left_anti").persist()
+        try:
+            keys = fresh.select("row_key", "load_date", F.lit(batch_id).cast("long").alias(BATCH))
+            store.overwrite_partitions(keys, paths.table("seen"), ["load_date", BATCH])
+            partial = fresh.groupBy(ITEM, SHOP, PERIOD).agg(
+                F.sum(finite_or_null(QTY)).alias("units"),
+                F.count(F.lit(1)).alias("lines"),
+                F.max(LOADED_AT).alias("last_loaded_at"),
+            )
+            write_batch(partial, paths.table("partials"), batch_id)
+        finally:
+            fresh.unpersist()
 
-    return run_until_caught_up(distinct.writeStream.foreachBatch(handle), paths.checkpoint)
+    return run_until_caught_up(lines.writeStream.foreachBatch(handle), paths.checkpoint)
 
 
 def current_period_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -251,11 +258,8 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, buck
 
 
 def late_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    cols = [*SALES_COLUMNS, "lag_days"]
-    if not store.exists(spark, paths.table("late")):
-        schema = schemas.SALES.simpleString()[len("struct<"):-1].replace(":", " ")
-        return spark.createDataFrame([], f"{schema}, lag_days int").select(*cols)
-    return spark.read.parquet(paths.table("late")).select(*cols)
+    schema = StructType([*schemas.SALES.fields, StructField("lag_days", IntegerType())])
+    return read_batches(spark, paths.table("late"), schema).select(*SALES_COLUMNS, "lag_days")
 
 
 # --- live trial scoreboard ---------------------------------------------------

@@ -55,7 +55,7 @@ def test_pivot_unpivot_round_trip_equals_densify(spark, sf_small):
 
     sales = tables.sales(spark, sf_small)
     dense = panel.densify_periods(sales, 0, 33)
-    round_trip = panel.unpivot_periods(panel.pivot_periods(sales))
+    round_trip = panel.unpivot_periods(panel.pivot_periods(sales, range(34)))
     assert dense.exceptAll(round_trip).count() == 0 and round_trip.exceptAll(dense).count() == 0
 
 

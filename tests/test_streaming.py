@@ -34,6 +34,28 @@ def test_totals_restart_and_repeats(spark):
     assert row["units"] == 9.0 and row["lines"] == 5
 
 
+def test_totals_count_lines_that_arrive_days_late_once(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    src, paths = f"{root}/in", jobs.StreamPaths(f"{root}/job")
+    days = 24 * 60
+    late = [sale(1, 1, 0, 2.0), sale(2, 2, days, 3.0)]
+    for name, rows in {"a": [sale(0, 0, 9 * days)], "b": late, "c": [*late, sale(0, 0, 9 * days)]}.items():
+        stage(spark, src, name, rows)
+        jobs.period_totals_stream(spark, f"{src}/*", paths)
+    row = jobs.current_period_totals(spark, paths).first()
+    assert row["units"] == 6.0 and row["lines"] == 3
+
+
+def test_streams_without_results_give_empty_tables(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    src, paths = f"{root}/in", jobs.StreamPaths(f"{root}/job")
+    stage(spark, src, "a", [sale(0, 0, 0)])
+    jobs.late_rows_stream(spark, f"{src}/*", paths)
+    assert jobs.late_rows(spark, paths).count() == 0
+    jobs.write_batch(spark.createDataFrame([], schemas.SALES), paths.table("valid"), 0)
+    assert jobs.ingested(spark, paths).count() == 0
+
+
 def test_ingest_replayed_batch_is_not_duplicated(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     path = f"{root}/valid"
