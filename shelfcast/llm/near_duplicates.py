@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ COMBINED_SHINGLES = 2
 STAR_ROUNDS = 2
 STAR_KEYS = 16
 PARITY_WORDS = 32
+STAR_FOLD_WORDS = 1
+PAIR_FOLD_WORDS = 16
 BROADCAST_IDS = 4_000_000
 
 
@@ -118,12 +121,12 @@ def _index(starts: DataFrame, keys_of: Callable[[bytes], np.ndarray], most: int
             keys = [keys_of(row.as_py())[:most] for row in batch.column("start")]
             if among:
                 keys = [k[marked(among.value[0], k)] for k in keys]
-            times = [len(k) for k in keys]
-            row = {name: pa.array(np.repeat(batch.column(name).to_numpy(), times)) for name in ("doc_id", "n_shingles", "fold")}
+            rows = pa.array(np.repeat(np.arange(len(keys)), [len(k) for k in keys]))
+            columns = {name: batch.column(name).take(rows) for name in ("doc_id", "n_shingles", "fold")}
             keys = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
-            yield pa.RecordBatch.from_pydict({"key": pa.array(keys), **row})
+            yield pa.RecordBatch.from_pydict({"key": pa.array(keys), **columns})
 
-    return starts.mapInArrow(entries, "key long, doc_id long, n_shingles long, fold long")
+    return starts.mapInArrow(entries, "key long, doc_id long, n_shingles long, fold array<long>")
 
 
 def _verified(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -153,6 +156,17 @@ def _verified(documents: DataFrame, pairs: DataFrame, words: int, percent: int)
     return pairs.join(first, "a").join(second, "b").where(similar("set_a", "set_b")).select("a", "b")
 
 
+def _folded(parity: str, words: int) -> Column:
+    """The parities of fewer remainders: ``words`` numbers of 64 bits."""
+    parts = [[F.col(parity)[i] for i in range(word, PARITY_WORDS, words)] for word in range(words)]
+    return F.array(*[reduce(Column.bitwiseXOR, part) for part in parts])
+
+
+def _changed(left: str, right: str, words: int) -> Column:
+    """How many parities differ."""
+    return reduce(Column.__add__, [F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(words)])
+
+
 def _alike(left: str, right: str, changed: Column, percent: int) -> Column:
     """Whether sizes and parities leave a link possible: each member that only
     one of two sets has changes one parity."""
@@ -165,7 +179,7 @@ def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` that sizes and all parities do not rule out."""
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.struct("n_shingles", "parity").alias(f"set_{side}")), side)
-    changed = sum(F.bit_count(F.col("set_a.parity")[i].bitwiseXOR(F.col("set_b.parity")[i])) for i in range(PARITY_WORDS))
+    changed = _changed("set_a.parity", "set_b.parity", PARITY_WORDS)
     return pairs.where(_alike("set_a", "set_b", changed, percent)).select("a", "b")
 
 
@@ -194,21 +208,25 @@ def group_similar(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")
     )
     texts = stored(texts, "distinct-sets")
-    fold = F.aggregate("parity", F.lit(0).cast("long"), lambda all_of, word: all_of.bitwiseXOR(word))
-    starts = profiles.select("doc_id", "n_shingles", fold.alias("fold"), "start").join(_small(texts.select("doc_id")), "doc_id", "left_semi")
+    sets = profiles.join(_small(texts.select("doc_id")), "doc_id", "left_semi")
+    starts = sets.select("doc_id", "n_shingles", _folded("parity", STAR_FOLD_WORDS).alias("fold"), "start")
     keys_of = _keys(frequency_filters(starts.select("start"), _start_hashes, (1, frequent)))
 
     groups = texts.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
     index = stored(_index(starts, keys_of, most=STAR_KEYS), "shingle-index")
     links = checked = None
+    fold_words, member = STAR_FOLD_WORDS, ["doc_id", "n_shingles", "fold"]
     for step in range(STAR_ROUNDS + 1):
         if step == STAR_ROUNDS:
+            # Far fewer rows are left, and all pairs of a key are compared: tell more of them apart.
+            fold_words, member = PAIR_FOLD_WORDS, ["doc_id"]
             grouped = starts.join(_small(groups), "doc_id", "left")
             apart = frequency_filters(grouped.select("start", F.coalesce("component_id", "doc_id")), keys_of)
+            starts = sets.select("doc_id", "n_shingles", _folded("parity", fold_words).alias("fold"), "start")
             index = stored(_index(starts, keys_of, among=apart), "shingle-index")
         grouped = index.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
         members = grouped.groupBy("key", "component_id").agg(
-            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", F.lit(step)).alias("order"), "doc_id", "n_shingles", "fold")).alias("one")
+            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", F.lit(step)).alias("order"), *member)).alias("one")
         )
         keys = members.groupBy("key").agg(F.max(F.struct("n", "component_id", "one")).alias("main"), F.count("*").alias("groups"))
         keys = keys.where("groups > 1").select("key", F.col("main.component_id").alias("component_id"), "main.one.*")
@@ -218,7 +236,7 @@ def group_similar(
             main = keys.select("key", F.col("component_id").alias("main_id"))
             others, against = grouped.join(main, "key").where("component_id != main_id"), grouped
         apart = (F.col("l.key") == F.col("r.key")) & (F.col("l.component_id") != F.col("r.component_id"))
-        changed = F.bit_count(F.col("l.fold").bitwiseXOR(F.col("r.fold")))
+        changed = _changed("l.fold", "r.fold", fold_words)
         others = others.alias("l").join(against.alias("r"), apart & _alike("l", "r", changed, percent))
         pairs = others.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
         pairs = _possible(pairs.distinct(), texts, percent)
