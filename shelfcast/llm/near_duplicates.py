@@ -11,7 +11,7 @@ candidates. Every candidate pair is checked on the whole sets.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -33,7 +33,7 @@ STAR_ROUNDS = 2
 STAR_KEYS = 16
 PARITY_WORDS = 32
 STAR_FOLD_WORDS = 1
-PAIR_FOLD_WORDS = 16
+PAIR_FOLD_WORDS = 4
 BROADCAST_IDS = 4_000_000
 
 
@@ -113,8 +113,9 @@ def _keys(filters: Broadcast):
 
 
 def _index(starts: DataFrame, keys_of: Callable[[bytes], np.ndarray], most: int | None = None, among: Broadcast | None = None) -> DataFrame:
-    """(key, doc_id, n_shingles, fold): the first ``most`` index keys of each set,
-    or those that the filter ``among`` has."""
+    """(key, and the columns of ``starts`` but the start): the first ``most``
+    index keys of each set, or those that the filter ``among`` has."""
+    names = [name for name in starts.columns if name != "start"]
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,11 +123,11 @@ def _index(starts: DataFrame, keys_of: Callable[[bytes], np.ndarray], most: int
             if among:
                 keys = [k[marked(among.value[0], k)] for k in keys]
             rows = pa.array(np.repeat(np.arange(len(keys)), [len(k) for k in keys]))
-            columns = {name: batch.column(name).take(rows) for name in ("doc_id", "n_shingles", "fold")}
+            columns = {name: batch.column(name).take(rows) for name in names}
             keys = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
             yield pa.RecordBatch.from_pydict({"key": pa.array(keys), **columns})
 
-    return starts.mapInArrow(entries, "key long, doc_id long, n_shingles long, fold array<long>")
+    return starts.mapInArrow(entries, ", ".join(f"{name} long" for name in ["key", *names]))
 
 
 def _verified(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -156,15 +157,15 @@ def _verified(documents: DataFrame, pairs: DataFrame, words: int, percent: int)
     return pairs.join(first, "a").join(second, "b").where(similar("set_a", "set_b")).select("a", "b")
 
 
-def _folded(parity: str, words: int) -> Column:
-    """The parities of fewer remainders: ``words`` numbers of 64 bits."""
-    parts = [[F.col(parity)[i] for i in range(word, PARITY_WORDS, words)] for word in range(words)]
-    return F.array(*[reduce(Column.bitwiseXOR, part) for part in parts])
+def _folds(words: int) -> dict[str, Column]:
+    """The parities of fewer remainders: ``words`` columns of 64 bits."""
+    parts = {f"fold_{word}": [F.col("parity")[i] for i in range(word, PARITY_WORDS, words)] for word in range(words)}
+    return {name: reduce(Column.bitwiseXOR, part) for name, part in parts.items()}
 
 
-def _changed(left: str, right: str, words: int) -> Column:
-    """How many parities differ."""
-    return reduce(Column.__add__, [F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(words)])
+def _changed(parities: Iterable[tuple[Column, Column]]) -> Column:
+    """How many bits differ between two sets' parities."""
+    return reduce(Column.__add__, [F.bit_count(left.bitwiseXOR(right)) for left, right in parities])
 
 
 def _alike(left: str, right: str, changed: Column, percent: int) -> Column:
@@ -177,9 +178,10 @@ def _alike(left: str, right: str, changed: Column, percent: int) -> Column:
 
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` that sizes and all parities do not rule out."""
+    sets = sets.join(_small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), "doc_id", "left_semi")
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.struct("n_shingles", "parity").alias(f"set_{side}")), side)
-    changed = _changed("set_a.parity", "set_b.parity", PARITY_WORDS)
+    changed = _changed((F.col("set_a.parity")[i], F.col("set_b.parity")[i]) for i in range(PARITY_WORDS))
     return pairs.where(_alike("set_a", "set_b", changed, percent)).select("a", "b")
 
 
@@ -209,20 +211,21 @@ def group_similar(
     )
     texts = stored(texts, "distinct-sets")
     sets = profiles.join(_small(texts.select("doc_id")), "doc_id", "left_semi")
-    starts = sets.select("doc_id", "n_shingles", _folded("parity", STAR_FOLD_WORDS).alias("fold"), "start")
+    folds = _folds(STAR_FOLD_WORDS)
+    starts = sets.withColumns(folds).select("doc_id", "n_shingles", *folds, "start")
     keys_of = _keys(frequency_filters(starts.select("start"), _start_hashes, (1, frequent)))
 
     groups = texts.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
     index = stored(_index(starts, keys_of, most=STAR_KEYS), "shingle-index")
     links = checked = None
-    fold_words, member = STAR_FOLD_WORDS, ["doc_id", "n_shingles", "fold"]
+    member = ["doc_id", "n_shingles", *folds]
     for step in range(STAR_ROUNDS + 1):
         if step == STAR_ROUNDS:
             # Far fewer rows are left, and all pairs of a key are compared: tell more of them apart.
-            fold_words, member = PAIR_FOLD_WORDS, ["doc_id"]
+            folds, member = _folds(PAIR_FOLD_WORDS), ["doc_id"]
             grouped = starts.join(_small(groups), "doc_id", "left")
             apart = frequency_filters(grouped.select("start", F.coalesce("component_id", "doc_id")), keys_of)
-            starts = sets.select("doc_id", "n_shingles", _folded("parity", fold_words).alias("fold"), "start")
+            starts = sets.withColumns(folds).select("doc_id", "n_shingles", *folds, "start")
             index = stored(_index(starts, keys_of, among=apart), "shingle-index")
         grouped = index.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
         members = grouped.groupBy("key", "component_id").agg(
@@ -236,10 +239,10 @@ def group_similar(
             main = keys.select("key", F.col("component_id").alias("main_id"))
             others, against = grouped.join(main, "key").where("component_id != main_id"), grouped
         apart = (F.col("l.key") == F.col("r.key")) & (F.col("l.component_id") != F.col("r.component_id"))
-        changed = _changed("l.fold", "r.fold", fold_words)
+        changed = _changed((F.col(f"l.{name}"), F.col(f"r.{name}")) for name in folds)
         others = others.alias("l").join(against.alias("r"), apart & _alike("l", "r", changed, percent))
         pairs = others.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
-        pairs = _possible(pairs.distinct(), texts, percent)
+        pairs = _possible(stored(pairs.distinct(), "joined-pairs"), texts, percent)
         if checked is not None:
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
         pairs = stored(pairs, "candidate-pairs")
