@@ -91,7 +91,9 @@ def _split_common(stretches: DataFrame, window: int, limit: int) -> DataFrame:
     """Stretches with an anchor that more than ``limit`` different ones have are
     cut into single windows with anchors of their own, so that no automaton has
     to hold them all."""
-    common = stretches.groupBy("anchor").agg(F.approx_count_distinct("stretch").alias("n")).where(F.col("n") > limit)
+    often = stored(stretches.groupBy("anchor").count().where(F.col("count") > limit).select("anchor"), "frequent-anchors")
+    different = stretches.join(often, "anchor").groupBy("anchor").agg(F.approx_count_distinct("stretch").alias("n"))
+    common = stored(different.where(F.col("n") > limit), "common-anchors")
     words = F.split(F.col("stretch").cast("string"), " ")
     starts = F.sequence(F.lit(0), F.size(words) - window)
     single = F.transform(starts, lambda i: F.struct(i.alias("at"), F.array_join(F.slice(words, i + 1, window), " ").alias("words")))
@@ -104,7 +106,8 @@ def _split_common(stretches: DataFrame, window: int, limit: int) -> DataFrame:
 
 def _locate(window: int):
     def locate(table: pa.Table) -> pa.Table:
-        """For each stretch, the first document that has each of its windows."""
+        """For each stretch, the first document that has each of its windows,
+        where a later one has the stretch. Stretches without any are left out."""
         numbers: dict[bytes, int] = {}
         texts = [
             tuple(numbers.setdefault(word, len(numbers)) for word in stretch.as_py().split(b" "))
@@ -120,13 +123,18 @@ def _locate(window: int):
             if first < last:
                 automaton.add_word(phrase, first)
         del holders
-        owners: list = [[None] * (len(words) - window + 1) for words in texts]
+        rows, owners = [], []
         if len(automaton):
             automaton.make_automaton()
-            for words, found in zip(texts, owners):
-                for end, first in automaton.iter(words):
-                    found[end - window + 1] = first
-        return pa.table({"anchor": table.column("anchor"), "stretch": table.column("stretch"), "owners": pa.array(owners, pa.list_(pa.int64()))})
+            for row, (words, last) in enumerate(zip(texts, table.column("last").to_pylist())):
+                found = [(end - window + 1, first) for end, first in automaton.iter(words) if first < last]
+                if found:
+                    rows.append(row)
+                    owners.append([None] * (len(words) - window + 1))
+                    for at, first in found:
+                        owners[-1][at] = first
+        located = table.select(["anchor", "digest"]).take(pa.array(rows, pa.int64()))
+        return located.append_column("owners", pa.array(owners, pa.list_(pa.int64())))
 
     return locate
 
@@ -138,17 +146,17 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, per_autom
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     stretches = stored(_stretches(rows, window), "stretches")
-    stretches = stored(_split_common(stretches, window, per_automaton // 4), "dealt-stretches")
-    distinct = stretches.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    distinct = stored(distinct, "distinct-stretches")
-    shards = 1 + distinct.count() // per_automaton
+    # Anchor and digest together name a stretch; its words are sent only to its automaton.
+    stretches = _split_common(stretches, window, per_automaton // 4).withColumn("digest", F.xxhash64("stretch"))
+    shards = 1 + stretches.count() // per_automaton
+    distinct = stretches.groupBy("anchor", "digest", "stretch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     located = distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInArrow(
-        _locate(window), "anchor long, stretch binary, owners array<long>"
+        _locate(window), "anchor long, digest long, owners array<long>"
     )
     located = stored(located, "located-stretches")
     starts = F.transform("owners", lambda owner, i: F.when(owner < F.col("doc_id"), F.col("start") + i))
     return (
-        stretches.join(located, ["anchor", "stretch"])
+        stretches.join(located, ["anchor", "digest"])
         .select("doc_id", F.array_compact(starts).alias("starts"))
         .where(F.size("starts") > 0)
         .groupBy("doc_id")

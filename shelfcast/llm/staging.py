@@ -14,5 +14,5 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     repeat what came before.
     """
     path = staging_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
