@@ -69,17 +69,18 @@ def _stretches(documents: DataFrame, window: int) -> DataFrame:
                 if not len(places):
                     continue
                 words = text.as_py().split()
-                breaks = np.flatnonzero((np.diff(places) != 1) | (found[1:] != found[:-1])) + 1
-                for first, end in zip([0, *breaks], [*breaks, len(places)]):
-                    ids.append(doc_id)
-                    starts.append(places[first])
-                    keys.append(found[first])
-                    stretches.append(b" ".join(words[places[first] : places[end - 1] + window]))
+                last = np.append((np.diff(places) != 1) | (found[1:] != found[:-1]), True)
+                first = np.append(True, last[:-1])
+                begin, end = places[first].tolist(), (places[last] + window).tolist()
+                ids += [doc_id] * len(begin)
+                starts += begin
+                keys.append(found[first])
+                stretches += [b" ".join(words[i:j]) for i, j in zip(begin, end)]
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": pa.array(ids, pa.int64()),
                     "start": pa.array(starts, pa.int64()),
-                    "anchor": pa.array(np.array(keys, np.uint64).view(np.int64)),
+                    "anchor": pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)),
                     "stretch": pa.array(stretches, pa.binary()),
                 }
             )
@@ -113,26 +114,44 @@ def _locate(window: int):
             tuple(numbers.setdefault(word, len(numbers)) for word in stretch.as_py().split(b" "))
             for stretch in table.column("stretch")
         ]
-        holders: dict[tuple, tuple[int, int]] = {}
-        for words, first, last in zip(texts, table.column("first").to_pylist(), table.column("last").to_pylist()):
+        firsts, lasts = table.column("first").to_pylist(), table.column("last").to_pylist()
+        only: dict[tuple, int] = {}
+        shared: dict[tuple, tuple[int, int]] = {}
+        for row, words in enumerate(texts):
             for i in range(len(words) - window + 1):
-                low, high = holders.get(words[i : i + window], (first, last))
-                holders[words[i : i + window]] = min(low, first), max(high, last)
+                phrase = words[i : i + window]
+                other = only.setdefault(phrase, row)
+                if other != row:
+                    low, high = shared.get(phrase, (firsts[other], lasts[other]))
+                    shared[phrase] = min(low, firsts[row]), max(high, lasts[row])
+        del only
+        # Windows that several stretches have are phrases of their own. The others
+        # occur in one stretch alone, so each run of them is one longer phrase.
         automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        for phrase, (first, last) in holders.items():
+        for phrase, (first, last) in shared.items():
             if first < last:
-                automaton.add_word(phrase, first)
-        del holders
+                automaton.add_word(phrase, (first, 1))
+        for words, first, last in zip(texts, firsts, lasts):
+            if first < last:
+                count = len(words) - window + 1
+                ends = [i for i in range(count) if words[i : i + window] in shared] if shared else []
+                start = 0
+                for end in [*ends, count]:
+                    if start < end:
+                        automaton.add_word(words[start : end + window - 1], (first, end - start))
+                    start = end + 1
         rows, owners = [], []
         if len(automaton):
             automaton.make_automaton()
-            for row, (words, last) in enumerate(zip(texts, table.column("last").to_pylist())):
-                found = [(end - window + 1, first) for end, first in automaton.iter(words) if first < last]
-                if found:
+            for row, (words, last) in enumerate(zip(texts, lasts)):
+                owner = [None] * (len(words) - window + 1)
+                for end, (first, count) in automaton.iter(words):
+                    if first < last:
+                        stop = end - window + 2
+                        owner[stop - count : stop] = [first] * count
+                if any(first is not None for first in owner):
                     rows.append(row)
-                    owners.append([None] * (len(words) - window + 1))
-                    for at, first in found:
-                        owners[-1][at] = first
+                    owners.append(owner)
         located = table.select(["anchor", "digest"]).take(pa.array(rows, pa.int64()))
         return located.append_column("owners", pa.array(owners, pa.list_(pa.int64())))
 
