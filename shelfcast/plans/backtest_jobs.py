@@ -146,29 +146,39 @@ def metrics_sink(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 def publish_best_trial(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Winner of every run by lowest mean MAE, written to the registry of
-    published trials (one row per run)."""
+    published trials (one row per run). A run that no longer has a winner
+    loses its entry; entries of runs missing from the source stay."""
     configure(spark)
     out = output_dir or source_scoped_dir(spark, "published", source_dir)
     trials = tables.search_trials(spark, source_dir)
     cv = cv_mean_metrics(spark, source_dir)
     winners = metrics.published_winners(trials, cv)
-    store.overwrite_partitions(winners, out, ["run_id"])
+    runs = trials.select("run_id").distinct()
     cols = ["run_id", "trial_id", SHOP, "iterations", "learning_rate", "depth", "rmse", "mae", "model_path"]
-    if not store.exists(spark, out):
-        return winners.limit(0).select(*cols)
-    stored = spark.read.schema(winners.schema).parquet(out)
-    return stored.join(trials.select("run_id").distinct(), "run_id", "left_semi").select(*cols)
+    published = store.stage(replace_runs(spark, winners.select(*cols), runs, out), out)
+    return published.join(runs, "run_id", "left_semi").select(*cols)
 
 
-def merge_registry(spark: SparkSession, candidates: DataFrame, registry_dir: str) -> DataFrame:
+def replace_runs(spark: SparkSession, rows: DataFrame, runs: DataFrame, table_dir: str) -> DataFrame:
+    """``rows`` with the stored rows of ``table_dir`` whose run is not in ``runs``."""
+    if store.current_version(spark, table_dir) is None:
+        return rows
+    stored = store.read_current(spark, table_dir, schema=rows.schema)
+    return stored.join(runs, "run_id", "left_anti").select(*rows.columns).unionByName(rows)
+
+
+def merge_registry(
+    spark: SparkSession, candidates: DataFrame, registry_dir: str, runs: DataFrame | None = None
+) -> DataFrame:
     """Merge per-run winners into the stored registry by shop: a shop keeps
     the winner of its latest run. Replaying a merge changes nothing, and the
-    result does not depend on the order runs are merged in."""
+    result does not depend on the order runs are merged in. Stored rows of
+    ``runs`` (run_id, the runs scored now; default: those of ``candidates``)
+    give way to the new ones, also where a run has no winner any more."""
     configure(spark)
     cols = [SHOP, "run_id", "trial_id", "rmse", "mae", "model_path", "run_started_at"]
-    merged = candidates.select(*cols)
-    if store.current_version(spark, registry_dir) is not None:
-        merged = store.read_current(spark, registry_dir, schema=merged.schema).select(*cols).unionByName(merged)
+    runs = candidates.select("run_id").distinct() if runs is None else runs
+    merged = replace_runs(spark, candidates.select(*cols), runs, registry_dir)
     current = metrics.current_models(merged)
     ordered = current.select(*cols)
     version = store.publish(ordered.coalesce(1), registry_dir)
@@ -181,7 +191,7 @@ def registry_current_models(spark: SparkSession, source_dir: str, output_dir: st
     trials = tables.search_trials(spark, source_dir)
     run_times = trials.groupBy("run_id").agg(F.min("started_at").alias("run_started_at"))
     winners = metrics.published_winners(trials, cv_mean_metrics(spark, source_dir)).join(run_times, "run_id")
-    stored = merge_registry(spark, winners, out)
+    stored = merge_registry(spark, winners, out, run_times.select("run_id"))
     return stored.select(SHOP, "run_id", "trial_id", "rmse", "mae", "model_path")
 
 

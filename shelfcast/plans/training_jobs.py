@@ -246,8 +246,9 @@ def grid_search(spark: SparkSession, source_dir: str, shop: int = TRAINING_SHOP)
 
 def publish_winner(spark: SparkSession, scored: DataFrame, registry_dir: str) -> DataFrame:
     """Pick the lowest finite mean MAE (highest trial id on a tie) and
-    write it to the registry table, replacing that run's entry."""
-    winner = metrics.winners(scored, "mae", by=("run_id",))
+    write it to the registry table. Each publication has a run_id of its own,
+    also when the search resumed stored fits."""
+    winner = metrics.winners(scored, "mae", by=("run_id",)).withColumn("run_id", F.lit(new_run_id("published")))
     cols = ["run_id", "trial_id", "iterations", "learning_rate", "depth", "rmse", "mae", "model_path"]
     rows = winner.select(SHOP, *cols).collect()
     if not rows:

@@ -1,10 +1,13 @@
 """Folds, metrics, winner selection and the parameter grid."""
 
 import math
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from shelfcast import schemas
 from shelfcast.operators import folds, metrics, training
+from shelfcast.plans import backtest_jobs
 
 
 def panel_with_last(spark, last):
@@ -112,3 +115,23 @@ def test_rolled_baseline_equals_per_fold_means(spark):
     assert len(a) == len(b) == 11
     for x, y in zip(a, b):
         assert x[:4] == y[:4] and abs(x[4] - y[4]) < 1e-12
+
+
+def _write_scores(spark, folder, prediction):
+    """A made-up run of shop 1 whose only trial forecasts ``prediction`` where the label is 0."""
+    values = {
+        "run_id": "r1", "trial_id": 0, "shop_id": 1, "fold_id": 0, "label": 0.0, "prediction": prediction,
+        "started_at": datetime(2024, 1, 1), "model_path": "models/0",
+    }
+    for table, schema in (("search_trials", schemas.TRIALS), ("backtest_predictions", schemas.PREDICTIONS)):
+        row = tuple(values.get(name) for name in schema.fieldNames())
+        spark.createDataFrame([row], schema).write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
+
+
+def test_rescored_runs_replace_their_entries(spark, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    for prediction, expected in ((9.0, [9.0]), (1.0, [1.0]), (float("nan"), [])):
+        _write_scores(spark, source, prediction)
+        for job in (backtest_jobs.publish_best_trial, backtest_jobs.registry_current_models):
+            found = job(spark, source, f"{out}/{job.__name__}").collect()
+            assert [r.mae for r in found] == expected
