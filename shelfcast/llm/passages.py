@@ -166,16 +166,17 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, per_autom
     rows = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     stretches = stored(_stretches(rows, window), "stretches")
     # Anchor and digest together name a stretch; its words are sent only to its automaton.
-    stretches = _split_common(stretches, window, per_automaton // 4).withColumn("digest", F.xxhash64("stretch"))
+    stretches = _split_common(stretches, window, per_automaton // 4)
     shards = 1 + stretches.count() // per_automaton
-    distinct = stretches.groupBy("anchor", "digest", "stretch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    located = distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInArrow(
+    digest = F.xxhash64("stretch").alias("digest")
+    distinct = stretches.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    located = distinct.select("*", digest).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInArrow(
         _locate(window), "anchor long, digest long, owners array<long>"
     )
     located = stored(located, "located-stretches")
-    starts = F.transform("owners", lambda owner, i: F.when(owner < F.col("doc_id"), F.col("start") + i))
+    starts = F.transform("owners", lambda owner, i: F.when(owner < F.col("doc_id"), F.col("start").cast("int") + i))
     return (
-        stretches.join(located, ["anchor", "digest"])
+        stretches.select("doc_id", "start", "anchor", digest).join(located, ["anchor", "digest"])
         .select("doc_id", F.array_compact(starts).alias("starts"))
         .where(F.size("starts") > 0)
         .groupBy("doc_id")
