@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -246,9 +246,8 @@ def grid_search(spark: SparkSession, source_dir: str, shop: int = TRAINING_SHOP)
 
 def publish_winner(spark: SparkSession, scored: DataFrame, registry_dir: str) -> DataFrame:
     """Pick the lowest finite mean MAE (highest trial id on a tie) and
-    write it to the registry table. Each publication has a run_id of its own,
-    also when the search resumed stored fits."""
-    winner = metrics.winners(scored, "mae", by=("run_id",)).withColumn("run_id", F.lit(new_run_id("published")))
+    write it to the registry table, replacing that run's entry."""
+    winner = metrics.winners(scored, "mae", by=("run_id",))
     cols = ["run_id", "trial_id", "iterations", "learning_rate", "depth", "rmse", "mae", "model_path"]
     rows = winner.select(SHOP, *cols).collect()
     if not rows:
@@ -258,11 +257,20 @@ def publish_winner(spark: SparkSession, scored: DataFrame, registry_dir: str) ->
     return table
 
 
+def search_and_publish(
+    spark: SparkSession, source_dir: str, out: str, shop: int, parallelism: int | None = DEFAULT_PARALLELISM
+) -> DataFrame:
+    """Search one shop's grid and publish its winner. The results are recorded
+    under a new run_id each time, also when the search resumed stored fits."""
+    search = shop_search(spark, source_dir, out, shop, parallelism=parallelism)
+    _, scored = record_search(spark, replace(search, run_id=new_run_id("published")), shop)
+    return publish_winner(spark, scored, f"{out}/registry")
+
+
 def train_and_publish(spark: SparkSession, source_dir: str, shop: int = TRAINING_SHOP) -> DataFrame:
     """Grid search on one shop, then publish the MAE winner."""
     out = source_scoped_dir(spark, "training", source_dir)
-    _, scored = record_search(spark, shop_search(spark, source_dir, out, shop), shop)
-    published = publish_winner(spark, scored, f"{out}/registry")
+    published = search_and_publish(spark, source_dir, out, shop)
     return published.select("run_id", "trial_id", "iterations", "learning_rate", "depth", "rmse", "mae", "model_path")
 
 
@@ -285,9 +293,7 @@ def train_every_shop(
     per_shop = max(1, spark.sparkContext.defaultParallelism // max(1, shop_parallelism))
 
     def one_shop(shop: int) -> DataFrame:
-        search = shop_search(spark, source_dir, out, shop, parallelism=per_shop)
-        _, scored = record_search(spark, search, shop)
-        return publish_winner(spark, scored, f"{out}/registry")
+        return search_and_publish(spark, source_dir, out, shop, per_shop)
 
     winners = training.run_parallel(shops, one_shop, shop_parallelism)
     cols = [SHOP, "trial_id", "iterations", "learning_rate", "depth", "rmse", "mae", "model_path"]
