@@ -25,6 +25,8 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meter nobr q rp rt ruby "
     "s samp small span strike strong sub sup time tt u var wbr".split()
 )
+#: What may stand in a head. Anything else ends it, as its end tag may be missing.
+IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSED_BY_NEXT = {"p": (), "li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "td": ("table",), "th": ("table",), "tr": ("table",)}
 STEPS = 300
@@ -69,7 +71,15 @@ class _Blocks(HTMLParser):
         self.hidden -= sum(tag in HIDDEN for tag, *_ in self.open[at:])
         del self.open[at:]
 
+    def _end_head(self, innermost: bool) -> None:
+        """Close an open head; with ``innermost`` only if nothing inside it is open."""
+        tags = [tag for tag, *_ in (self.open[-1:] if innermost else self.open)]
+        if "head" in tags:
+            self._close(len(self.open) - len(tags) + tags.index("head"))
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.hidden and tag not in IN_HEAD:
+            self._end_head(innermost=tag != "body")
         if tag not in INLINE:
             self._end_block()
             # A paragraph ends where the next block begins; items, cells and rows
@@ -100,6 +110,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and not data.isspace():
+            self._end_head(innermost=True)
         if not self.hidden:
             self.text.append(data)
             if any(tag == "a" for tag, *_ in self.open):

@@ -175,6 +175,13 @@ def test_main_text_of_an_unseen_layout():
     assert model.extract(None) == model.extract("") == ""
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<noscript><img src=x><body>"])
+def test_a_head_without_end_tag_hides_no_text(start):
+    page = f"<html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>\n{start}<p>First words.<p>More words."
+    assert [block.text for block in main_text.leaf_blocks(page)] == ["First words.", "More words."]
+    assert [block.text for block in main_text.leaf_blocks("<head><title>Name</title>Plain words.")] == ["Plain words."]
+
+
 def test_lists_count_as_of_the_fetch_time(spark):
     day = [datetime(2024, 1, d) for d in range(1, 11)]
     changes = [("bad", "example.com", day[2], True), ("bad", "example.com", day[5], False), ("ads", "x.example.com", day[0], True)]
