@@ -258,10 +258,27 @@ def group_similar(
 
 
 def keep_one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """The documents without those that a near duplicate of smaller doc_id
-    stands for: one of each group stays, with all columns."""
-    groups = group_similar(documents, shingle_words, percent)
-    return documents.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    """One document of each group of near duplicates, with all columns: that of
+    the smallest doc_id. One without doc_id stays only if no other of its group
+    has one. Of rows that repeat both doc_id and text one stays. Rows without
+    words all stay.
+    """
+    # Rows without doc_id are told apart by their text.
+    rows = documents.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text", F.lit("unnamed"))))
+    groups = stored(group_similar(rows.select(F.col("_id").alias("doc_id"), "text"), shingle_words, percent), "document-groups")
+    groups = groups.where("n_shingles > 0").select(F.col("doc_id").alias("_id"), "component_id")
+
+    unnamed = _small(stored(rows.where("doc_id is null").select("_id").distinct(), "unnamed-documents"))
+    led = groups.join(unnamed.select(F.col("_id").alias("component_id")), "component_id", "left_semi")
+    named = led.join(unnamed, "_id", "left_anti").groupBy("component_id").agg(F.min("_id").alias("first_id"))
+    first = F.coalesce("first_id", "component_id")
+    others = groups.join(_small(stored(named, "first-named")), "component_id", "left").where(F.col("_id") != first).select("_id")
+    repeated = _small(stored(groups.groupBy("_id").count().where("count > 1").select("_id"), "repeated-documents"))
+
+    kept = rows.join(others, "_id", "left_anti")
+    once = kept.join(repeated, "_id", "left_anti")
+    again = kept.join(repeated, "_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.union(again).select(documents.columns)
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

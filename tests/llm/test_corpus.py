@@ -76,6 +76,16 @@ def test_near_duplicates_equal_all_pairs(documents, texts):
     assert len(set(expected.values())) < len(sets) - 10
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    """Made-up rows: loaded twice, without doc_id, and without words."""
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, a + " end"), (7, b + " end"), (None, b), (None, b), (8, b)]
+    rows += [(None, c), (None, c), (None, c.upper()), (9, d), (10, ""), (10, ""), (None, None), (None, None)]
+    frame = spark.createDataFrame([(i, text, "x") for i, text in rows], "doc_id long, text string, source string").repartition(3)
+    kept = Counter((r.doc_id, r.text and r.text.lower()) for r in near_duplicates.keep_one_of_each(frame).collect())
+    assert kept == {(1, a): 1, (7, b + " end"): 1, (None, c): 1, (9, d): 1, (10, ""): 2, (None, None): 2}
+
+
 @pytest.mark.parametrize("per_automaton", [4, 20_000])
 def test_repeated_windows_equal_brute_force(documents, texts, per_automaton):
     first = {}
