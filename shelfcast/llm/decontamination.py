@@ -151,8 +151,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window_words: int
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The documents that hold no benchmark window, with all their columns."""
-    leaks = contamination(documents, benchmark, window_words).select(
+    """The documents that hold no ``window_words`` consecutive words of a
+    benchmark item, with all their columns. Shorter items drop nothing: a few
+    words such as "yes" also stand in documents that never saw the benchmark."""
+    long_enough = benchmark.where(F.size(_words("text")) >= window_words)
+    leaks = contamination(documents, long_enough, window_words).select(
         F.col("doc_id").alias("_leak"), F.col("text_hash").alias("_leak_hash")
     )
     same = F.col("doc_id").eqNullSafe(F.col("_leak")) & (F.xxhash64("text") == F.col("_leak_hash"))

@@ -116,7 +116,7 @@ def test_benchmark_windows(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: (r.n_hit, r["items"]) for r in decontamination.contamination(documents, benchmark).collect()}
     assert found == {1: (11, ["1"]), 2: (4, ["2"])}
-    assert {r.doc_id for r in decontamination.drop_contaminated(documents, benchmark).collect()} == {3, 4, 5}
+    assert {r.doc_id for r in decontamination.drop_contaminated(documents, benchmark).collect()} == {2, 3, 4, 5}
     assert decontamination.drop_contaminated(documents, benchmark.limit(0)).count() == 5
 
 
