@@ -119,7 +119,7 @@ def mix_sources(
         documents.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
         .withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
         .withColumn("_place", place)
-        .withColumn("_bucket", F.shiftrightunsigned(place, 64 - bits) if bits else F.lit(0).cast("long"))
+        .withColumn("_bucket", F.shiftright(place, 64 - bits) if bits else F.lit(0).cast("long"))
     )
     buckets = rows.groupBy("_source", "_bucket").agg(
         F.first("source").alias("source"), F.sum("size").alias("bucket_size")

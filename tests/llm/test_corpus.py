@@ -135,6 +135,14 @@ def test_mix_reaches_its_targets_in_any_bucketing(documents, texts, per_bucket):
     assert places == sorted(places) and 0 <= places[0] <= places[-1] <= 1
 
 
+def test_the_mix_is_the_same_for_any_number_of_buckets(documents):
+    one, many = (
+        {r.doc_id: (r.taken, r.position, r.repeat_positions) for r in curriculum.mix_sources(documents, rows_per_bucket=n).collect()}
+        for n in (10_000, 3)
+    )
+    assert one == many
+
+
 def test_a_small_source_stops_at_three_passes(spark):
     rows = [(1, "a " * 10, "a"), (2, "b " * 90, "b")]
     mixed = curriculum.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
