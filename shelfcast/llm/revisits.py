@@ -47,9 +47,10 @@ def resolve_revisits(records: DataFrame, period: str = PERIOD) -> DataFrame:
       Last-Modified dates do not differ; headers are those of the response,
       renewed by the revisit's except for those about the body
     - changed: the validators differ; headers are the revisit's
-    - missing: there is no earlier response; base_id is null
+    - missing: there is no earlier response, or the revisit has no url or time
+      to find it by; base_id is null
 
-    Records without url, time or status are left out; null headers are empty.
+    Records without status are left out; null headers are empty.
 
     A URL's history is cut into periods. Within one, a window finds the latest
     response; across them it is enough to hand on one response per period. So a
@@ -77,7 +78,13 @@ def resolve_revisits(records: DataFrame, period: str = PERIOD) -> DataFrame:
     outcome = F.when(F.col("base").isNull(), "missing").when(valid, "resolved").otherwise("changed")
     renewed = F.map_filter("headers", lambda name, _: ~name.isin(*KEPT_HEADERS))
     old = F.map_filter("base.headers", lambda name, _: ~F.map_contains_key(renewed, name))
-    return found.select(
+    resolved = found.select(
         "record_id", "url", "fetched_at", F.col("base.record_id").alias("base_id"), outcome.alias("outcome"),
         F.when(outcome == "resolved", F.map_concat(old, renewed)).otherwise(F.col("headers")).alias("headers"),
     )
+    # Added after the join, so that null urls are no page of their own with all its records in few tasks.
+    unplaced = records.where("status = 304 and (url is null or fetched_at is null)").select(
+        "record_id", "url", "fetched_at", F.lit(None).cast(records.schema["record_id"].dataType).alias("base_id"),
+        F.lit("missing").alias("outcome"), _lowered("headers").alias("headers"),
+    )
+    return resolved.union(unplaced)

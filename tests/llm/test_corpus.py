@@ -219,12 +219,17 @@ def test_revisits_take_the_latest_earlier_response(spark):
         (3, "http://a.org#top", day[5], 200, {"ETag": "2"}),
         (4, "http://a.org", day[6], 304, {"ETag": "1"}),
         (5, "http://b.org", day[6], 304, None),
+        (6, None, day[0], 200, {"ETag": "1"}),
+        (7, None, day[6], 304, {"ETag": "1"}),
+        (8, "http://a.org", None, 304, None),
     ]
     records = spark.createDataFrame(rows, "record_id long, url string, fetched_at timestamp, status int, headers map<string,string>")
     for period in ("day", "year"):
         found = {r.record_id: (r.base_id, r.outcome, r.headers) for r in revisits.resolve_revisits(records, period).collect()}
         assert found[2] == (1, "resolved", {"etag": "W/1", "content-type": "text/html", "date": "two"})
         assert found[4][:2] == (3, "changed") and found[5] == (None, "missing", {})
+        assert found[7] == (None, "missing", {"etag": "1"}) and found[8] == (None, "missing", {})
+        assert set(found) == {2, 4, 5, 7, 8}
 
 
 def test_empty_documents_give_empty_results(spark, documents):
