@@ -133,7 +133,9 @@ def period_totals_stream(
     """
     configure(spark)
     lines = read_stream(spark, source_path, schemas.SALES, files_per_batch)
-    row = F.to_json(F.struct(*SALES_COLUMNS), {"ignoreNullFields": "false"})
+    # By default, load times would be written to the millisecond only.
+    exact = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    row = F.to_json(F.struct(*SALES_COLUMNS), exact)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.select(*SALES_COLUMNS).dropDuplicates().withColumns(

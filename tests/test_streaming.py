@@ -46,6 +46,17 @@ def test_totals_count_lines_that_arrive_days_late_once(spark):
     assert row["units"] == 6.0 and row["lines"] == 3
 
 
+def test_totals_tell_lines_apart_by_microseconds(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    src, paths = f"{root}/in", jobs.StreamPaths(f"{root}/job")
+    line = sale(0, 0, 0, 2.0)
+    for name, micros in {"a": 1, "b": 2, "c": 1}.items():
+        stage(spark, src, name, [(*line[:-1], line[-1].replace(microsecond=micros))])
+        jobs.period_totals_stream(spark, f"{src}/*", paths)
+    row = jobs.current_period_totals(spark, paths).first()
+    assert row["units"] == 4.0 and row["lines"] == 2
+
+
 def test_streams_without_results_give_empty_tables(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     src, paths = f"{root}/in", jobs.StreamPaths(f"{root}/job")
