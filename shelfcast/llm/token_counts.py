@@ -108,7 +108,7 @@ def piece_starts(kinds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts[:n])
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """The characters that stand for bytes in a byte-level vocabulary: printable
     bytes for themselves, the others numbered from 256."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -122,7 +122,7 @@ class MergeTransducer:
     SHIFT = 9  # a transition is the next state and, in its low bits, the change of the count
 
     def __init__(self, vocabulary: dict[str, int], merges: list):
-        letters = _byte_alphabet()
+        letters = byte_alphabet()
         pairs = [m if isinstance(m, (list, tuple)) else m.split(" ") for m in merges]
         self.rank = {(vocabulary[a], vocabulary[b]): i for i, (a, b) in enumerate(pairs)}
         self.parts: dict[int, tuple[int, int, int]] = {}
