@@ -111,7 +111,8 @@ class TokenAligner:
         n_a, n_b = (np.array([len(p[side]) for p in pairs], np.int64) for side in (0, 1))
         a, b = (np.concatenate([np.zeros(0, np.int64), *(p[side] for p in pairs)]) for side in (0, 1))
         a_end, b_end = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
-        edges = np.union1d(a_end, b_end)
+        edges = np.sort(np.concatenate([a_end, b_end]), kind="stable")  # merges two sorted runs
+        edges = edges[np.diff(edges, append=-1) != 0]
         # Every stretch between two edges is one link: one A and one B token cover it.
         link_a, link_b = np.searchsorted(a_end, edges), np.searchsorted(b_end, edges)
         a_closes, b_closes = np.isin(a_end, b_end, assume_unique=True), np.isin(b_end, a_end, assume_unique=True)
