@@ -35,6 +35,12 @@ FREQUENT = 500_000
 # Characters that are encoded at once, and of a long text's parts.
 BLOCK, PART = 1 << 19, 1 << 16
 
+# How a byte-level tokenizer cuts a text before merging.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Libraries know letters and digits by different versions of Unicode; up to this
+# character (Latin, Greek, Cyrillic, and their marks) all of them agree.
+_RARE = re.compile("[^\x00-\u052f\u2010-\u2027]")
+
 _PAIR_LISTS = "same_a array<int>, same_n array<bigint>, pair_a array<int>, pair_b array<int>, pair_n array<bigint>"
 _COUNTS = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string"
 
@@ -57,8 +63,10 @@ class TokenAligner:
         self.a = Tokenizer.from_file(a_file)
         self.a.encode_special_tokens = True  # their names in a text are plain text
         with open(a_file, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            model = json.load(file)["model"]
+        vocabulary = model["vocab"]
         letters = byte_alphabet()
+        self.quick = self._quick_encoder(vocabulary, model["merges"], letters)
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for text, token in vocabulary.items():
             self.a_bytes[token] = bytes(letters[c] for c in text) if all(c in letters for c in text) else text.encode()
@@ -76,6 +84,24 @@ class TokenAligner:
         self.size = max(len(self.a_bytes), len(self.b_bytes))
         self.labels = np.array([f"{i}{mark}" for mark in ",|;" for i in range(self.size)], object)
 
+    @staticmethod
+    def _quick_encoder(vocabulary: dict[str, int], merges: list, letters: dict[str, int]):
+        """The same tokenizer in a faster library, or None if its ids do not follow
+        the order of its merges, which that library goes by."""
+        import tiktoken
+
+        made = [vocabulary["".join(m) if isinstance(m, (list, tuple)) else m.replace(" ", "")] for m in merges]
+        if made != sorted(set(made)) or made[0] < 256:
+            return None
+        ranks = {bytes(letters[c] for c in text): i for text, i in vocabulary.items() if all(c in letters for c in text)}
+        return tiktoken.Encoding("a", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+
+    def _encode_a(self, parts: list[str]) -> list[np.ndarray]:
+        rare = [i for i, part in enumerate(parts) if self.quick is None or _RARE.search(part)]
+        slow = iter(self.a.encode_batch_fast([" " + parts[i] for i in rare], add_special_tokens=False))
+        chosen = set(rare)
+        return [np.array(next(slow).ids, np.int64) if i in chosen else self.quick.encode_to_numpy(" " + part) for i, part in enumerate(parts)]
+
     def _parts(self, text: str) -> list[str]:
         parts, start = [], 0
         while self.cuts and len(text) - start > PART and (cut := self._BETWEEN_WORDS.search(text, start + PART)):
@@ -91,16 +117,17 @@ class TokenAligner:
             new = self._parts(text) if text else []
             parts += new
             owners += [i] * len(new)
-        found: list[tuple[list[int], list[int]]] = [([], []) for _ in texts]
-        a_side = self.a.encode_batch_fast([" " + part for part in parts], add_special_tokens=False)
-        for i, a, b in zip(owners, a_side, self.b.encode(parts, num_threads=1)):
-            found[i][0].extend(a.ids)
-            found[i][1].extend(b)
+        found: list[tuple[list, list]] = [([], []) for _ in texts]
+        for i, a, b in zip(owners, self._encode_a(parts), self.b.encode(parts, num_threads=1)):
+            found[i][0].append(a)
+            found[i][1].append(b)
         out = []
-        for text, (a, b) in zip(texts, found):
+        for text, sides in zip(texts, found):
+            a, b = (np.concatenate([np.zeros(0, np.int64), *side]).astype(np.int64) for side in sides)
+            written = (b"".join(map(names.__getitem__, ids.tolist())) for names, ids in ((self.a_bytes, a), (self.b_bytes, b)))
             raw = f" {text}".encode()
-            kept = a and raw == b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b))
-            out.append((np.array(a if kept else [], np.int64), np.array(b if kept else [], np.int64)))
+            kept = len(a) and all(side == raw for side in written)
+            out.append((a, b) if kept else (a[:0], b[:0]))
         return out
 
     def align(self, texts: list[str | None]) -> dict[str, list | np.ndarray]:

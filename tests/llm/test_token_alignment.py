@@ -103,6 +103,16 @@ def test_long_texts_are_encoded_in_parts(files, monkeypatch):
     assert a.tolist() == [i for i, *_ in left] and b.tolist() == [i for i, *_ in right]
 
 
+def test_both_libraries_encode_alike(files, texts):
+    """Every character that the faster library is trusted with, in all positions."""
+    aligner = token_alignment.TokenAligner(*files)
+    characters = [chr(i) for i in range(0x2028) if not token_alignment._RARE.search(chr(i))]
+    made = [f"a{c}1{c}!{c} {c}{c}\n{c}'s" for c in characters] + [t for t in texts if t and not token_alignment._RARE.search(t)]
+    assert aligner.quick is not None and len(characters) > 1300
+    slow = aligner.a.encode_batch([" " + t for t in made], add_special_tokens=False)
+    assert [a.tolist() for a in aligner._encode_a(made)] == [e.ids for e in slow]
+
+
 def test_empty_table(spark, files):
     found, pairs = token_alignment.align_tokens(spark.createDataFrame([], "doc_id long, text string"), *files)
     assert found.count() == 0 and pairs.count() == 0
