@@ -6,28 +6,32 @@ Each step is a plain ``DataFrame -> DataFrame`` function so they compose with
 ``df.transform``.
 
 Scale notes. De-duplication is one shuffle on all columns with map-side
-combine. The quantile threshold is a scalar subquery: Spark's exact
-``percentile`` keeps one counter per distinct value, which is small for unit
-counts; ``approx_threshold`` is the bounded-memory option for continuous
-targets. Activity filters are left semi-joins against the distinct recent keys,
-so a hot shop or pair never lands whole in one task: adaptive execution splits
-skewed partitions of the probe side, and switches to a broadcast when the key
-set proves small at run time.
+combine; its result is stored once, since the threshold, the activity keys and the
+output all read it. The exact quantile counts rows per value, sorts the values by
+range over all tasks, and looks only into the range that holds the wanted rank.
+Activity filters are left semi-joins against the distinct recent keys, which are
+broadcast only after they were counted, so a hot shop or pair never lands whole in
+one task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import finite_or_null
 from shelfcast.schemas import ITEM, PERIOD, QTY, SHOP
+from shelfcast.session import staging_dir
+from shelfcast.sources import store
 
 DEFAULT_P = 0.99
 SHOP_CUTOFF = 28
 PAIR_CUTOFF = 22
+# Key sets are broadcast up to this many keys (16 bytes each).
+BROADCAST_KEYS = 1_000_000
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
@@ -35,12 +39,44 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def distinct_lines(df: DataFrame) -> DataFrame:
+    """``dedup_rows``, computed once into a table of the shared folder, for steps
+    that read the lines several times."""
+    return store.stage(dedup_rows(df), staging_dir(df.sparkSession, "distinct_lines"))
+
+
+def _value_at(counts: DataFrame, ranges: list, rank: int) -> float:
+    """The value that takes place ``rank`` (from 0) among all rows. ``ranges`` lists
+    (part, rows) of the value ranges in ascending order."""
+    for part, rows in ranges:
+        if rank < rows:
+            break
+        rank -= rows
+    up_to = F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    inside = counts.where(F.col("part") == part).withColumn("up_to", up_to)
+    return inside.where(F.col("up_to") > rank).agg(F.min("value")).first()[0]
+
+
 def exact_quantile(df: DataFrame, target: str = QTY, p: float = DEFAULT_P) -> DataFrame:
     """One-row frame ``q``: exact linearly interpolated ``p``-quantile.
 
-    NULL and NaN values are skipped; ``q`` is NULL when no value is left.
+    NULL and NaN values are skipped; ``q`` is NULL when no value is left. No task
+    holds more distinct values than one of the sorted ranges.
     """
-    return df.select(F.percentile(finite_or_null(target), F.lit(p)).alias("q"))
+    spark = df.sparkSession
+    values = df.select(finite_or_null(target).cast("double").alias("value")).where("value is not null")
+    counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("n")).repartitionByRange("value")
+    counts = store.stage(counts.withColumn("part", F.spark_partition_id()), staging_dir(spark, "value_counts"))
+    ranges = [tuple(r) for r in counts.groupBy("part").agg(F.sum("n")).orderBy("part").collect()]
+    total = sum(rows for _, rows in ranges)
+    if not total:
+        return spark.createDataFrame([(None,)], "q double")
+    place = (total - 1) * p
+    lower, upper = math.floor(place), math.ceil(place)
+    q = low = _value_at(counts, ranges, lower)
+    if upper > lower:
+        q = (upper - place) * low + (place - lower) * _value_at(counts, ranges, upper)
+    return spark.createDataFrame([(q,)], "q double")
 
 
 def approx_quantile(
@@ -54,8 +90,8 @@ def approx_quantile(
 
 
 def exact_threshold(df: DataFrame, target: str = QTY, p: float = DEFAULT_P) -> Column:
-    """The exact quantile as a scalar-subquery column."""
-    return exact_quantile(df, target, p).scalar()
+    """The exact quantile as a constant."""
+    return F.lit(exact_quantile(df, target, p).first()["q"]).cast("double")
 
 
 def approx_threshold(
@@ -80,8 +116,7 @@ def trim_upper_quantile(df: DataFrame, target: str = QTY, p: float = DEFAULT_P)
 
 def clean_basic(df: DataFrame, target: str = QTY, p: float = DEFAULT_P) -> DataFrame:
     """Drop exact repeats, then rows above the quantile of the distinct rows."""
-    distinct = dedup_rows(df)
-    return trim_upper_quantile(distinct, target, p)
+    return trim_upper_quantile(distinct_lines(df), target, p)
 
 
 def approx_clean_basic(
@@ -97,9 +132,15 @@ def recent_keys(df: DataFrame, keys: Sequence[str] = (ITEM, SHOP), cutoff: int =
     return df.where(F.col(PERIOD) > cutoff).select(*keys).distinct()
 
 
+def counted_keys(keys: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
+    """``keys`` computed once, to be broadcast if there are at most ``limit``."""
+    stored = store.stage(keys, staging_dir(keys.sparkSession, "keys"))
+    return F.broadcast(stored) if stored.count() <= limit else stored
+
+
 def keep_recent(df: DataFrame, keys: Sequence[str], cutoff: int) -> DataFrame:
     """Whole history of the keys seen after ``cutoff``; values unchanged."""
-    return df.join(recent_keys(df, keys, cutoff), list(keys), "left_semi").select(*df.columns)
+    return df.join(counted_keys(recent_keys(df, keys, cutoff)), list(keys), "left_semi").select(*df.columns)
 
 
 def keep_active_shops(df: DataFrame, cutoff: int = SHOP_CUTOFF) -> DataFrame:
@@ -119,40 +160,8 @@ def clean_sales(
 ) -> DataFrame:
     """The daily cleaning stage, in order: repeats, outliers, shops, pairs.
 
-    Activity is judged on the rows that survived the previous steps. Whether
-    a key has a surviving row does not depend on de-duplication, so the two
-    key sets are read from the raw lines with the threshold applied; only the
-    output and the threshold need the de-duplicating shuffle.
+    Activity is judged on the rows that survived the previous steps.
     """
-    distinct = dedup_rows(df)
-    threshold = exact_threshold(distinct, target, p)
-    kept = trim_upper(df, threshold, target)
-    shops = recent_keys(kept, [SHOP], shop_cutoff)
-    pairs = recent_keys(kept.join(shops, SHOP, "left_semi"), [ITEM, SHOP], pair_cutoff)
-    return (
-        trim_upper(distinct, threshold, target)
-        .join(shops, SHOP, "left_semi")
-        .join(pairs, [ITEM, SHOP], "left_semi")
-        .select(*df.columns)
-    )
-
-
-def stage_frames(
-    df: DataFrame,
-    target: str = QTY,
-    p: float = DEFAULT_P,
-    shop_cutoff: int = SHOP_CUTOFF,
-    pair_cutoff: int = PAIR_CUTOFF,
-) -> list[tuple[str, DataFrame]]:
-    """The intermediate frames of ``clean_sales``, named by stage."""
-    distinct = dedup_rows(df)
-    trimmed = trim_upper_quantile(distinct, target, p)
-    shops = keep_active_shops(trimmed, shop_cutoff)
-    pairs = keep_active_pairs(shops, pair_cutoff)
-    return [
-        ("raw", df),
-        ("dedup", distinct),
-        ("trim", trimmed),
-        ("active_shops", shops),
-        ("active_pairs", pairs),
-    ]
+    distinct = distinct_lines(df)
+    kept = trim_upper(distinct, exact_threshold(distinct, target, p), target)
+    return keep_active_pairs(keep_active_shops(kept, shop_cutoff), pair_cutoff)

@@ -18,15 +18,21 @@ RUN_TRIAL = ["run_id", "trial_id"]
 NAN = float("nan")
 
 
-def fold_errors(predictions: DataFrame, keys: Sequence[str] = ("run_id", "trial_id", "fold_id")) -> DataFrame:
-    """RMSE and MAE per fold of ``prediction - label``, with the row count."""
+def fold_errors(
+    predictions: DataFrame, keys: Sequence[str] = ("run_id", "trial_id", "fold_id"), weight: str | None = None
+) -> DataFrame:
+    """RMSE and MAE per fold of ``prediction - label``, with the row count. With
+    ``weight``, a row stands for that many equal ones."""
     err = F.col("prediction") - F.col("label")
     broken = F.col("prediction").isNull() | F.isnan("prediction")
+    if weight is None:
+        rows, square, absolute = F.count(F.lit(1)), F.avg(err * err), F.avg(F.abs(err))
+    else:
+        n = F.col(weight)
+        known = F.sum(F.when(err.isNotNull(), n))
+        rows, square, absolute = F.sum(n), F.sum(n * err * err) / known, F.sum(n * F.abs(err)) / known
     out = predictions.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sqrt(F.avg(err * err)).alias("_rmse"),
-        F.avg(F.abs(err)).alias("_mae"),
-        F.count_if(broken).alias("_broken"),
+        rows.alias("rows"), F.sqrt(square).alias("_rmse"), absolute.alias("_mae"), F.count_if(broken).alias("_broken")
     )
     nan = F.lit(NAN)
     return out.select(

@@ -17,6 +17,8 @@ from shelfcast.operators import cleaning
 from shelfcast.operators.enrich import Dimension, lookup, shop_attributes
 from shelfcast.operators.panel import period_total
 from shelfcast.schemas import CATEGORY, ITEM, LOADED_AT, PERIOD, QTY, SALE_DATE, SALES_COLUMNS, SHOP
+from shelfcast.session import staging_dir
+from shelfcast.sources import store
 
 
 def monthly_shop_totals(lines: DataFrame, shops: Dimension) -> DataFrame:
@@ -116,12 +118,12 @@ def stage_counts(
     aggregate per pair followed by one global aggregate yields all stages.
     """
     distinct = raw.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    distinct = store.stage(distinct, staging_dir(raw.sparkSession, "line_counts"))
     threshold = cleaning.exact_threshold(distinct, QTY, p)
     kept = ~F.isnan(QTY) & (F.col(QTY) <= threshold)
     flagged = distinct.withColumn("_kept", F.coalesce(kept, F.lit(False)))
-    active_shops = (
-        flagged.where(F.col("_kept") & (F.col(PERIOD) > shop_cutoff)).select(SHOP).distinct()
-        .withColumn("_shop_active", F.lit(True))
+    active_shops = cleaning.counted_keys(
+        flagged.where(F.col("_kept") & (F.col(PERIOD) > shop_cutoff)).select(SHOP, F.lit(True).alias("_shop_active")).distinct()
     )
     flagged = flagged.join(active_shops, SHOP, "left").withColumn(
         "_shop_kept", F.col("_kept") & F.coalesce("_shop_active", F.lit(False))

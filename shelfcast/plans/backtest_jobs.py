@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.operators import folds as fold_ops
 from shelfcast.operators import metrics
-from shelfcast.plans.prepare import panel_plan, read_panel, run_prepare
+from shelfcast.plans.prepare import published_panel, read_panel, run_prepare
 from shelfcast.plans.report_jobs import PANEL_SQL
 from shelfcast.schemas import ITEM, PERIOD, QTY, SHOP
 from shelfcast.session import configure, source_scoped_dir, staging_dir
@@ -30,17 +30,9 @@ def prepare_panel(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 
 def shop_panel(spark: SparkSession, source_dir: str, shop: int = TRAINING_SHOP) -> DataFrame:
-    """Prepared panel rows of one shop. The shop filter is applied to the
-    lazy plan, and Spark pushes it to the scan of the sales lines, while the
-    quantile and the period range stay global subqueries."""
-    return fold_ops.select_group(panel_plan(spark, source_dir), SHOP, shop)
-
-
-def stored_shop_panel(spark: SparkSession, source_dir: str, shop: int = TRAINING_SHOP) -> DataFrame:
-    """``shop_panel`` computed once into a table in the shared folder, for
-    jobs that read the shop's rows more than once (the fold table and the
-    rows themselves); later stages restart from the stored rows."""
-    return store.stage(shop_panel(spark, source_dir, shop), staging_dir(spark, f"shop_panel_{shop}"))
+    """Prepared panel rows of one shop, read from the published panel: the filter
+    reaches the scan, and no raw line is cleaned again."""
+    return fold_ops.select_group(published_panel(spark, source_dir), SHOP, shop)
 
 
 def select_group(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +59,7 @@ def rolling_folds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def label_noise(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
     """Training rows of every fold with a freshly noised label."""
-    shop = stored_shop_panel(spark, source_dir)
+    shop = shop_panel(spark, source_dir)
     assigned = fold_ops.assign_folds(shop, fold_ops.folds(shop))
     noised = fold_ops.label_noise(assigned.where(F.col("role") == "train"), seed=seed)
     return noised.select("fold_id", ITEM, PERIOD, F.col(QTY).alias("label"), "noisy_label")
@@ -75,7 +67,7 @@ def label_noise(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFram
 
 def baseline_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-fold errors of the item-mean forecast, plus their mean (fold -1)."""
-    shop = stored_shop_panel(spark, source_dir)
+    shop = shop_panel(spark, source_dir)
     fold_rows = fold_ops.folds(shop)
     forecast = fold_ops.baseline_forecast(shop, fold_rows)
     per_fold = metrics.fold_errors(forecast, keys=("fold_id",)).join(

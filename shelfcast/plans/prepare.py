@@ -17,6 +17,7 @@ and would write a small file for every period.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -30,6 +31,9 @@ from shelfcast.session import configure, source_scoped_dir
 from shelfcast.sources import store, tables
 
 
+SOURCES = ("sales_train", "item_catalog", "item_categories", "shops")
+
+
 @dataclass(frozen=True)
 class Dimensions:
     items: enrich.Dimension
@@ -37,15 +41,15 @@ class Dimensions:
     shops: enrich.Dimension
 
 
+def load_dimension(spark: SparkSession, source_dir: str, name: str) -> enrich.Dimension:
+    """Read one dimension table and check that its key is unique."""
+    return enrich.profile_dimension(tables.read_table(spark, source_dir, name), tables.DIMENSION_KEYS[name], name)
+
+
 def load_dimensions(spark: SparkSession, source_dir: str) -> Dimensions:
-    """Read the three dimension tables and check each key is unique; the
-    three small checks run as concurrent jobs."""
-    specs = [("item_catalog", schemas.ITEM), ("item_categories", schemas.CATEGORY), ("shops", SHOP)]
-    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
-        profiled = list(
-            pool.map(lambda s: enrich.profile_dimension(tables.read_table(spark, source_dir, s[0]), s[1], s[0]), specs)
-        )
-    return Dimensions(*profiled)
+    """Read the three dimension tables; their small checks run as concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        return Dimensions(*pool.map(lambda name: load_dimension(spark, source_dir, name), tables.DIMENSION_KEYS))
 
 
 def panel_series(lines: DataFrame, dims: Dimensions, partitions: int | None = None) -> DataFrame:
@@ -106,14 +110,21 @@ def run_prepare(
     configure(spark)
     out = output_dir or source_scoped_dir(spark, "prepare_panel", source_dir)
     dims = load_dimensions(spark, source_dir)
-    raw = tables.sales(spark, source_dir)
-    cleaned = cleaning.clean_sales(raw, p=p, shop_cutoff=shop_cutoff, pair_cutoff=pair_cutoff)
-    cleaned_version = store.publish(cleaned.sortWithinPartitions(PERIOD, SHOP), f"{out}/cleaned_sales")
-    stored_lines = read_cleaned(spark, cleaned_version)
-    layout = panel.measure_layout(stored_lines)
-    panel_df = build_panel(stored_lines, dims, layout).sortWithinPartitions(SHOP, PERIOD)
-    panel_version = store.publish(panel_df, f"{out}/panel")
-    return PreparedTables(cleaned_version, panel_version)
+    cleaned_version = publish_cleaned(spark, source_dir, out, p=p, shop_cutoff=shop_cutoff, pair_cutoff=pair_cutoff)
+    return PreparedTables(cleaned_version, publish_panel(spark, dims, cleaned_version, out))
+
+
+def publish_cleaned(spark: SparkSession, source_dir: str, out: str, **rules) -> str:
+    """Clean the raw lines into a new version of ``out``/cleaned_sales."""
+    cleaned = cleaning.clean_sales(tables.sales(spark, source_dir), **rules)
+    return store.publish(cleaned.sortWithinPartitions(PERIOD, SHOP), f"{out}/cleaned_sales")
+
+
+def publish_panel(spark: SparkSession, dims: Dimensions, cleaned_version: str, out: str) -> str:
+    """Build the panel of stored cleaned lines into a new version of ``out``/panel."""
+    lines = read_cleaned(spark, cleaned_version)
+    panel_df = build_panel(lines, dims, panel.measure_layout(lines)).sortWithinPartitions(SHOP, PERIOD)
+    return store.publish(panel_df, f"{out}/panel")
 
 
 def read_panel(spark: SparkSession, version_dir: str) -> DataFrame:
@@ -126,19 +137,36 @@ def read_cleaned(spark: SparkSession, version_dir: str) -> DataFrame:
     return spark.read.schema(schemas.SALES).parquet(version_dir).select(*schemas.SALES_COLUMNS)
 
 
-def cleaned_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``clean_sales`` over the source's raw lines, as a lazy plan."""
-    return cleaning.clean_sales(tables.sales(spark, source_dir))
+def _prepared_dir(spark: SparkSession, source_dir: str, names: Sequence[str]) -> str:
+    files = store.fingerprint(spark, [tables.table_path(source_dir, name) for name in names])
+    return f"{source_scoped_dir(spark, 'prepared', source_dir)}/{files}"
 
 
-def panel_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The prepared panel of a source folder as a lazy plan (nothing stored)."""
-    dims = load_dimensions(spark, source_dir)
-    return build_panel(cleaned_plan(spark, source_dir), dims)
+def published_cleaned(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the cleaned lines of a source, cleaned once: the first job that
+    needs them stores them, and later ones, also in other sessions, read them until
+    the sales table changes."""
+    configure(spark)
+    out = _prepared_dir(spark, source_dir, ["sales_train"])
+    return store.current_version(spark, f"{out}/cleaned_sales") or publish_cleaned(spark, source_dir, out)
 
 
-def sales_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The panel of the raw lines as they are, without the cleaning stage."""
-    dims = load_dimensions(spark, source_dir)
-    lines = tables.sales(spark, source_dir)
-    return build_panel(lines, dims, panel.measure_layout(lines))
+def cleaned_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored cleaned lines of a source (see ``published_cleaned``)."""
+    return read_cleaned(spark, published_cleaned(spark, source_dir))
+
+
+def published_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored panel of a source, built once from its cleaned lines and read
+    until one of the source tables changes."""
+    out = _prepared_dir(spark, source_dir, SOURCES)
+    version = store.current_version(spark, f"{out}/panel")
+    if version is None:
+        dims = load_dimensions(spark, source_dir)
+        version = publish_panel(spark, dims, published_cleaned(spark, source_dir), out)
+    return read_panel(spark, version)
+
+
+def panel_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The panel of a source's cleaned lines as a lazy plan (nothing stored)."""
+    return build_panel(cleaned_lines(spark, source_dir), load_dimensions(spark, source_dir))

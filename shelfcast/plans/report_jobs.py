@@ -1,8 +1,8 @@
 """Reports for monitoring the daily job and summarising the panel.
 
 Each function takes ``(spark, source_dir)``. Reports over cleaned lines or
-the panel build them as a lazy plan from the source, so they always reflect
-the tables they are given; the ``*_SQL`` constants restate them for tests.
+the panel read the lines that the first of them stored, until the source changes
+(``prepare.published_cleaned``); each loads only the tables it uses. The ``*_SQL`` constants restate them for tests.
 """
 
 from __future__ import annotations
@@ -10,20 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import panel, reports
-from shelfcast.plans.prepare import cleaned_plan, load_dimensions, panel_series
+from shelfcast.plans.prepare import cleaned_lines, load_dimension, load_dimensions, panel_series
 from shelfcast.plans.sales_jobs import CLEAN_SALES_SQL, SHOP_ATTRIBUTES_SQL, panel_sql
 from shelfcast.sources import tables
 
 
 def monthly_shop_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned units, lines and distinct items per shop and month."""
-    dims = load_dimensions(spark, source_dir)
-    return reports.monthly_shop_totals(cleaned_plan(spark, source_dir), dims.shops)
+    return reports.monthly_shop_totals(cleaned_lines(spark, source_dir), load_dimension(spark, source_dir, "shops"))
 
 
 def _series_and_bounds(spark: SparkSession, source_dir: str):
     dims = load_dimensions(spark, source_dir)
-    lines = cleaned_plan(spark, source_dir)
+    lines = cleaned_lines(spark, source_dir)
     lo, hi = panel.bounds_columns(lines)
     return panel_series(lines, dims), lo, hi
 
@@ -42,8 +41,7 @@ def location_city_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_items_per_shop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten best-selling items of each shop after cleaning."""
-    dims = load_dimensions(spark, source_dir)
-    return reports.top_items_per_shop(cleaned_plan(spark, source_dir), dims.items)
+    return reports.top_items_per_shop(cleaned_lines(spark, source_dir), load_dimension(spark, source_dir, "item_catalog"))
 
 
 def clean_stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,8 +51,7 @@ def clean_stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def shop_trading_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last trading month of each shop and its activity."""
-    dims = load_dimensions(spark, source_dir)
-    return reports.shop_trading_windows(tables.sales(spark, source_dir), dims.shops)
+    return reports.shop_trading_windows(tables.sales(spark, source_dir), load_dimension(spark, source_dir, "shops"))
 
 
 def pair_lifetimes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,356 +1,331 @@
-"""Training jobs: backtest a parameter grid on a panel, keep the metrics in
+"""Training jobs: backtest parameter settings on the panel, keep the errors in
 queryable tables, save models and publish the winner.
 
 Layout under a job's output folder (all on the shared file system)::
 
-    runs/<run_id>/predictions/fold_<k>/trial_<t>   one published version each
-    runs/<run_id>/models/trial_<t>                 last-fold model of a trial
-    fold_metrics/run_id=<run_id>/...               per (trial, fold) errors
-    trials/run_id=<run_id>/...                     per trial scores and params
-    registry                                       published winners
+    runs/<run_id>/shops_<i>/chains_<j>   one published version each, with scores,
+                                         trees and value bins of its models
+    fold_metrics/run_id=<run_id>/...     errors per shop, trial and fold
+    trials/run_id=<run_id>/...           scores and settings per shop and trial
+    registry                             published winners
 
-Every (fold, trial) result is published before the next starts, so a search
-that is stopped and restarted with the same run id skips finished fits.
+A search fits all folds and trials of many shops in one Spark job. It goes on in
+steps of ``SHOPS_PER_STEP`` shops and ``CHAINS_PER_STEP`` chains of trials; each
+is published when it is done, and a search that is started again with the same
+run id fits only what is missing.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from shelfcast.operators import boosting, metrics, training
 from shelfcast.operators import folds as fold_ops
-from shelfcast.operators import metrics, training
-from shelfcast.plans.prepare import read_panel, run_prepare
+from shelfcast.plans.prepare import SOURCES, published_panel
 from shelfcast.schemas import ITEM, PERIOD, SHOP
 from shelfcast.session import configure, new_run_id, source_scoped_dir, staging_dir
 from shelfcast.sources import store, tables
 
 TRAINING_SHOP = 36
-DEFAULT_PARALLELISM = None  # one concurrent fit per default task slot
-
-PREDICTION_SCHEMA = StructType.fromJson(
-    {
-        "type": "struct",
-        "fields": [
-            {"name": ITEM, "type": "long", "nullable": True, "metadata": {}},
-            {"name": SHOP, "type": "long", "nullable": True, "metadata": {}},
-            {"name": PERIOD, "type": "integer", "nullable": True, "metadata": {}},
-            {"name": "fold_id", "type": "integer", "nullable": True, "metadata": {}},
-            {"name": "label", "type": "double", "nullable": True, "metadata": {}},
-            {"name": "prediction", "type": "double", "nullable": True, "metadata": {}},
-            {"name": "trial_id", "type": "integer", "nullable": True, "metadata": {}},
-        ],
-    }
-)
+SHOPS_PER_STEP, CHAINS_PER_STEP = 64, 3
+# Features that a shop fixes: they cannot split the rows of one shop.
+SHOP_FEATURES = (SHOP, "shop_location", "shop_city")
 
 
 class NoScoreError(RuntimeError):
     """No trial of a search produced a finite score."""
 
 
-@dataclass
-class SearchRun:
-    run_id: str
-    output_dir: str
-    trials: list[dict]
-    folds: list[tuple[int, int]]
-    prediction_dirs: list[str]
-    model_paths: dict[int, str]
+@dataclass(frozen=True)
+class TrainingSettings:
+    """What a training job can be told. ``shop`` None means one model of all
+    shops. A fixed parameter overrides one of the same name in the grid."""
 
-    def predictions(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(PREDICTION_SCHEMA).parquet(*self.prediction_dirs)
+    shop: int | None = TRAINING_SHOP
+    features: Sequence[str] = fold_ops.FEATURES
+    label: str = fold_ops.TARGET
+    start: int = fold_ops.DEFAULT_START
+    width: int = fold_ops.DEFAULT_WIDTH
+    grid: Mapping[str, Sequence] = field(default_factory=lambda: training.GRID)
+    fixed: Mapping[str, object] = field(default_factory=lambda: training.FIXED)
+    noise_seed: int = 0
 
+    def trials(self) -> dict[int, dict]:
+        """Settings of each trial, numbered in grid order."""
+        return dict(enumerate(training.param_grid(self.grid, self.fixed)))
 
-def training_rows(panel: DataFrame) -> DataFrame:
-    """The features and the label, stored once so every fold re-reads files
-    instead of re-running the panel's plan."""
-    return store.stage(fold_ops.feature_projection(panel), staging_dir(panel.sparkSession, "training_rows"))
 
+# The first point of the default grid, for jobs that need a single model.
+FIRST_TRIAL = {"iterations": [10], "learning_rate": [0.1], "depth": [4]}
+# Product features only, over windows of one year that start late.
+ONE_YEAR_WINDOWS = TrainingSettings(features=(ITEM, PERIOD, "item_category_id"), start=15, width=12)
 
-def backtest(
-    spark: SparkSession,
-    panel: DataFrame,
-    trials: Sequence[Mapping[str, object]],
-    output_dir: str,
-    run_id: str | None = None,
-    start: int = fold_ops.DEFAULT_START,
-    width: int = fold_ops.DEFAULT_WIDTH,
-    noise_seed: int = 0,
-    parallelism: int | None = DEFAULT_PARALLELISM,
-    trial_ids: Sequence[int] | None = None,
-) -> SearchRun:
-    """Fit and score every trial on every fold of ``panel``.
-
-    Raises ``NoFoldsError`` when the panel is too short for a fold.
-    """
-    configure(spark)
-    if parallelism is None:
-        parallelism = spark.sparkContext.defaultParallelism
-    run_id = run_id or new_run_id("search")
-    run_dir = f"{output_dir}/runs/{run_id}"
-    rows = training_rows(panel)
-    fold_rows = fold_ops.folds(rows, start, width)
-    fold_pairs = training.fold_list(fold_rows)
-    if not fold_pairs:
-        raise fold_ops.NoFoldsError(
-            f"the panel is too short for a fold (start {start}, width {width})"
-        )
-    ids = list(trial_ids) if trial_ids is not None else list(range(len(trials)))
-    assigned = fold_ops.assign_folds(rows, fold_rows)
-    last_fold = fold_pairs[-1][0]
-    prediction_dirs: list[str] = []
-    model_paths: dict[int, str] = {}
-
-    for fold_id, valid_period in fold_pairs:
-        todo = []
-        for t in ids:
-            pred_dir = f"{run_dir}/predictions/fold_{fold_id}/trial_{t}"
-            model_dir = f"{run_dir}/models/trial_{t}"
-            done = store.current_version(spark, pred_dir)
-            model_done = store.current_version(spark, model_dir) if fold_id == last_fold else "n/a"
-            if done is not None and model_done is not None:
-                prediction_dirs.append(done)
-                if fold_id == last_fold:
-                    model_paths[t] = model_done
-            else:
-                todo.append(t)
-        if not todo:
-            continue
-        fold = training.encode_fold(assigned, fold_id, valid_period, noise_seed)
-
-        def run_trial(t: int, fold=fold, fold_id=fold_id):
-            model, scored = training.fit_and_score(fold, trials[t])
-            scored = scored.withColumn("trial_id", F.lit(t).cast("int"))
-            version = store.publish(scored.coalesce(1), f"{run_dir}/predictions/fold_{fold_id}/trial_{t}")
-            saved = None
-            if fold_id == last_fold:
-                saved = save_model(spark, model, f"{run_dir}/models/trial_{t}")
-            return t, version, saved
-
-        for t, version, saved in training.run_parallel(todo, run_trial, parallelism):
-            prediction_dirs.append(version)
-            if saved is not None:
-                model_paths[t] = saved
-    return SearchRun(run_id, output_dir, [dict(p) for p in trials], fold_pairs, prediction_dirs, model_paths)
-
-
-def save_model(spark: SparkSession, model: training.ForecastModel, model_dir: str) -> str:
-    """Save a model as a new version of ``model_dir``; returns its folder
-    (``training.ForecastModel.load`` reads it back)."""
-    version_dir = f"{model_dir}/{store.VERSIONS}/{store.new_version_id()}"
-    model.save(version_dir)
-    store.write_marker(spark, f"{model_dir}/{store.POINTER}", version_dir)
-    return version_dir
-
-
-def trial_frame(spark: SparkSession, search: SearchRun, shop_id: int | None) -> DataFrame:
-    """The trials of a search as a small table (one row per grid point)."""
-    rows = []
-    for t, p in enumerate(search.trials):
-        rows.append(
-            (
-                search.run_id, t, shop_id, int(p["iterations"]), float(p["learning_rate"]), int(p["depth"]),
-                int(p.get("random_seed", 42)), str(p.get("loss_function", "RMSE")), search.model_paths.get(t),
-            )
-        )
-    schema = (
-        "run_id string, trial_id int, shop_id bigint, iterations int, learning_rate double, depth int, "
-        "random_seed bigint, loss_function string, model_path string"
-    )
-    return spark.createDataFrame(rows, schema)
-
-
-def record_search(spark: SparkSession, search: SearchRun, shop_id: int | None) -> tuple[DataFrame, DataFrame]:
-    """Write per-fold metrics and per-trial results of a search, partitioned
-    by run; returns (fold metrics, trial scores with parameters)."""
-    preds = search.predictions(spark).withColumn("run_id", F.lit(search.run_id))
-    per_fold = metrics.fold_errors(preds)
-    cv = metrics.cv_mean_metrics(per_fold)
-    trials = trial_frame(spark, search, shop_id)
-    store.overwrite_partitions(per_fold, f"{search.output_dir}/fold_metrics", ["run_id"])
-    store.overwrite_partitions(
-        metrics.trial_results(trials, cv), f"{search.output_dir}/trials", ["run_id"]
-    )
-    scored = trials.join(cv, metrics.RUN_TRIAL, "left")
-    return per_fold, scored
-
-
-def search_run_id(spark: SparkSession, source_dir: str, shop: int | None, trials, **settings) -> str:
-    """Run id derived from the inputs: the source files, the shop, the grid
-    the fold settings and the model format. Re-running a search on unchanged inputs resumes
-    the same run and refits nothing already stored; a new drop of the
-    source tables gives a new run."""
-    paths = [tables.table_path(source_dir, t) for t in ("sales_train", "item_catalog", "item_categories", "shops")]
-    key = repr(
-        (
-            store.fingerprint(spark, paths), shop, [sorted(p.items()) for p in trials], sorted(settings.items()),
-            training.ForecastModel.FORMAT,
-        )
+
+@dataclass(frozen=True)
+class Window:
+    """One model's periods: it trains on [train_lo, train_hi] and forecasts
+    [valid_lo, valid_hi]; both ends belong to the range."""
+
+    scope: int
+    fold_id: int
+    train_lo: int
+    train_hi: int
+    valid_lo: int
+    valid_hi: int
+
+
+def fold_windows(last_periods: Mapping[int, int], start: int, width: int) -> list[Window]:
+    """The sliding folds of each scope, from the last period of its panel."""
+    return [
+        Window(scope, k, start + 1 + k, start + k + width, start + 1 + k + width, start + 1 + k + width)
+        for scope, last in sorted(last_periods.items())
+        for k in range(last - width - start)
+    ]
+
+
+def last_periods(panel: DataFrame, per_shop: bool) -> dict[int, int]:
+    """Last period of the panel, per shop or (as ``EVERYWHERE``) of all of them."""
+    scope = F.col(SHOP) if per_shop else F.lit(boosting.EVERYWHERE)
+    rows = panel.groupBy(scope.cast("long").alias("scope")).agg(F.max(PERIOD).alias("last")).collect()
+    return {r["scope"]: r["last"] for r in rows if r["scope"] is not None}
+
+
+@dataclass
+class TrainingRows:
+    """The rows of many models, each with its cell, and the bins of their values."""
+
+    rows: DataFrame
+    values: DataFrame
+    features: list[str]
+
+
+def prepare_rows(panel: DataFrame, windows: Sequence[Window], settings: TrainingSettings, per_shop: bool) -> TrainingRows:
+    """Assign panel rows to the models of ``windows``, noise the training labels,
+    and bin all features by the training rows."""
+    spark = panel.sparkSession
+    features = [f for f in settings.features if not per_shop or f not in SHOP_FEATURES] or list(settings.features[:1])
+    periods = [
+        (w.scope, w.fold_id, p, "train" if p <= w.train_hi else "valid")
+        for w in windows for p in (*range(w.train_lo, w.train_hi + 1), *range(w.valid_lo, w.valid_hi + 1))
+    ]
+    # At most SHOPS_PER_STEP shops times their folds and periods.
+    used = F.broadcast(spark.createDataFrame(periods, f"scope bigint, fold_id int, _period int, role string"))
+    same = F.col(PERIOD) == F.col("_period")
+    if per_shop:
+        same = same & (F.col(SHOP) == F.col("scope"))
+    columns = dict.fromkeys([ITEM, SHOP, PERIOD, *features, settings.label])
+    rows = fold_ops.label_noise(panel.select(*columns).join(used, same), settings.noise_seed, label=settings.label)
+    rows = rows.select("scope", "fold_id", "role", *dict.fromkeys([PERIOD, *features]), F.col("noisy_label").alias("label"))
+    bins = boosting.bins_for(len(features))
+    values = boosting.value_bins(rows.where("role = 'train'"), features, bins)
+    folder = store.publish(values, staging_dir(spark, "value_bins"), partition_by=["feature"])
+    values = spark.read.schema(boosting.VALUES).parquet(folder)
+    celled = boosting.add_cells(rows, values, features).select(*boosting.MODEL, "role", F.col(PERIOD).alias("period"), "cell", "label")
+    return TrainingRows(store.stage(celled, staging_dir(spark, "training_cells")), values, features)
+
+
+def fit_and_score(prepared: TrainingRows, trials: Mapping[int, Mapping], windows: Sequence[Window], output_dir: str) -> str:
+    """Fit ``trials`` on all models of ``prepared`` and publish, as one version of
+    ``output_dir``: scores (scope, fold_id, period, trial_id, rows, rmse, mae,
+    model_path) and the models of each scope's last fold. Returns its folder."""
+    spark = prepared.rows.sparkSession
+    folder = f"{output_dir}/{store.VERSIONS}/{store.new_version_id()}"
+    learned = boosting.chains(trials)
+    fitted = store.stage(boosting.fit(prepared.rows, learned, len(prepared.features)), staging_dir(spark, "fitted"))
+    last = {w.scope: w.fold_id for w in windows}
+    last_folds = F.broadcast(spark.createDataFrame([(s, f) for s, f in last.items()], "scope bigint, fold_id int"))
+    boosting.save_models(fitted.join(last_folds, boosting.MODEL), prepared.values.join(last_folds, boosting.MODEL), prepared.features, folder)
+
+    addresses = [(t, i, trees) for i, chain in enumerate(learned) for t, trees in chain.trees.items()]
+    addresses = spark.createDataFrame(addresses, "trial_id int, chain int, trees int")
+    forecasts = fitted.where(F.col("trial_id").isNotNull()).select(*boosting.MODEL, "trial_id", "cell", "prediction")
+    # Rows with the same cell and label have the same error.
+    asked = prepared.rows.where("role = 'valid'").groupBy(*boosting.MODEL, "period", "cell", "label").agg(F.count(F.lit(1)).alias("rows"))
+    errors = metrics.fold_errors(asked.join(forecasts, [*boosting.MODEL, "cell"]), [*boosting.MODEL, "period", "trial_id"], weight="rows")
+    address = boosting.model_path(folder, F.col("chain"), F.col("trees"))
+    scores = (
+        errors.join(F.broadcast(addresses), "trial_id")
+        .join(last_folds.withColumn("saved", F.lit(True)), boosting.MODEL, "left")
+        .select(*errors.columns, F.when(F.col("saved"), address).alias("model_path"))
     )
-    shop_part = "all" if shop is None else str(shop)
-    return f"search-{shop_part}-{hashlib.sha1(key.encode('utf-8')).hexdigest()[:12]}"
+    scores.coalesce(1).write.parquet(f"{folder}/scores")
+    store.write_marker(spark, f"{output_dir}/{store.POINTER}", folder)
+    return folder
 
 
-def shop_training_panel(spark: SparkSession, source_dir: str, output_dir: str, shop: int | None) -> DataFrame:
-    """Run the preparation job and read back the published panel, of one
-    shop or of all shops when ``shop`` is None."""
-    published = run_prepare(spark, source_dir, f"{output_dir}/prepared")
-    panel = read_panel(spark, published.panel_version)
-    return panel if shop is None else fold_ops.select_group(panel, SHOP, shop)
+@dataclass
+class Search:
+    """A finished search: ``scores`` has one row per shop, trial and fold."""
+
+    run_id: str
+    trials: dict[int, dict]
+    scores: DataFrame
 
 
-def grid_search_run(
-    spark: SparkSession,
+def search(
     panel: DataFrame,
+    settings: TrainingSettings,
     output_dir: str,
-    shop_id: int | None,
-    grid_trials: Sequence[Mapping[str, object]] | None = None,
     run_id: str | None = None,
-    parallelism: int | None = DEFAULT_PARALLELISM,
-) -> tuple[SearchRun, DataFrame]:
-    trials = list(grid_trials) if grid_trials is not None else training.param_grid()
-    search = backtest(spark, panel, trials, output_dir, run_id=run_id, parallelism=parallelism)
-    _, scored = record_search(spark, search, shop_id)
-    return search, scored
-
-
-GRID_COLUMNS = ["trial_id", "iterations", "learning_rate", "depth", "rmse", "mae", "model_path"]
-
-
-def shop_search(
-    spark: SparkSession, source_dir: str, out: str, shop: int | None, trial_ids: Sequence[int] | None = None,
-    parallelism: int | None = DEFAULT_PARALLELISM,
-) -> SearchRun:
-    """The search of one shop (or of all shops) under a run id derived from
-    the inputs, resuming whatever an earlier run already stored."""
-    trials = training.param_grid()
-    run_id = search_run_id(
-        spark, source_dir, shop, trials, start=fold_ops.DEFAULT_START, width=fold_ops.DEFAULT_WIDTH
+    every_shop: bool = False,
+) -> Search:
+    """Backtest every trial of ``settings`` on every fold of the panel of its shop,
+    of all shops together, or of each shop apart (``every_shop``).
+
+    Raises ``NoFoldsError`` when the panel is too short for a fold; with
+    ``every_shop``, shops without a fold are left out.
+    """
+    spark = configure(panel.sparkSession)
+    run_id = run_id or new_run_id("search")
+    per_shop = every_shop or settings.shop is not None
+    if per_shop and not every_shop:
+        panel = fold_ops.select_group(panel, SHOP, settings.shop)
+    windows = fold_windows(last_periods(panel, per_shop), settings.start, settings.width)
+    if not windows:
+        raise fold_ops.NoFoldsError(f"the panel is too short for a fold (start {settings.start}, width {settings.width})")
+    trials = settings.trials()
+    learned = boosting.chains(trials)
+    scopes = sorted({w.scope for w in windows})
+    folders = []
+    for i in range(0, len(scopes), SHOPS_PER_STEP):
+        chosen = set(scopes[i : i + SHOPS_PER_STEP])
+        some, prepared = [w for w in windows if w.scope in chosen], None
+        for j in range(0, len(learned), CHAINS_PER_STEP):
+            ids = {t for chain in learned[j : j + CHAINS_PER_STEP] for t in chain.trees}
+            step = f"{output_dir}/runs/{run_id}/shops_{i}/chains_{j}"
+            done = store.current_version(spark, step)
+            if done is None:
+                if prepared is None:
+                    rows = panel.where(F.col(SHOP).isin(*chosen)) if every_shop else panel
+                    prepared = prepare_rows(rows, some, settings, per_shop)
+                done = fit_and_score(prepared, {t: trials[t] for t in trials if t in ids}, some, step)
+            folders.append(f"{done}/scores")
+    scores = spark.read.parquet(*folders)
+    shop = F.when(F.col("scope") != boosting.EVERYWHERE, F.col("scope")).alias(SHOP)
+    return Search(run_id, trials, scores.select(shop, "trial_id", "fold_id", F.col("period").alias("valid_period"), "rows", "rmse", "mae", "model_path"))
+
+
+def record_search(spark: SparkSession, found: Search, output_dir: str) -> DataFrame:
+    """Write the errors per fold and the results per trial of a search, partitioned
+    by run; returns the trials with settings, folds, mean errors and model path."""
+    per_fold = found.scores.withColumn("run_id", F.lit(found.run_id))
+    store.overwrite_partitions(per_fold.drop("model_path"), f"{output_dir}/fold_metrics", ["run_id"])
+    means = per_fold.groupBy("run_id", SHOP, "trial_id").agg(
+        F.count_distinct("fold_id").cast("int").alias("folds"), F.avg("rmse").alias("rmse"), F.avg("mae").alias("mae"),
+        F.max("model_path").alias("model_path"),
     )
-    panel = shop_training_panel(spark, source_dir, out, shop)
-    return backtest(spark, panel, trials, out, run_id=run_id, trial_ids=trial_ids, parallelism=parallelism)
+    rows = [
+        (t, int(p["iterations"]), float(p["learning_rate"]), int(p["depth"]), int(p.get("random_seed", 42)), str(p.get("loss_function", "RMSE")))
+        for t, p in found.trials.items()
+    ]
+    schema = "trial_id int, iterations int, learning_rate double, depth int, random_seed bigint, loss_function string"
+    trials = means.join(F.broadcast(spark.createDataFrame(rows, schema)), "trial_id")
+    table = metrics.parameter_map(trials).select("run_id", SHOP, "trial_id", "parameters", "rmse", "mae", "model_path")
+    store.overwrite_partitions(table, f"{output_dir}/trials", ["run_id"])
+    return trials
+
+
+def publish_winners(spark: SparkSession, trials: DataFrame, registry_dir: str) -> DataFrame:
+    """Pick each shop's lowest finite mean MAE (highest trial id on a tie) and write
+    it to the registry, replacing the run's entries."""
+    columns = ["run_id", "trial_id", "iterations", "learning_rate", "depth", "rmse", "mae", "model_path"]
+    winner = metrics.winners(trials, "mae", by=("run_id", SHOP)).select(SHOP, *columns)
+    winner = store.stage(winner, staging_dir(spark, "winners"))
+    if winner.isEmpty():
+        raise NoScoreError("no trial of the search has a finite mean MAE; nothing to publish")
+    store.overwrite_partitions(winner, registry_dir, ["run_id"])
+    return winner
+
+
+def search_run_id(spark: SparkSession, source_dir: str, settings: TrainingSettings, kind: str) -> str:
+    """Run id derived from the source files and the settings: a search on unchanged
+    inputs resumes its stored steps, and a new drop of the tables gives a new run."""
+    files = store.fingerprint(spark, [tables.table_path(source_dir, t) for t in SOURCES])
+    parts = (files, settings.shop, tuple(settings.features), settings.label, settings.start, settings.width, settings.noise_seed)
+    key = repr((parts, sorted((t, sorted(p.items())) for t, p in settings.trials().items())))
+    return f"{kind}-{hashlib.sha1(key.encode('utf-8')).hexdigest()[:12]}"
 
 
-def grid_search(spark: SparkSession, source_dir: str, shop: int = TRAINING_SHOP) -> DataFrame:
-    """Backtest the default grid on one shop's panel; one row per trial."""
+def _searched(spark: SparkSession, source_dir: str, settings: TrainingSettings, kind: str = "search", **options) -> tuple[Search, str]:
     out = source_scoped_dir(spark, "training", source_dir)
-    _, scored = record_search(spark, shop_search(spark, source_dir, out, shop), shop)
-    return scored.select(*GRID_COLUMNS)
+    run_id = search_run_id(spark, source_dir, settings, kind)
+    return search(published_panel(spark, source_dir), settings, out, run_id, **options), out
 
 
-def publish_winner(spark: SparkSession, scored: DataFrame, registry_dir: str) -> DataFrame:
-    """Pick the lowest finite mean MAE (highest trial id on a tie) and
-    write it to the registry table, replacing that run's entry."""
-    winner = metrics.winners(scored, "mae", by=("run_id",))
-    cols = ["run_id", "trial_id", "iterations", "learning_rate", "depth", "rmse", "mae", "model_path"]
-    rows = winner.select(SHOP, *cols).collect()
-    if not rows:
-        raise NoScoreError("no trial of the search has a finite mean MAE; nothing to publish")
-    table = spark.createDataFrame(rows, winner.select(SHOP, *cols).schema)
-    store.overwrite_partitions(table, registry_dir, ["run_id"])
-    return table
+def grid_search(spark: SparkSession, source_dir: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+    """Backtest a parameter grid on one shop's panel; one row per trial."""
+    found, out = _searched(spark, source_dir, settings)
+    trials = record_search(spark, found, out)
+    return trials.select("trial_id", "iterations", "learning_rate", "depth", "rmse", "mae", "model_path")
 
 
-def search_and_publish(
-    spark: SparkSession, source_dir: str, out: str, shop: int, parallelism: int | None = DEFAULT_PARALLELISM
-) -> DataFrame:
-    """Search one shop's grid and publish its winner. The results are recorded
-    under a new run_id each time, also when the search resumed stored fits."""
-    search = shop_search(spark, source_dir, out, shop, parallelism=parallelism)
-    _, scored = record_search(spark, replace(search, run_id=new_run_id("published")), shop)
-    return publish_winner(spark, scored, f"{out}/registry")
+def train_and_publish(spark: SparkSession, source_dir: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+    """Grid search on one shop, then publish the trial with the lowest MAE. The
+    results have a new run_id each time, also when stored fits were used."""
+    found, out = _searched(spark, source_dir, settings)
+    found.run_id = new_run_id("published")
+    winner = publish_winners(spark, record_search(spark, found, out), f"{out}/registry")
+    return winner.drop(SHOP)
 
 
-def train_and_publish(spark: SparkSession, source_dir: str, shop: int = TRAINING_SHOP) -> DataFrame:
-    """Grid search on one shop, then publish the MAE winner."""
-    out = source_scoped_dir(spark, "training", source_dir)
-    published = search_and_publish(spark, source_dir, out, shop)
-    return published.select("run_id", "trial_id", "iterations", "learning_rate", "depth", "rmse", "mae", "model_path")
+def train_with_settings(spark: SparkSession, source_dir: str, settings: TrainingSettings = ONE_YEAR_WINDOWS) -> DataFrame:
+    """``train_and_publish`` with settings of one's own: all trials with their number
+    of folds, and which of them was published."""
+    found, out = _searched(spark, source_dir, settings)
+    found.run_id = new_run_id("published")
+    trials = record_search(spark, found, out)
+    winner = publish_winners(spark, trials, f"{out}/registry").first()["trial_id"]
+    columns = ["trial_id", "iterations", "learning_rate", "depth", "folds", "rmse", "mae", "model_path"]
+    return trials.select(*columns, (F.col("trial_id") == winner).alias("published"))
 
 
-def train_every_shop(
-    spark: SparkSession, source_dir: str, shop_parallelism: int = 2
-) -> DataFrame:
-    """Independent grid searches for every shop of the panel that has at
-    least one fold, a few shops at a time; winners go to the registry.
+def train_every_shop(spark: SparkSession, source_dir: str, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+    """A search of its own for every shop with at least one fold, all in the same
+    Spark jobs; each shop's winner goes to the registry. Shops do not affect each
+    other's results."""
+    found, out = _searched(spark, source_dir, settings, "every-shop", every_shop=True)
+    winners = publish_winners(spark, record_search(spark, found, out), f"{out}/registry")
+    return winners.drop("run_id")
 
-    Each shop's search resumes from its own stored fits, so a restarted job
-    refits only the shops and trials that had not finished. Shops without a
-    fold are skipped without error.
-    """
-    out = source_scoped_dir(spark, "training", source_dir)
-    published = run_prepare(spark, source_dir, f"{out}/prepared")
-    panel = read_panel(spark, published.panel_version)
-    last = panel.groupBy(SHOP).agg(F.max(PERIOD).alias("m"))
-    min_last = fold_ops.DEFAULT_START + fold_ops.DEFAULT_WIDTH + 1
-    shops = [r[SHOP] for r in last.where(F.col("m") >= min_last).orderBy(SHOP).collect()]
-    per_shop = max(1, spark.sparkContext.defaultParallelism // max(1, shop_parallelism))
-
-    def one_shop(shop: int) -> DataFrame:
-        return search_and_publish(spark, source_dir, out, shop, per_shop)
-
-    winners = training.run_parallel(shops, one_shop, shop_parallelism)
-    cols = [SHOP, "trial_id", "iterations", "learning_rate", "depth", "rmse", "mae", "model_path"]
-    schema = "shop_id bigint, trial_id int, iterations int, learning_rate double, depth int, rmse double, mae double, model_path string"
-    result = spark.createDataFrame([], schema)
-    for w in winners:
-        result = result.unionByName(w.select(*cols))
-    return result
-
-
-def cross_validate(
-    spark: SparkSession, source_dir: str, shop: int | None = TRAINING_SHOP, trial: int = 0, job: str = "training"
-) -> DataFrame:
-    """One parameter setting over the sliding folds; one row per fold. It
-    shares the stored fits of the grid search on the same inputs."""
-    out = source_scoped_dir(spark, job, source_dir)
-    search = shop_search(spark, source_dir, out, shop, trial_ids=[trial])
-    preds = search.predictions(spark).where(F.col("trial_id") == trial)
-    per_fold = metrics.fold_errors(preds, keys=("fold_id",))
-    valid = spark.createDataFrame(search.folds, "fold_id int, valid_period int")
-    return per_fold.join(valid, "fold_id").select("fold_id", "valid_period", "rows", "rmse", "mae")
+
+def cross_validate(spark: SparkSession, source_dir: str, settings: TrainingSettings = TrainingSettings(grid=FIRST_TRIAL)) -> DataFrame:
+    """One parameter setting over the sliding folds; one row per fold. The last
+    fold's model is kept."""
+    found, _ = _searched(spark, source_dir, settings)
+    return found.scores.select("fold_id", "valid_period", "rows", "rmse", "mae")
 
 
 def global_cross_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     """``cross_validate`` over the panel of all shops together."""
-    return cross_validate(spark, source_dir, shop=None)
+    return cross_validate(spark, source_dir, TrainingSettings(shop=None, grid=FIRST_TRIAL))
 
 
-def fit_predict(spark: SparkSession, source_dir: str, shop: int = TRAINING_SHOP, trial: int = 0) -> DataFrame:
-    """Trial 0 fitted on the last fold of one shop; its validation forecasts."""
-    out = source_scoped_dir(spark, "fit_predict", source_dir)
-    panel = shop_training_panel(spark, source_dir, out, shop)
-    rows = training_rows(panel)
-    fold_rows = fold_ops.folds(rows)
-    fold_pairs = training.fold_list(fold_rows)
-    if not fold_pairs:
-        raise fold_ops.NoFoldsError("the panel is too short for a fold")
-    fold_id, valid_period = fold_pairs[-1]
-    fold = training.encode_fold(fold_ops.assign_folds(rows, fold_rows), fold_id, valid_period)
-    model, scored = training.fit_and_score(fold, training.param_grid()[trial])
-    save_model(spark, model, f"{out}/models/trial_{trial}")
-    return scored.select(ITEM, PERIOD, "label", "prediction")
+def fit_predict(spark: SparkSession, source_dir: str, settings: TrainingSettings = TrainingSettings(grid=FIRST_TRIAL)) -> DataFrame:
+    """One setting fitted on the last fold of one shop; its validation forecasts."""
+    found, _ = _searched(spark, source_dir, settings)
+    last = found.scores.orderBy(F.desc("fold_id")).first()
+    panel = fold_ops.select_group(published_panel(spark, source_dir), SHOP, settings.shop)
+    scored = boosting.BoostedModel.load(spark, last["model_path"]).transform(panel.where(F.col(PERIOD) == last["valid_period"]))
+    return scored.select(ITEM, PERIOD, F.col(settings.label).alias("label"), "prediction")
 
 
 def encode_features(spark: SparkSession, source_dir: str, shop: int = TRAINING_SHOP) -> DataFrame:
     """The encoded training set of every fold: each feature's target
     encoding as a column, the noisy label, and the assembled vector."""
-    out = source_scoped_dir(spark, "encode_features", source_dir)
-    panel = shop_training_panel(spark, source_dir, out, shop)
-    rows = training_rows(panel)
+    rows = fold_ops.feature_projection(fold_ops.select_group(published_panel(spark, source_dir), SHOP, shop))
     fold_rows = fold_ops.folds(rows)
     assigned = fold_ops.assign_folds(rows, fold_rows)
     frames = []
-    for fold_id, valid_period in training.fold_list(fold_rows):
-        fold = training.encode_fold(assigned, fold_id, valid_period, checkpoint=False)
-        frames.append(fold.train.withColumn("role", F.lit("train")))
-        frames.append(fold.valid.withColumn("role", F.lit("valid")))
+    for fold in fold_rows.orderBy("fold_id").collect():
+        encoded = training.encode_fold(assigned, fold["fold_id"], fold["valid_period"])
+        frames.append(encoded.train.withColumn("role", F.lit("train")))
+        frames.append(encoded.valid.withColumn("role", F.lit("valid")))
     if not frames:
         raise fold_ops.NoFoldsError("the panel is too short for a fold")
     result = frames[0]
@@ -363,6 +338,3 @@ def encode_features(spark: SparkSession, source_dir: str, shop: int = TRAINING_S
         *[arr[i].alias(f"{n}_encoded") for i, n in enumerate(names)],
         "features",
     )
-
-
-__all__ = ["grid_search", "train_and_publish", "cross_validate", "fit_predict", "encode_features"]

@@ -7,7 +7,6 @@ Parquet dataset per table, ``<source_dir>/<name>.parquet``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast import schemas
 
@@ -62,22 +61,3 @@ def backtest_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 class DuplicateKeyError(ValueError):
     """A dimension table repeats its key, so a lookup would multiply rows."""
-
-
-def require_unique_key(df: DataFrame, key: str, table: str = "dimension") -> DataFrame:
-    """Fail if ``key`` repeats in ``df``; return ``df`` unchanged otherwise.
-
-    One aggregate job with map-side combine; only a single boolean reaches the
-    driver. NULL keys never match a lookup, so they are not counted.
-    """
-    dup = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .where(F.col("count") > 1)
-        .limit(1)
-        .count()
-    )
-    if dup:
-        raise DuplicateKeyError(f"{table} repeats its key {key!r}")
-    return df

@@ -1,12 +1,11 @@
 """Laws of the training jobs on the smallest table set."""
 
-import tempfile
-
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import folds, metrics, training
+from shelfcast.operators import boosting, metrics
 from shelfcast.plans import training_jobs
+from shelfcast.plans.prepare import published_panel
 from shelfcast.session import source_scoped_dir
 
 
@@ -28,39 +27,37 @@ def test_winner_is_min_mae_of_written_trials(spark, sf_small, published):
 def test_reloaded_model_reproduces_last_fold(spark, sf_small, published):
     winner = published[0]
     out = source_scoped_dir(spark, "training", sf_small)
-    panel = training_jobs.shop_training_panel(spark, sf_small, out, 36)
-    rows = training_jobs.training_rows(panel)
-    fold_rows = folds.folds(rows)
-    fold_id, _ = training.fold_list(fold_rows)[-1]
-    valid = folds.assign_folds(rows, fold_rows).where(
-        (F.col("fold_id") == fold_id) & (F.col("role") == "valid")
-    ).withColumn("label", F.col("item_cnt_day"))
-    model = training.ForecastModel.load(spark, winner["model_path"])
-    scored = model.transform(valid).select("fold_id", "label", "prediction")
-    again = metrics.fold_errors(scored, keys=("fold_id",)).first()
     stored = spark.read.parquet(f"{out}/fold_metrics").where(
-        (F.col("run_id") == winner["run_id"]) & (F.col("trial_id") == winner["trial_id"]) & (F.col("fold_id") == fold_id)
-    ).first()
+        (F.col("run_id") == winner["run_id"]) & (F.col("trial_id") == winner["trial_id"])
+    ).orderBy(F.desc("fold_id")).first()
+    valid = published_panel(spark, sf_small).where((F.col("shop_id") == 36) & (F.col("date_block_num") == stored["valid_period"]))
+    model = boosting.BoostedModel.load(spark, winner["model_path"])
+    scored = model.transform(valid.withColumns({"label": F.col("item_cnt_day"), "fold_id": F.lit(0)}))
+    again = metrics.fold_errors(scored, keys=("fold_id",)).first()
     assert again["mae"] == pytest.approx(stored["mae"]) and again["rmse"] == pytest.approx(stored["rmse"])
 
 
 def test_cross_validate_rows_equal_validation_panel_rows(spark, sf_small):
     cv = training_jobs.cross_validate(spark, sf_small).orderBy("fold_id").collect()
-    out = source_scoped_dir(spark, "training", sf_small)
-    panel = training_jobs.shop_training_panel(spark, sf_small, out, 36)
+    panel = published_panel(spark, sf_small).where("shop_id = 36")
     for r in cv:
         assert r["rows"] == panel.where(F.col("date_block_num") == r["valid_period"]).count()
         assert r["mae"] <= r["rmse"]
 
 
-def test_no_folds_is_a_clear_error(spark):
-    short = spark.createDataFrame(
-        [(0, 36, p, 1.0, 1, "other", "x") for p in range(10)],
-        "item_id bigint, shop_id bigint, date_block_num int, item_cnt_day double, "
-        "item_category_id bigint, shop_location string, shop_city string",
-    )
-    with pytest.raises(folds.NoFoldsError):
-        training_jobs.backtest(spark, short, training.param_grid(), tempfile.mkdtemp(prefix="train-test-"))
+def test_every_shop_gets_the_winner_of_its_own_search(spark, sf_small):
+    winners = {r["shop_id"]: r for r in training_jobs.train_every_shop(spark, sf_small).collect()}
+    assert set(winners) == {r[0] for r in published_panel(spark, sf_small).select("shop_id").distinct().collect()}
+    alone = training_jobs.train_and_publish(spark, sf_small).first()
+    assert winners[36]["trial_id"] == alone["trial_id"]
+    assert [winners[36][c] for c in ("rmse", "mae")] == pytest.approx([alone[c] for c in ("rmse", "mae")], rel=1e-12)
+
+
+def test_settings_choose_features_and_folds(spark, sf_small):
+    trials = training_jobs.train_with_settings(spark, sf_small).collect()
+    assert sorted(r["trial_id"] for r in trials) == list(range(12)) and {r["folds"] for r in trials} == {6}
+    best = min(trials, key=lambda r: (r["mae"], -r["trial_id"]))
+    assert [r["trial_id"] for r in trials if r["published"]] == [best["trial_id"]]
 
 
 def test_encoding_is_the_smoothed_training_mean(spark, sf_small):
