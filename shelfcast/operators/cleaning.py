@@ -132,10 +132,9 @@ def recent_keys(df: DataFrame, keys: Sequence[str] = (ITEM, SHOP), cutoff: int =
     return df.where(F.col(PERIOD) > cutoff).select(*keys).distinct()
 
 
-def counted_keys(keys: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
-    """``keys`` computed once, to be broadcast if there are at most ``limit``."""
-    stored = store.stage(keys, staging_dir(keys.sparkSession, "keys"))
-    return F.broadcast(stored) if stored.count() <= limit else stored
+def counted_keys(keys: DataFrame) -> DataFrame:
+    """``keys`` computed once, to be broadcast only if there are few of them."""
+    return store.stage_sized(keys, staging_dir(keys.sparkSession, "keys"), BROADCAST_KEYS)
 
 
 def keep_recent(df: DataFrame, keys: Sequence[str], cutoff: int) -> DataFrame:

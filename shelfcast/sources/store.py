@@ -17,6 +17,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 POINTER = "_CURRENT"
@@ -104,6 +105,13 @@ def stage(df: DataFrame, table_dir: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(version_dir)
 
 
+def stage_sized(df: DataFrame, table_dir: str, broadcast_rows: int) -> DataFrame:
+    """``stage`` for the small side of a join: it is broadcast if it turned out to
+    have at most ``broadcast_rows`` rows, and otherwise left to a shuffle join."""
+    stored = stage(df, table_dir)
+    return F.broadcast(stored) if stored.count() <= broadcast_rows else stored
+
+
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the published version, or None if nothing was published."""
     return _read_text(spark, f"{table_dir.rstrip('/')}/{POINTER}")

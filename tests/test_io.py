@@ -2,8 +2,11 @@
 
 import tempfile
 
+import pytest
+
 from shelfcast import schemas
-from shelfcast.sources import csv, store
+from shelfcast.plans import csv_jobs, prepare
+from shelfcast.sources import csv, store, tables
 
 # Item names made up for the test: quotes, commas, line breaks, blanks,
 # Cyrillic, a no-break space and a long value.
@@ -43,3 +46,59 @@ def test_partition_overwrite_replaces_only_that_run(spark):
     store.overwrite_partitions(spark.createDataFrame([("a", 5)], "run_id string, v int"), root, ["run_id"])
     got = sorted((r.run_id, r.v) for r in spark.read.parquet(root).collect())
     assert got == [("a", 5), ("b", 2)]
+
+
+def _drop(tmp_path, name, text):
+    (tmp_path / name).mkdir()
+    (tmp_path / name / "part.csv").write_text(text, encoding="utf-8")
+    return str(tmp_path / name)
+
+
+def test_only_files_with_quoted_line_breaks_are_one_split(spark, tmp_path):
+    assert not csv.has_line_breaks(spark, _drop(tmp_path, "plain", 'a,b\n1,"x, ""y"""\n2,\n'))
+    broken = _drop(tmp_path, "broken", 'a,b\n1,"x\ny"\n2,"""\n"""\n')
+    assert csv.has_line_breaks(spark, broken)
+    assert [tuple(r) for r in csv.read_csv(spark, broken).collect()] == [("1", "x\ny"), ("2", '"\n"')]
+    many = "a,b\n" + "".join(f'{i},"text, {i}"\n' for i in range(20_000))
+    plain = _drop(tmp_path, "many", many)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    spark.conf.set("spark.sql.files.openCostInBytes", 0)
+    try:
+        found = csv.read_csv(spark, plain)
+        assert found.count() == 20_000 and found.rdd.getNumPartitions() > 2
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_types_are_recognised_from_all_values(spark, tmp_path):
+    """Made-up columns: whole numbers, decimals, codes, dates, times and nothing."""
+    text = (
+        "n,q,code,day,at,none,late,name\n"
+        "1,1,007,2021-07-01,2021-07-01T00:00:00.000001,,1,5\n"
+        "-20,NaN,12,2021-08-31,2021-07-01T10:00:00,,x,\n"
+        ",1.5e3,1,,,,2,7\n"
+    )
+    texts = csv.read_csv(spark, _drop(tmp_path, "typed", text))
+    assert csv.recognised_types(texts, ["name"]) == {
+        "n": "bigint", "q": "double", "code": "string", "day": "date", "at": "timestamp_ntz", "none": None,
+        "late": "string", "name": "string",
+    }
+
+
+def test_wrong_or_missing_columns_are_errors(spark, tmp_path):
+    with pytest.raises(ValueError, match="item_id holds string"):
+        csv.read_untyped(spark, _drop(tmp_path, "wrong", "item_id,item_name,item_category_id\nx1,a,2\n"), schemas.ITEMS)
+    with pytest.raises(ValueError, match="no column item_category_id"):
+        csv.read_untyped(spark, _drop(tmp_path, "short", "item_id,item_name\n1,a\n"), schemas.ITEMS)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_csv_and_parquet_input_give_the_same_panel(spark, data_root, tmp_path, scale):
+    source = f"{data_root}/{scale}"
+    for name in csv_jobs.SCHEMAS:
+        tables.read_table(spark, source, name).write.options(**csv.WRITE_OPTIONS).csv(f"{tmp_path}/{name}.csv")
+    found = csv_jobs.prepare_from_csv(spark, str(tmp_path), str(tmp_path / "out"))
+    expected = prepare.published_panel(spark, source)
+    assert found.dtypes == expected.dtypes
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
