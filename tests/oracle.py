@@ -24,7 +24,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6) + 0.0
+        # First to nine places: sums that differ in their last bits then agree on halves.
+        return round(round(v, 9), 6) + 0.0
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
