@@ -9,9 +9,10 @@ into its own ``batch_id=<n>`` partition with dynamic partition overwrite. A
 batch replayed after a failure has the same id and the same input, so it
 replaces its own partition instead of adding rows twice.
 
-Running results (period totals, the trial scoreboard) are stored as additive
-per-batch partial aggregates; the current value is their sum, which a reader
-gets with one aggregation over the stored partials.
+The running period totals are one table that each batch updates in place: it is
+partitioned by month and a hash of the pair, and a batch rewrites only the parts
+that it touches. The trial scoreboard is stored as additive partial sums per batch;
+its current value is their sum.
 """
 
 from __future__ import annotations
@@ -119,6 +120,11 @@ def ingested(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 SEEN_SCHEMA = f"row_key string, load_date date, {BATCH} long"
+TOTALS_SCHEMA = (
+    f"{ITEM} bigint, {SHOP} bigint, {PERIOD} int, units double, lines bigint, last_loaded_at timestamp_ntz, part int"
+)
+# Parts per month of the stored totals.
+PARTS = 16
 
 
 def period_totals_stream(
@@ -127,9 +133,8 @@ def period_totals_stream(
     """Monthly units per pair, kept current as lines arrive, in whatever order.
 
     Exact repeats count once, however far apart they arrive: the keys of all
-    counted lines are stored by load date, and a batch is compared with those of
-    its own load dates from earlier batches. Each batch stores its partial
-    totals. A replayed batch finds the same new lines and replaces its output.
+    counted lines are stored by load date, and a batch reads only those of its own
+    load dates. What is new is merged into the stored totals (``merge_totals``).
     """
     configure(spark)
     lines = read_stream(spark, source_path, schemas.SALES, files_per_batch)
@@ -141,31 +146,62 @@ def period_totals_stream(
         keyed = batch.select(*SALES_COLUMNS).dropDuplicates().withColumns(
             {"row_key": F.md5(row), "load_date": F.coalesce(F.to_date(LOADED_AT), F.lit("1970-01-01").cast("date"))}
         )
-        seen = read_batches(spark, paths.table("seen"), SEEN_SCHEMA).where(F.col(BATCH) < batch_id)
-        fresh = keyed.join(seen, ["load_date", "row_key"], "left_anti").persist()
+        fresh = keyed.join(seen_keys(spark, paths, keyed, batch_id), ["load_date", "row_key"], "left_anti").persist()
         try:
             keys = fresh.select("row_key", "load_date", F.lit(batch_id).cast("long").alias(BATCH))
             store.overwrite_partitions(keys, paths.table("seen"), ["load_date", BATCH])
-            partial = fresh.groupBy(ITEM, SHOP, PERIOD).agg(
-                F.sum(finite_or_null(QTY)).alias("units"),
-                F.count(F.lit(1)).alias("lines"),
-                F.max(LOADED_AT).alias("last_loaded_at"),
-            )
-            write_batch(partial, paths.table("partials"), batch_id)
+            merge_totals(spark, fresh, paths, batch_id)
         finally:
             fresh.unpersist()
 
     return run_until_caught_up(lines.writeStream.foreachBatch(handle), paths.checkpoint)
 
 
+def seen_keys(spark: SparkSession, paths: StreamPaths, keyed: DataFrame, batch_id: int) -> DataFrame:
+    """Keys that earlier batches stored for the load dates of ``keyed``. The dates of
+    one batch are few, and as constants they choose the folders to read."""
+    dates = [r[0] for r in keyed.select("load_date").distinct().collect()]
+    stored = read_batches(spark, paths.table("seen"), SEEN_SCHEMA)
+    return stored.where(F.col("load_date").isin(dates) & (F.col(BATCH) < batch_id))
+
+
+def merge_totals(spark: SparkSession, lines: DataFrame, paths: StreamPaths, batch_id: int) -> None:
+    """Add new lines to the stored totals, rewriting only the parts they touch.
+
+    The merged parts are written aside and noted under the batch id before they
+    replace the old ones. A batch that was stopped on the way and comes again puts
+    the noted parts in place, so nothing is counted twice or lost.
+    """
+    noted = f"{paths.table('merges')}/batch_{batch_id}"
+    folder = store.read_marker(spark, noted)
+    if folder is None:
+        part = F.pmod(F.xxhash64(ITEM, SHOP), F.lit(PARTS)).cast("int").alias("part")
+        new = lines.groupBy(ITEM, SHOP, PERIOD).agg(
+            F.coalesce(F.sum(finite_or_null(QTY)), F.lit(0.0)).alias("units"),
+            F.count(F.lit(1)).alias("lines"),
+            F.max(LOADED_AT).alias("last_loaded_at"),
+        ).select("*", part)
+        touched = new.select(PERIOD, "part").distinct()  # at most the months times PARTS
+        chosen = [tuple(r) for r in touched.collect()]
+        if not chosen:
+            return
+        months = F.col(PERIOD).isin(list({m for m, _ in chosen} - {None})) | F.col(PERIOD).isNull()
+        old = read_batches(spark, paths.table("totals"), TOTALS_SCHEMA).where(months & F.col("part").isin(list({p for _, p in chosen})))
+        same_part = touched.select(F.col(PERIOD).alias("_month"), F.col("part").alias("_part"))
+        old = old.join(F.broadcast(same_part), F.col(PERIOD).eqNullSafe(F.col("_month")) & (F.col("part") == F.col("_part")), "left_semi")
+        merged = old.select(*new.columns).unionByName(new).groupBy(ITEM, SHOP, PERIOD, "part").agg(
+            F.sum("units").alias("units"), F.sum("lines").alias("lines"), F.max("last_loaded_at").alias("last_loaded_at")
+        )
+        folder = store.publish(merged, f"{paths.table('merged')}/batch_{batch_id}")
+        store.write_marker(spark, noted, folder)
+    merged = spark.read.schema(TOTALS_SCHEMA).parquet(folder)
+    store.overwrite_partitions(merged.repartition(PERIOD, "part"), paths.table("totals"), [PERIOD, "part"])
+
+
 def current_period_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The running totals as of the last committed batch."""
-    partials = spark.read.parquet(paths.table("partials"))
-    return partials.groupBy(ITEM, SHOP, PERIOD).agg(
-        F.coalesce(F.sum("units"), F.lit(0.0)).alias("units"),
-        F.sum("lines").cast("long").alias("lines"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-    )
+    totals = read_batches(spark, paths.table("totals"), TOTALS_SCHEMA)
+    return totals.select(ITEM, SHOP, PERIOD, "units", "lines", "last_loaded_at")
 
 
 # --- late lines ------------------------------------------------------------
@@ -267,6 +303,11 @@ def late_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 # --- live trial scoreboard ---------------------------------------------------
 
 
+PARTIALS_SCHEMA = (
+    "run_id string, trial_id int, fold_id int, rows bigint, sq double, ab double, broken bigint, batch_id bigint"
+)
+
+
 def trial_metrics_stream(
     spark: SparkSession, source_path: str, paths: StreamPaths, files_per_batch: int = 1
 ) -> StreamingQuery:
@@ -291,7 +332,7 @@ def trial_metrics_stream(
 
 def scoreboard(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Per trial: rows, folds and unweighted mean fold RMSE and MAE so far."""
-    partials = spark.read.parquet(paths.table("fold_partials"))
+    partials = read_batches(spark, paths.table("fold_partials"), PARTIALS_SCHEMA)
     folds = partials.groupBy("run_id", "trial_id", "fold_id").agg(
         F.sum("rows").alias("rows"), F.sum("sq").alias("sq"), F.sum("ab").alias("ab"),
         F.sum("broken").alias("broken"),

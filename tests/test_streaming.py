@@ -4,8 +4,11 @@ the batch result, late-line detection and the trial scoreboard."""
 import datetime
 import tempfile
 
+import pytest
+
 from shelfcast import schemas
 from shelfcast.operators import metrics
+from shelfcast.sources import store
 from shelfcast.streaming import jobs
 
 
@@ -46,6 +49,57 @@ def test_totals_count_lines_that_arrive_days_late_once(spark):
     assert row["units"] == 6.0 and row["lines"] == 3
 
 
+def test_a_batch_rewrites_only_the_months_it_touches(spark, tmp_path):
+    src, paths = str(tmp_path / "in"), jobs.StreamPaths(str(tmp_path / "job"))
+    other_month = [(*sale(0, 0, 0)[:1], 11, *sale(0, 0, 0)[2:])]
+    stage(spark, src, "a", [*other_month, sale(1, 1, 1)])
+    jobs.period_totals_stream(spark, f"{src}/*", paths)
+    files = {month: list((tmp_path / "job/totals" / f"date_block_num={month}").rglob("*.parquet")) for month in (11, 12)}
+    stage(spark, src, "b", [sale(2, 2, 2, 4.0)])
+    jobs.period_totals_stream(spark, f"{src}/*", paths)
+    again = {month: list((tmp_path / "job/totals" / f"date_block_num={month}").rglob("*.parquet")) for month in (11, 12)}
+    assert again[11] == files[11] and again[12] != files[12] and len(again[12]) == 1
+    assert {(r.date_block_num, r.units, r.lines) for r in jobs.current_period_totals(spark, paths).collect()} == {(11, 1.0, 1), (12, 5.0, 2)}
+
+
+def test_a_batch_stopped_while_merging_counts_once(spark, tmp_path, monkeypatch):
+    """The second batch stops after its merged parts were noted, and comes again."""
+    src, paths = str(tmp_path / "in"), jobs.StreamPaths(str(tmp_path / "job"))
+    stage(spark, src, "a", [sale(0, 0, 0, 2.0)])
+    jobs.period_totals_stream(spark, f"{src}/*", paths)
+    stage(spark, src, "b", [sale(1, 1, 1, 3.0), sale(1, 1, 1, 1.0, item=2)])
+    overwrite = store.overwrite_partitions
+
+    def stop(df, path, by):
+        if path.endswith("totals"):
+            raise InterruptedError
+        overwrite(df, path, by)
+
+    monkeypatch.setattr(store, "overwrite_partitions", stop)
+    with pytest.raises(Exception):
+        jobs.period_totals_stream(spark, f"{src}/*", paths)
+    monkeypatch.undo()
+    for _ in range(2):
+        jobs.period_totals_stream(spark, f"{src}/*", paths)
+        found = {(r.item_id, r.units, r.lines) for r in jobs.current_period_totals(spark, paths).collect()}
+        assert found == {(1, 5.0, 2), (2, 1.0, 1)}
+
+
+def test_stored_keys_are_read_for_the_load_dates_of_a_batch_only(spark, tmp_path):
+    src, paths = str(tmp_path / "in"), jobs.StreamPaths(str(tmp_path / "job"))
+    stage(spark, src, "a", [sale(i, i, i * 24 * 60) for i in range(5)])
+    jobs.period_totals_stream(spark, f"{src}/*", paths)
+    batch = spark.createDataFrame([("x", datetime.date(2020, 3, 2))], "row_key string, load_date date")
+    spark.conf.set("spark.sql.maxMetadataValueLength", 10_000)
+    try:
+        seen = jobs.seen_keys(spark, paths, batch, 1)
+        plan = seen._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataValueLength")
+    assert seen.count() == 1
+    assert "load_date" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
+
+
 def test_totals_tell_lines_apart_by_microseconds(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     src, paths = f"{root}/in", jobs.StreamPaths(f"{root}/job")
@@ -65,6 +119,10 @@ def test_streams_without_results_give_empty_tables(spark):
     assert jobs.late_rows(spark, paths).count() == 0
     jobs.write_batch(spark.createDataFrame([], schemas.SALES), paths.table("valid"), 0)
     assert jobs.ingested(spark, paths).count() == 0
+    stage(spark, f"{root}/none", "a", [])
+    jobs.period_totals_stream(spark, f"{root}/none/*", jobs.StreamPaths(f"{root}/idle"))
+    assert jobs.current_period_totals(spark, jobs.StreamPaths(f"{root}/idle")).count() == 0
+    assert jobs.scoreboard(spark, jobs.StreamPaths(f"{root}/idle")).count() == 0
 
 
 def test_ingest_replayed_batch_is_not_duplicated(spark):
