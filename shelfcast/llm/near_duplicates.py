@@ -1,11 +1,13 @@
 """Group documents whose sets of word shingles nearly coincide.
 
-The join is exact. Shingles are ordered by hash. Of two sets that are similar
-enough, so few members differ that somewhere in the first part of the order
-two shared shingles follow each other in both. It is therefore enough to index
-that part of each set: rare shingles alone, frequent ones only in combinations
-with their neighbour. Boilerplate that thousands of documents share then leads to few
-candidates. Every candidate pair is checked on the whole sets.
+The join is exact. Shingles are ordered by how many sets have them, then by hash.
+Of two sets that are similar enough, the first shingle that they share stands near
+the start of both, as few members differ. If it is rare, it is an index key by
+itself. If it is frequent, so are all that they share; then the start is extended
+until it must hold two shared ones in a row, and such combinations are the keys.
+Sets with enough members of their own are thus indexed by those alone, and
+boilerplate that thousands of documents share leads to few candidates. Every
+candidate pair is checked on the whole sets.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.columns import packed
 from shelfcast.llm.graph import components
 from shelfcast.llm.recurrence import distinct, frequency_filters, marked
 from shelfcast.llm.staging import stored
@@ -57,16 +60,15 @@ def indexed_length(size: int, percent: int, combined: int = COMBINED_SHINGLES) -
     return min(size, enough + own)
 
 
-def _profiles(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, digest, parity, start): size and digest of each set,
-    for each remainder of its hashes whether an odd number has it, and the
-    leading 4 bytes of its first hashes. Null digest for empty sets."""
+def _profiles(documents: DataFrame, words: int) -> DataFrame:
+    """(doc_id, n_shingles, digest, parity): size and digest of each set, and for
+    each remainder of its hashes whether an odd number has it. Null digest for
+    empty sets."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text.as_py(), words) for text in batch.column("text").cast(pa.binary())]
             digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-            starts = [(s[: indexed_length(len(s), percent)] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets]
             bits = 64 * PARITY_WORDS
             odd = [np.packbits(np.bincount((s % np.uint64(bits)).astype(int), minlength=bits) % 2 == 1) for s in sets]
             yield pa.RecordBatch.from_pydict(
@@ -75,16 +77,11 @@ def _profiles(documents: DataFrame, words: int, percent: int) -> DataFrame:
                     "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "digest": pa.array(digests, pa.binary()),
                     "parity": pa.array([x.view(np.int64) for x in odd], pa.list_(pa.int64())),
-                    "start": pa.array(starts, pa.binary()),
                 }
             )
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(profile, "doc_id long, n_shingles long, digest binary, parity array<long>, start binary")
-
-
-def _start_hashes(start: bytes) -> np.ndarray:
-    return mix(np.frombuffer(start, np.uint32).astype(np.uint64))
+    return rows.mapInArrow(profile, "doc_id long, n_shingles long, digest binary, parity array<long>")
 
 
 def _small(ids: DataFrame) -> DataFrame:
@@ -93,41 +90,63 @@ def _small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
 
 
-def _keys(filters: Broadcast):
-    """Index keys of a set's start, in order: shared rare shingles alone,
-    frequent ones combined with the frequent ones after them."""
+def index_keys(hashes: np.ndarray, shared: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """Index keys of a set, in order: of its first members those that other sets
+    have, and where these reach frequent ones, combinations of frequent ones."""
+    often = marked(common, hashes)
+    rank = np.where(often, 2, marked(shared, hashes))
+    order = np.argsort(rank, kind="stable")  # the hashes are sorted already
+    hashes, rank = hashes[order], rank[order]
+    first = len(hashes) * (100 - percent) // 100 + 1
+    keys = hashes[:first][rank[:first] == 1]
+    if not (rank[:first] == 2).any():
+        return keys
+    length = indexed_length(len(hashes), percent)
+    runs = frequent = hashes[:length][rank[:length] == 2]
+    for shift in range(1, COMBINED_SHINGLES):
+        runs = mix(runs[:-1]) + frequent[shift:]
+    return np.concatenate([keys, runs])
+
+
+def _with_keys(texts: DataFrame, words: int, percent: int, frequent: int) -> DataFrame:
+    """(doc_id, keys): the index keys of each text, 8 bytes each."""
 
-    def keys(start: bytes) -> np.ndarray:
-        shared, common = filters.value[0], filters.value[1]
-        hashes = _start_hashes(start)
-        often = marked(common, hashes)
-        runs, places = hashes, often
-        for shift in range(1, COMBINED_SHINGLES):
-            runs = mix(runs[:-1]) + hashes[shift:]
-            places = places[:-1] & often[shift:]
-        found = np.where(often, 0, hashes)
-        found[: len(runs)][places] = runs[places]
-        return found[(found != 0) & (often | marked(shared, hashes))]
+    def hashes_of(text: bytes) -> np.ndarray:
+        return shingle_set(text, words)
 
-    return keys
+    filters = frequency_filters(texts.select("text"), hashes_of, (1, frequent))
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = (hashes_of(text.as_py()) for text in batch.column("text").cast(pa.binary()))
+            keys = [index_keys(s, filters.value[0], filters.value[1], percent).tobytes() for s in sets]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys, pa.binary())], ["doc_id", "keys"])
 
+    return texts.mapInArrow(collect, "doc_id long, keys binary")
 
-def _index(starts: DataFrame, keys_of: Callable[[bytes], np.ndarray], most: int | None = None, among: Broadcast | None = None) -> DataFrame:
-    """(key, and the columns of ``starts`` but the start): the first ``most``
-    index keys of each set, or those that the filter ``among`` has."""
-    names = [name for name in starts.columns if name != "start"]
+
+def _read_keys(keys: bytes) -> np.ndarray:
+    return np.frombuffer(keys, np.uint64)
+
+
+def _index(sets: DataFrame, most: int | None = None, among: Broadcast | None = None) -> DataFrame:
+    """(key, before, and the columns of ``sets`` but the keys): the first ``most``
+    keys of each set, or those that the filter ``among`` has, each with the one
+    before it."""
+    names = [name for name in sets.columns if name != "keys"]
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [keys_of(row.as_py())[:most] for row in batch.column("start")]
+            keys = [_read_keys(row.as_py())[:most] for row in batch.column("keys")]
             if among:
                 keys = [k[marked(among.value[0], k)] for k in keys]
             rows = pa.array(np.repeat(np.arange(len(keys)), [len(k) for k in keys]))
             columns = {name: batch.column(name).take(rows) for name in names}
-            keys = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
-            yield pa.RecordBatch.from_pydict({"key": pa.array(keys), **columns})
+            before = [np.append(np.zeros(min(len(k), 1), np.uint64), k[:-1]) for k in keys]
+            keys, before = (np.concatenate([np.zeros(0, np.uint64), *part]).view(np.int64) for part in (keys, before))
+            yield pa.RecordBatch.from_pydict({"key": pa.array(keys), "before": pa.array(before), **columns})
 
-    return starts.mapInArrow(entries, ", ".join(f"{name} long" for name in ["key", *names]))
+    return sets.mapInArrow(entries, ", ".join(f"{name} long" for name in ["key", "before", *names]))
 
 
 def _verified(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -163,6 +182,10 @@ def _folds(words: int) -> dict[str, Column]:
     return {name: reduce(Column.bitwiseXOR, part) for name, part in parts.items()}
 
 
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def _changed(parities: Iterable[tuple[Column, Column]]) -> Column:
     """How many bits differ between two sets' parities."""
     return reduce(Column.__add__, [F.bit_count(left.bitwiseXOR(right)) for left, right in parities])
@@ -205,28 +228,28 @@ def group_similar(
     is searched for keys that documents of different groups share, and every
     pair of these is checked.
     """
-    profiles = stored(_profiles(documents, shingle_words, percent), "shingle-profiles")
+    profiles = stored(_profiles(documents, shingle_words), "shingle-profiles")
     texts = profiles.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity")
     )
     texts = stored(texts, "distinct-sets")
-    sets = profiles.join(_small(texts.select("doc_id")), "doc_id", "left_semi")
+    rows = documents.select(F.col("doc_id").cast("long"), "text").join(_small(texts.select("doc_id")), "doc_id", "left_semi")
+    keyed = stored(_with_keys(rows, shingle_words, percent, frequent), "shingle-keys")
+    # Each set with its keys and the folded parities that the next join compares.
+    sets = keyed.join(texts, "doc_id").select("doc_id", "n_shingles", "parity", "keys")
     folds = _folds(STAR_FOLD_WORDS)
-    starts = sets.withColumns(folds).select("doc_id", "n_shingles", *folds, "start")
-    keys_of = _keys(frequency_filters(starts.select("start"), _start_hashes, (1, frequent)))
 
     groups = texts.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
-    index = stored(_index(starts, keys_of, most=STAR_KEYS), "shingle-index")
+    index = stored(_index(sets.select("doc_id", "n_shingles", *_named(folds), "keys"), most=STAR_KEYS), "shingle-index")
     links = checked = None
     member = ["doc_id", "n_shingles", *folds]
     for step in range(STAR_ROUNDS + 1):
         if step == STAR_ROUNDS:
             # Far fewer rows are left, and all pairs of a key are compared: tell more of them apart.
             folds, member = _folds(PAIR_FOLD_WORDS), ["doc_id"]
-            grouped = starts.join(_small(groups), "doc_id", "left")
-            apart = frequency_filters(grouped.select("start", F.coalesce("component_id", "doc_id")), keys_of)
-            starts = sets.withColumns(folds).select("doc_id", "n_shingles", *folds, "start")
-            index = stored(_index(starts, keys_of, among=apart), "shingle-index")
+            grouped = keyed.join(_small(groups), "doc_id", "left")
+            apart = frequency_filters(grouped.select("keys", F.coalesce("component_id", "doc_id")), _read_keys)
+            index = stored(_index(sets.select("doc_id", "n_shingles", *_named(folds), "keys"), among=apart), "shingle-index")
         grouped = index.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
         members = grouped.groupBy("key", "component_id").agg(
             F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", F.lit(step)).alias("order"), *member)).alias("one")
@@ -239,6 +262,9 @@ def group_similar(
             main = keys.select("key", F.col("component_id").alias("main_id"))
             others, against = grouped.join(main, "key").where("component_id != main_id"), grouped
         apart = (F.col("l.key") == F.col("r.key")) & (F.col("l.component_id") != F.col("r.component_id"))
+        if step == STAR_ROUNDS:
+            # A pair that also has the key before this one in common was found there.
+            apart = apart & ((F.col("l.before") != F.col("r.before")) | (F.col("l.before") == 0))
         changed = _changed((F.col(f"l.{name}"), F.col(f"r.{name}")) for name in folds)
         others = others.alias("l").join(against.alias("r"), apart & _alike("l", "r", changed, percent))
         pairs = others.select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b"))
@@ -263,22 +289,25 @@ def keep_one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, p
     has one. Of rows that repeat both doc_id and text one stays. Rows without
     words all stay.
     """
+    used = ["doc_id", "text"]
     # Rows without doc_id are told apart by their text.
-    rows = documents.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text", F.lit("unnamed"))))
-    groups = stored(group_similar(rows.select(F.col("_id").alias("doc_id"), "text"), shingle_words, percent), "document-groups")
-    groups = groups.where("n_shingles > 0").select(F.col("doc_id").alias("_id"), "component_id")
-
-    unnamed = _small(stored(rows.where("doc_id is null").select("_id").distinct(), "unnamed-documents"))
-    led = groups.join(unnamed.select(F.col("_id").alias("component_id")), "component_id", "left_semi")
-    named = led.join(unnamed, "_id", "left_anti").groupBy("component_id").agg(F.min("_id").alias("first_id"))
-    first = F.coalesce("first_id", "component_id")
-    others = groups.join(_small(stored(named, "first-named")), "component_id", "left").where(F.col("_id") != first).select("_id")
-    repeated = _small(stored(groups.groupBy("_id").count().where("count > 1").select("_id"), "repeated-documents"))
-
-    kept = rows.join(others, "_id", "left_anti")
-    once = kept.join(repeated, "_id", "left_anti")
-    again = kept.join(repeated, "_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.union(again).select(documents.columns)
+    number = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text", F.lit("unnamed")))
+    rows, again = packed(documents, used)
+    rows = rows.withColumn("number", number)
+    groups = stored(group_similar(rows.select(F.col("number").alias("doc_id"), "text"), shingle_words, percent), "document-groups")
+    groups = groups.where("n_shingles > 0").select(F.col("doc_id").alias("number"), "component_id")
+
+    unnamed = _small(stored(rows.where("doc_id is null").select("number").distinct(), "unnamed-documents"))
+    led = groups.join(unnamed.select(F.col("number").alias("component_id")), "component_id", "left_semi")
+    named = led.join(unnamed, "number", "left_anti").groupBy("component_id").agg(F.min("number").alias("first"))
+    first = F.coalesce("first", "component_id")
+    others = groups.join(_small(stored(named, "first-named")), "component_id", "left").where(F.col("number") != first).select("number")
+    repeated = _small(stored(groups.groupBy("number").count().where("count > 1").select("number"), "repeated-documents"))
+
+    kept = rows.join(others, "number", "left_anti")
+    once = kept.join(repeated, "number", "left_anti")
+    one_each = kept.join(repeated, "number", "left_semi").dropDuplicates(used)
+    return once.union(one_each).select(*again.values())
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
