@@ -90,26 +90,28 @@ def _small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
 
 
-def index_keys(hashes: np.ndarray, shared: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of a set, in order: of its first members those that other sets
-    have, and where these reach frequent ones, combinations of frequent ones."""
+def index_keys(hashes: np.ndarray, shared: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Index keys of a set: of its first members those that other sets have, and
+    before them, where these reach frequent ones, combinations of frequent ones.
+    Also how many members are not frequent."""
     often = marked(common, hashes)
     rank = np.where(often, 2, marked(shared, hashes))
     order = np.argsort(rank, kind="stable")  # the hashes are sorted already
     hashes, rank = hashes[order], rank[order]
     first = len(hashes) * (100 - percent) // 100 + 1
-    keys = hashes[:first][rank[:first] == 1]
-    if not (rank[:first] == 2).any():
-        return keys
+    keys, own = hashes[:first][rank[:first] == 1], int((rank < 2).sum())
+    if own >= first:
+        return keys, own
     length = indexed_length(len(hashes), percent)
     runs = frequent = hashes[:length][rank[:length] == 2]
     for shift in range(1, COMBINED_SHINGLES):
         runs = mix(runs[:-1]) + frequent[shift:]
-    return np.concatenate([keys, runs])
+    return np.concatenate([runs, keys]), own
 
 
 def _with_keys(texts: DataFrame, words: int, percent: int, frequent: int) -> DataFrame:
-    """(doc_id, keys): the index keys of each text, 8 bytes each."""
+    """(doc_id, own, keys): the index keys of each text, 8 bytes each, and how many
+    of its shingles are not frequent."""
 
     def hashes_of(text: bytes) -> np.ndarray:
         return shingle_set(text, words)
@@ -119,10 +121,11 @@ def _with_keys(texts: DataFrame, words: int, percent: int, frequent: int) -> Dat
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = (hashes_of(text.as_py()) for text in batch.column("text").cast(pa.binary()))
-            keys = [index_keys(s, filters.value[0], filters.value[1], percent).tobytes() for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys, pa.binary())], ["doc_id", "keys"])
+            found = [index_keys(s, filters.value[0], filters.value[1], percent) for s in sets]
+            own, keys = pa.array([own for _, own in found], pa.int64()), pa.array([keys.tobytes() for keys, _ in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), own, keys], ["doc_id", "own", "keys"])
 
-    return texts.mapInArrow(collect, "doc_id long, keys binary")
+    return texts.mapInArrow(collect, "doc_id long, own long, keys binary")
 
 
 def _read_keys(keys: bytes) -> np.ndarray:
@@ -236,11 +239,11 @@ def group_similar(
     rows = documents.select(F.col("doc_id").cast("long"), "text").join(_small(texts.select("doc_id")), "doc_id", "left_semi")
     keyed = stored(_with_keys(rows, shingle_words, percent, frequent), "shingle-keys")
     # Each set with its keys and the folded parities that the next join compares.
-    sets = keyed.join(texts, "doc_id").select("doc_id", "n_shingles", "parity", "keys")
+    sets = keyed.join(texts, "doc_id").select("doc_id", "n_shingles", "parity", "own", "keys")
     folds = _folds(STAR_FOLD_WORDS)
 
     groups = texts.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
-    index = stored(_index(sets.select("doc_id", "n_shingles", *_named(folds), "keys"), most=STAR_KEYS), "shingle-index")
+    index = stored(_index(sets.select("doc_id", "n_shingles", "own", *_named(folds), "keys"), most=STAR_KEYS), "shingle-index")
     links = checked = None
     member = ["doc_id", "n_shingles", *folds]
     for step in range(STAR_ROUNDS + 1):
@@ -249,12 +252,15 @@ def group_similar(
             folds, member = _folds(PAIR_FOLD_WORDS), ["doc_id"]
             grouped = keyed.join(_small(groups), "doc_id", "left")
             apart = frequency_filters(grouped.select("keys", F.coalesce("component_id", "doc_id")), _read_keys)
-            index = stored(_index(sets.select("doc_id", "n_shingles", *_named(folds), "keys"), among=apart), "shingle-index")
+            index = stored(_index(sets.select("doc_id", "n_shingles", "own", *_named(folds), "keys"), among=apart), "shingle-index")
         grouped = index.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        # The first one taken has the least of its own: of copies, the one most like all others.
+        central = F.lit(0) if step else F.col("own")
         members = grouped.groupBy("key", "component_id").agg(
-            F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc_id", F.lit(step)).alias("order"), *member)).alias("one")
+            F.count("*").alias("n"),
+            F.min(F.struct(central.alias("central"), F.xxhash64("doc_id", F.lit(step)).alias("order"), *member)).alias("one"),
         )
-        keys = members.groupBy("key").agg(F.max(F.struct("n", "component_id", "one")).alias("main"), F.count("*").alias("groups"))
+        keys = members.groupBy("key").agg(F.max(F.struct("n", -F.col("one.central"), "component_id", "one")).alias("main"), F.count("*").alias("groups"))
         keys = keys.where("groups > 1").select("key", F.col("main.component_id").alias("component_id"), "main.one.*")
         # First against one document of the key's largest group, at last against all.
         others, against = grouped, keys
