@@ -9,6 +9,7 @@ decoding finds the most likely labels of a whole page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.labelled_pages import LABELLED_PAGES
+from shelfcast.llm.labelled_pages import labelled_pages
 
 HIDDEN = frozenset("script style head title template noscript textarea select option button svg iframe object canvas".split())
 INLINE = frozenset(
@@ -29,6 +30,9 @@ INLINE = frozenset(
 IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSED_BY_NEXT = {"p": (), "li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "td": ("table",), "th": ("table",), "tr": ("table",)}
+# So many of the block elements around a text are near, and speak for themselves;
+# of those further out only their names count.
+NEAR = 3
 STEPS = 300
 PENALTY = 0.02
 
@@ -42,12 +46,24 @@ class Block(NamedTuple):
     main: bool
 
 
+class _Open(NamedTuple):
+    tag: str
+    names: tuple[str, ...]
+    main: bool
+
+
 class _Blocks(HTMLParser):
-    """Collects leaf blocks: text between the starts and ends of block elements."""
+    """Collects leaf blocks: text between the starts and ends of block elements.
+
+    What is open is counted as it changes, so the work does not grow with depth.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...], bool]] = []
+        self.open: list[_Open] = []
+        self.tags: Counter[str] = Counter()
+        self.around: list[_Open] = []
+        self.far: Counter[str] = Counter()
         self.hidden = 0
         self.text: list[str] = []
         self.linked = 0
@@ -56,26 +72,48 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            around = {name for tag, names, _ in self.open if tag not in INLINE for name in (f"<{tag}>", *names)}
-            around |= {
+            near = {f"near:{name}" for element in self.around[-NEAR:] for name in (f"<{element.tag}>", *element.names)}
+            features = near | {f"far:{name}" for name in self.far} | {
                 f"words:{min(text.count(' ') + 1, 64).bit_length()}",
                 f"stops:{min(sum(map(text.count, '.,;?!')), 3)}",
                 f"linked:{round(2 * self.linked / len(text))}",
             }
             if "©" in text:
-                around.add("copyright")
-            self.blocks.append(Block(text, frozenset(around), any(main for *_, main in self.open)))
+                features.add("copyright")
+            self.blocks.append(Block(text, frozenset(features), bool(self.open) and self.open[-1].main))
         self.text, self.linked = [], 0
 
+    def _count(self, element: _Open, change: int) -> None:
+        self.far.update(dict.fromkeys(element.names, change))
+        for name in element.names:
+            if not self.far[name]:
+                del self.far[name]
+
+    def _push(self, element: _Open) -> None:
+        self.open.append(element)
+        self.tags[element.tag] += 1
+        self.hidden += element.tag in HIDDEN
+        if element.tag not in INLINE and element.tag not in ("html", "body"):
+            self.around.append(element)
+            if len(self.around) > NEAR:
+                self._count(self.around[-NEAR - 1], 1)
+
     def _close(self, at: int) -> None:
-        self.hidden -= sum(tag in HIDDEN for tag, *_ in self.open[at:])
-        del self.open[at:]
+        while len(self.open) > at:
+            element = self.open.pop()
+            self.tags[element.tag] -= 1
+            self.hidden -= element.tag in HIDDEN
+            if self.around and self.around[-1] is element:
+                if len(self.around) > NEAR:
+                    self._count(self.around[-NEAR - 1], -1)
+                self.around.pop()
 
     def _end_head(self, innermost: bool) -> None:
         """Close an open head; with ``innermost`` only if nothing inside it is open."""
-        tags = [tag for tag, *_ in (self.open[-1:] if innermost else self.open)]
-        if "head" in tags:
-            self._close(len(self.open) - len(tags) + tags.index("head"))
+        if self.tags["head"]:
+            tags = [element.tag for element in (self.open[-1:] if innermost else self.open)]
+            if "head" in tags:
+                self._close(len(self.open) - len(tags) + tags.index("head"))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.hidden and tag not in IN_HEAD:
@@ -85,7 +123,7 @@ class _Blocks(HTMLParser):
             # A paragraph ends where the next block begins; items, cells and rows
             # end at the next of their kind in the same list or table.
             for i in range(len(self.open) - 1, -1, -1):
-                other = self.open[i][0]
+                other = self.open[i].tag
                 if other == "p" and tag not in HIDDEN or other == tag and tag in CLOSED_BY_NEXT:
                     self._close(i)
                     break
@@ -95,18 +133,20 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         if tag not in VOID:
             values = dict(attrs)
-            names = _NAME.findall(f"{values.get('class') or ''} {values.get('id') or ''} {values.get('role') or ''}".lower())
-            self.open.append((tag, tuple(f".{name}" for name in names), "data-main" in values))
-            self.hidden += tag in HIDDEN
+            names = f"{values.get('class') or ''} {values.get('id') or ''} {values.get('role') or ''}".lower()
+            names = {f".{name}" for name in names.split()} | {f"~{name}" for name in _NAME.findall(names)}
+            mark = values.get("data-main")
+            main = mark == "1" if mark else bool(self.open) and self.open[-1].main
+            self._push(_Open(tag, tuple(names), main))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+        for i in range(len(self.open) - 1, -1, -1) if self.tags[tag] else ():
+            if self.open[i].tag == tag:
                 self._close(i)
                 break
-            if tag in INLINE and self.open[i][0] not in INLINE:
+            if tag in INLINE and self.open[i].tag not in INLINE:
                 break
 
     def handle_data(self, data: str) -> None:
@@ -114,7 +154,7 @@ class _Blocks(HTMLParser):
             self._end_head(innermost=True)
         if not self.hidden:
             self.text.append(data)
-            if any(tag == "a" for tag, *_ in self.open):
+            if self.tags["a"]:
                 self.linked += len(data.strip())
 
 
@@ -154,33 +194,47 @@ class TextModel(NamedTuple):
         return "\n".join(block.text for block, main in zip(blocks, self.labels(blocks)) if main)
 
 
-def train_text_model(pages: Sequence[str] = LABELLED_PAGES, steps: int = STEPS, penalty: float = PENALTY) -> TextModel:
-    """Fit the field to ``pages``, whose main text lies in elements with the
-    attribute data-main, by gradient ascent on the penalised log-likelihood.
-    The pages are a small set by nature, so this runs where it is called."""
-    chains = [chain for page in pages if (chain := leaf_blocks(page))]
+def _total(scores: np.ndarray, axis: int) -> np.ndarray:
+    """log(sum(exp(scores))) over an axis of two."""
+    return np.logaddexp(np.take(scores, 0, axis), np.take(scores, 1, axis))
+
+
+def train_text_model(pages: Sequence[str] | None = None, steps: int = STEPS, penalty: float = PENALTY) -> TextModel:
+    """Fit the field to ``pages`` (default: ``labelled_pages()``) by gradient ascent on
+    the penalised log-likelihood. The pages are a small set by nature, so this runs
+    where it is called; all of them are passed through together, block by block."""
+    chains = [chain for page in pages or labelled_pages() if (chain := leaf_blocks(page))]
     names = sorted({name for chain in chains for block in chain for name in block.features})
     number = {name: i for i, name in enumerate(names)}
-    inputs = [np.array([[name in block.features for name in names] for block in chain], float) for chain in chains]
-    truths = [np.array([block.main for block in chain], int) for chain in chains]
-    weights, follow, first = np.zeros(len(number)), np.zeros((2, 2)), np.zeros(2)
+    count, length = len(chains), max(map(len, chains))
+    inputs = np.zeros((count, length, len(names)), np.float32)
+    real, truth = np.zeros((count, length), bool), np.zeros((count, length), int)
+    for i, chain in enumerate(chains):
+        for j, block in enumerate(chain):
+            inputs[i, j, [number[name] for name in block.features]] = 1
+            real[i, j], truth[i, j] = True, block.main
+    flat, labels = inputs.reshape(-1, len(names)), np.eye(2)[truth] * real[..., None]
+    pairs = real[:, 1:, None, None]
+    seen = (labels[:, :-1, :, None] * labels[:, 1:, None, :]).sum((0, 1))
+    weights, follow, first = np.zeros(len(names)), np.zeros((2, 2)), np.zeros(2)
     speed = [np.full_like(x, 1e-8) for x in (weights, follow, first)]
     for _ in range(steps):
-        slopes = [-penalty * weights, -penalty * follow, -penalty * first]
-        for rows, truth in zip(inputs, truths):
-            own = np.column_stack([np.zeros(len(rows)), rows @ weights])
-            ahead, behind = np.zeros_like(own), np.zeros_like(own)
-            ahead[0] = own[0] + first
-            for i in range(1, len(rows)):
-                ahead[i] = own[i] + np.logaddexp(*(ahead[i - 1][:, None] + follow))
-                behind[-i - 1] = np.logaddexp(*(follow + own[-i] + behind[-i]).T)
-            total = np.logaddexp(*ahead[-1])
-            chance = np.exp(ahead + behind - total)
-            slopes[0] += rows.T @ (truth - chance[:, 1])
-            slopes[2] += np.eye(2)[truth[0]] - chance[0]
-            for i in range(1, len(rows)):
-                slopes[1] -= np.exp(ahead[i - 1][:, None] + follow + own[i] + behind[i] - total)
-                slopes[1][truth[i - 1], truth[i]] += 1
+        own = np.zeros((count, length, 2))
+        own[..., 1] = (flat @ weights.astype(np.float32)).reshape(count, length)
+        ahead, behind = own.copy(), np.zeros_like(own)
+        ahead[:, 0] += first
+        for t in range(1, length):  # behind a chain's end its last scores are carried on
+            ahead[:, t] = np.where(real[:, t, None], own[:, t] + _total(ahead[:, t - 1, :, None] + follow, 1), ahead[:, t - 1])
+        for t in range(length - 2, -1, -1):
+            behind[:, t] = np.where(real[:, t + 1, None], _total(follow + (own + behind)[:, t + 1, None, :], 2), 0)
+        total = _total(ahead[:, -1], 1)[:, None, None]
+        chance = np.exp(ahead + behind - total) * real[..., None]
+        both = np.exp(ahead[:, :-1, :, None] + follow + (own + behind)[:, 1:, None, :] - total[..., None]) * pairs
+        slopes = [
+            (truth * real - chance[..., 1]).ravel() @ flat - penalty * weights,
+            seen - both.sum((0, 1)) - penalty * follow,
+            (labels[:, 0] - chance[:, 0]).sum(0) - penalty * first,
+        ]
         for value, slope, past in zip((weights, follow, first), slopes, speed):
             past += slope**2
             value += 0.5 * slope / np.sqrt(past)
