@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.llm.columns import packed
+
 #: (time, weight) points joined by straight lines. Sources take the schedules in
 #: turn, in code-point order of their names; the integrals are 5, 2 and 1.
 SCHEDULES = (
@@ -111,12 +113,13 @@ def mix_sources(
     each source into buckets of about ``rows_per_bucket`` documents; sums per
     bucket are added up first, so no task holds a whole source.
     """
-    documents = documents.drop(*[c for c in documents.columns if c.lower() in RESULTS])
+    kept = [c for c in documents.columns if c.lower() not in RESULTS]
     count = documents.count()
     bits = max(0, (count // rows_per_bucket).bit_length())
     place = F.xxhash64(F.col("doc_id").cast("string"), F.lit("mix"))
+    rows, again = packed(documents.select(*kept), ["doc_id", "source", "text"])
     rows = (
-        documents.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+        rows.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
         .withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
         .withColumn("_place", place)
         .withColumn("_bucket", F.shiftright(place, 64 - bits) if bits else F.lit(0).cast("long"))
@@ -153,8 +156,8 @@ def mix_sources(
         rows.withColumn("taken", sum(taken[1:], taken[0]))
         .withColumn("repeat_positions", F.array_compact(copies))
         .withColumn("position", F.get("repeat_positions", F.lit(0)))
-        .select(*documents.columns, *RESULTS)
         .orderBy(F.col("position").asc_nulls_last(), "doc_id")
+        .select(*again.values(), *RESULTS)
     )
 
 

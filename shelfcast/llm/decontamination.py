@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.llm.columns import packed
 from shelfcast.llm.staging import stored
 
 WINDOW_WORDS = 10
@@ -155,11 +156,10 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words:
     benchmark item, with all their columns. Shorter items drop nothing: a few
     words such as "yes" also stand in documents that never saw the benchmark."""
     long_enough = benchmark.where(F.size(_words("text")) >= window_words)
-    leaks = contamination(documents, long_enough, window_words).select(
-        F.col("doc_id").alias("_leak"), F.col("text_hash").alias("_leak_hash")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_leak")) & (F.xxhash64("text") == F.col("_leak_hash"))
-    return documents.join(leaks, same, "left_anti")
+    leaks = contamination(documents, long_enough, window_words).select(F.col("doc_id").alias("leak_id"), "text_hash")
+    rows, again = packed(documents, ["doc_id", "text"])
+    same = F.col("doc_id").eqNullSafe(F.col("leak_id")) & (F.xxhash64("text") == F.col("text_hash"))
+    return rows.join(leaks, same, "left_anti").select(*again.values())
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.columns import packed
 from shelfcast.llm.recurrence import frequency_filters, marked
 from shelfcast.llm.staging import stored
 from shelfcast.llm.text import shingles, word_hashes
@@ -224,10 +225,11 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     dropped. Rows that repeat a doc_id should repeat its text.
     """
     others = [c for c in documents.columns if c.lower() not in ("text", "n_words", "n_removed")]
-    found = repeated_windows(documents, window).withColumnsRenamed({"doc_id": "_id", "starts": "_starts"})
-    cut = documents.join(found, F.col("doc_id") == F.col("_id"), "left")
-    cut = cut.select(*others, _cutter(window)("text", "_starts").alias("_cut"))
-    return cut.select(*others, "_cut.text", "_cut.n_words", "_cut.n_removed")
+    found = repeated_windows(documents, window).withColumnRenamed("doc_id", "found_id")
+    rows, again = packed(documents, ["doc_id", "text"])
+    rows = rows.join(found, F.col("doc_id") == F.col("found_id"), "left")
+    cut = rows.select("row", "doc_id", _cutter(window)("text", "starts").alias("cut"))
+    return cut.select(*[again[c] for c in others], "cut.*")
 
 
 def unrepeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
