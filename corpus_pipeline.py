@@ -26,9 +26,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that one with a smaller id holds; n_chars
-    follows the new text."""
+    """Documents without the passages that one with a smaller id holds; n_chars, if
+    there is one, follows the new text."""
     cut = passages.remove_repeats(docs).select(docs.columns)
+    if "n_chars" not in docs.columns:
+        return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
