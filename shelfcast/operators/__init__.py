@@ -1,2 +1,2 @@
 """DataFrame-to-DataFrame operators: cleaning, panel building, lookups,
-backtest folds, metrics and MLlib training."""
+look-back features, backtest folds, metrics and boosted trees."""

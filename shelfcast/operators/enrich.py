@@ -95,7 +95,9 @@ def shop_attributes(shops: DataFrame) -> DataFrame:
 def item_attributes(items: Dimension, categories: Dimension) -> Dimension:
     """Items with their category name; keeps items whose category is missing."""
     joined = lookup(items.df, categories)
-    return Dimension(joined, ITEM, items.rows, items.approx_bytes + categories.approx_bytes)
+    # Every item repeats the name of its category.
+    per_item = -(-categories.approx_bytes // max(1, categories.rows))
+    return Dimension(joined, ITEM, items.rows, items.approx_bytes + items.rows * per_item)
 
 
 def join_items(df: DataFrame, items: Dimension) -> DataFrame:

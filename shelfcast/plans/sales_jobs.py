@@ -215,7 +215,8 @@ def run_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = No
     classified = classify_lines(tables.sales(spark, source_dir), items, shops)
     valid = classified.where(F.col("reason").isNull()).select(*SALES_COLUMNS)
     rejected = classified.where(F.col("reason").isNotNull())
-    valid_version = store.publish(valid, f"{out}/sales_valid", partition_by=[PERIOD])
+    # Rows of a month come together in as many tasks as they fill, so a month has few files.
+    valid_version = store.publish(valid.hint("rebalance", PERIOD), f"{out}/sales_valid", partition_by=[PERIOD])
     quarantine_version = store.publish(rejected, f"{out}/sales_quarantine")
     return valid_version, quarantine_version
 
