@@ -16,9 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.session import staging_dir
+from shelfcast.sources import store
+
 MAX_GRAM = 3
 PROFILE_SIZE = 400
 DOCUMENTS_PER_LANGUAGE = 4_000
+BROADCAST_LANGUAGES = 100_000
 PIECE = 1 << 20
 UNKNOWN = "und"
 
@@ -94,11 +98,14 @@ def learn_profiles(
     """Profiles of every language in ``documents`` (doc_id, text, lang).
 
     About ``documents_per_language`` documents of each language are counted,
-    chosen by a hash of doc_id; rows without text or lang are left out. Each
-    task adds up its own documents first. Only the profiles reach the driver.
+    chosen by a hash of doc_id where they are read; rows without text or lang are
+    left out. Each task adds up its own documents first. Only the profiles reach the
+    driver.
     """
     known = documents.where("lang is not null and text is not null")
     shares = known.groupBy("lang").agg((F.lit(float(documents_per_language)) / F.count("*")).alias("share"))
+    # Small enough to send around unless lang holds something else than languages.
+    shares = store.stage_sized(shares, staging_dir(documents.sparkSession, "language-shares"), BROADCAST_LANGUAGES)
     place = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("language")), F.lit(1 << 20)) / float(1 << 20)
     chosen = known.select("doc_id", "lang", "text").join(shares, "lang").where(place < F.col("share"))
 
