@@ -119,12 +119,12 @@ def ingested(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 # --- running period totals -------------------------------------------------
 
 
-SEEN_SCHEMA = f"row_key string, load_date date, {BATCH} long"
+SEEN_SCHEMA = f"row_key string, load_date date, load_month string, {BATCH} long"
 TOTALS_SCHEMA = (
     f"{ITEM} bigint, {SHOP} bigint, {PERIOD} int, units double, lines bigint, last_loaded_at timestamp_ntz, part int"
 )
 # Parts per month of the stored totals.
-PARTS = 16
+PARTS = 4
 
 
 def period_totals_stream(
@@ -145,11 +145,12 @@ def period_totals_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.select(*SALES_COLUMNS).dropDuplicates().withColumns(
             {"row_key": F.md5(row), "load_date": F.coalesce(F.to_date(LOADED_AT), F.lit("1970-01-01").cast("date"))}
-        )
+        ).withColumn("load_month", F.date_format("load_date", "yyyy-MM"))
         fresh = keyed.join(seen_keys(spark, paths, keyed, batch_id), ["load_date", "row_key"], "left_anti").persist()
         try:
-            keys = fresh.select("row_key", "load_date", F.lit(batch_id).cast("long").alias(BATCH))
-            store.overwrite_partitions(keys, paths.table("seen"), ["load_date", BATCH])
+            keys = fresh.select("row_key", "load_date", "load_month", F.lit(batch_id).cast("long").alias(BATCH))
+            keys = keys.hint("rebalance", "load_month").sortWithinPartitions("load_month", "load_date")
+            store.overwrite_partitions(keys, paths.table("seen"), ["load_month", BATCH])
             merge_totals(spark, fresh, paths, batch_id)
         finally:
             fresh.unpersist()
@@ -159,10 +160,12 @@ def period_totals_stream(
 
 def seen_keys(spark: SparkSession, paths: StreamPaths, keyed: DataFrame, batch_id: int) -> DataFrame:
     """Keys that earlier batches stored for the load dates of ``keyed``. The dates of
-    one batch are few, and as constants they choose the folders to read."""
+    one batch are few. As constants, their months choose the folders to read, and they
+    themselves the parts of files, which are sorted by date."""
     dates = [r[0] for r in keyed.select("load_date").distinct().collect()]
+    months = sorted({f"{date:%Y-%m}" for date in dates})
     stored = read_batches(spark, paths.table("seen"), SEEN_SCHEMA)
-    return stored.where(F.col("load_date").isin(dates) & (F.col(BATCH) < batch_id))
+    return stored.where(F.col("load_month").isin(months) & F.col("load_date").isin(dates) & (F.col(BATCH) < batch_id))
 
 
 def merge_totals(spark: SparkSession, lines: DataFrame, paths: StreamPaths, batch_id: int) -> None:
@@ -195,7 +198,7 @@ def merge_totals(spark: SparkSession, lines: DataFrame, paths: StreamPaths, batc
         folder = store.publish(merged, f"{paths.table('merged')}/batch_{batch_id}")
         store.write_marker(spark, noted, folder)
     merged = spark.read.schema(TOTALS_SCHEMA).parquet(folder)
-    store.overwrite_partitions(merged.repartition(PERIOD, "part"), paths.table("totals"), [PERIOD, "part"])
+    store.overwrite_partitions(merged.hint("rebalance", PERIOD, "part"), paths.table("totals"), [PERIOD, "part"])
 
 
 def current_period_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:

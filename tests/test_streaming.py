@@ -97,7 +97,8 @@ def test_stored_keys_are_read_for_the_load_dates_of_a_batch_only(spark, tmp_path
     finally:
         spark.conf.unset("spark.sql.maxMetadataValueLength")
     assert seen.count() == 1
-    assert "load_date" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
+    assert "load_month" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
+    assert "load_date" in plan.partition("PushedFilters: [")[2].partition("]")[0]
 
 
 def test_totals_tell_lines_apart_by_microseconds(spark):
