@@ -115,7 +115,7 @@ def prepare_rows(panel: DataFrame, windows: Sequence[Window], settings: Training
         for w in windows for p in (*range(w.train_lo, w.train_hi + 1), *range(w.valid_lo, w.valid_hi + 1))
     ]
     # At most SHOPS_PER_STEP shops times their folds and periods.
-    used = F.broadcast(spark.createDataFrame(periods, f"scope bigint, fold_id int, _period int, role string"))
+    used = F.broadcast(spark.createDataFrame(periods, "scope bigint, fold_id int, _period int, role string"))
     same = F.col(PERIOD) == F.col("_period")
     if per_shop:
         same = same & (F.col(SHOP) == F.col("scope"))
