@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import packed
-from shelfcast.llm.recurrence import frequency_filters, marked
+from shelfcast.llm.recurrence import filter_bits_for, frequency_filters, marked
 from shelfcast.llm.staging import stored
 from shelfcast.llm.text import shingles, word_hashes
 
@@ -50,7 +50,8 @@ def window_anchors(words: np.ndarray, window: int = WINDOW_WORDS) -> np.ndarray:
 def _stretches(documents: DataFrame, window: int) -> DataFrame:
     """(doc_id, start, anchor, stretch): the runs of words in which every window
     seems to recur in another document, cut where the anchor changes."""
-    anchors = frequency_filters(documents.select("text"), lambda text: window_anchors(word_hashes(text), window))
+    bits = filter_bits_for(documents)
+    anchors = frequency_filters(documents.select("text"), lambda text: window_anchors(word_hashes(text), window), filter_bits=bits)
 
     def recurring_windows(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = word_hashes(text)
@@ -58,7 +59,7 @@ def _stretches(documents: DataFrame, window: int) -> DataFrame:
         places = np.flatnonzero(marked(anchors.value[0], found))
         return places, found[places], shingles(words, window)[places] if len(places) else places.astype(np.uint64)
 
-    windows = frequency_filters(documents.select("text"), lambda text: recurring_windows(text)[2])
+    windows = frequency_filters(documents.select("text"), lambda text: recurring_windows(text)[2], filter_bits=bits)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,8 +109,9 @@ def _split_common(stretches: DataFrame, window: int, limit: int) -> DataFrame:
 
 def _locate(window: int):
     def locate(table: pa.Table) -> pa.Table:
-        """For each stretch, the first document that has each of its windows,
-        where a later one has the stretch. Stretches without any are left out."""
+        """For each stretch that a later document has, too, the runs of windows with
+        the same first document: numbers of the first window and of the one after the
+        last, and that document. Stretches without any are left out."""
         numbers: dict[bytes, int] = {}
         texts = [
             tuple(numbers.setdefault(word, len(numbers)) for word in stretch.as_py().split(b" "))
@@ -141,64 +143,83 @@ def _locate(window: int):
                     if start < end:
                         automaton.add_word(words[start : end + window - 1], (first, end - start))
                     start = end + 1
-        rows, owners = [], []
+        rows, offsets, starts, stops, owners = [], [0], [], [], []
         if len(automaton):
             automaton.make_automaton()
             for row, (words, last) in enumerate(zip(texts, lasts)):
-                owner = [None] * (len(words) - window + 1)
                 for end, (first, count) in automaton.iter(words):
                     if first < last:
                         stop = end - window + 2
-                        owner[stop - count : stop] = [first] * count
-                if any(first is not None for first in owner):
+                        start = stop - count
+                        if len(stops) > offsets[-1] and first == owners[-1] and start <= stops[-1]:
+                            starts[-1], stops[-1] = min(start, starts[-1]), stop
+                        else:
+                            starts.append(start)
+                            stops.append(stop)
+                            owners.append(first)
+                if len(stops) > offsets[-1]:
                     rows.append(row)
-                    owners.append(owner)
+                    offsets.append(len(stops))
+        runs = pa.StructArray.from_arrays([pa.array(starts, pa.int32()), pa.array(stops, pa.int32()), pa.array(owners, pa.int64())], ["start", "stop", "first"])
         located = table.select(["anchor", "digest"]).take(pa.array(rows, pa.int64()))
-        return located.append_column("owners", pa.array(owners, pa.list_(pa.int64())))
+        return located.append_column("runs", pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), runs))
 
     return locate
 
 
-def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, per_automaton: int = STRETCHES_PER_AUTOMATON) -> DataFrame:
-    """(doc_id, starts): where windows of ``window`` words start in a document
-    that a document with a smaller doc_id holds too. Words count from 0.
-    Documents without such a window are missing.
-    """
+def _repeated_runs(documents: DataFrame, window: int, per_automaton: int) -> DataFrame:
+    """(doc_id, runs): the repeated windows of each document that has any, as pairs
+    of numbers one after the other: where the first window of a run starts, and
+    where the first one after it would."""
     rows = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     stretches = stored(_stretches(rows, window), "stretches")
     # Anchor and digest together name a stretch; its words are sent only to its automaton.
     stretches = _split_common(stretches, window, per_automaton // 4)
     shards = 1 + stretches.count() // per_automaton
     digest = F.xxhash64("stretch").alias("digest")
-    distinct = stretches.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    located = distinct.select("*", digest).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInArrow(
-        _locate(window), "anchor long, digest long, owners array<long>"
+    # Equal stretches have the same automaton, so one shuffle serves both groupings.
+    dealt = stretches.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).repartition("shard")
+    distinct = dealt.groupBy("shard", "anchor", "stretch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    located = distinct.select("*", digest).groupBy("shard").applyInArrow(
+        _locate(window), "anchor long, digest long, runs array<struct<start: int, stop: int, first: long>>"
     )
     located = stored(located, "located-stretches")
-    starts = F.transform("owners", lambda owner, i: F.when(owner < F.col("doc_id"), F.col("start").cast("int") + i))
+    earlier = F.filter("runs", lambda run: run["first"] < F.col("doc_id"))
+    at = F.col("start").cast("int")
+    places = F.flatten(F.transform(earlier, lambda run: F.array(at + run["start"], at + run["stop"])))
     return (
         stretches.select("doc_id", "start", "anchor", digest).join(located, ["anchor", "digest"])
-        .select("doc_id", F.array_compact(starts).alias("starts"))
-        .where(F.size("starts") > 0)
+        .select("doc_id", places.alias("runs"))
+        .where(F.size("runs") > 0)
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .agg(F.flatten(F.collect_list("runs")).alias("runs"))
     )
 
 
+def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS, per_automaton: int = STRETCHES_PER_AUTOMATON) -> DataFrame:
+    """(doc_id, starts): where windows of ``window`` words start in a document
+    that a document with a smaller doc_id holds too. Words count from 0.
+    Documents without such a window are missing.
+    """
+    runs = F.sequence(F.lit(0), F.size("runs") - 2, F.lit(2))
+    starts = F.transform(runs, lambda i: F.sequence(F.get("runs", i), F.get("runs", i + 1) - 1))
+    return _repeated_runs(documents, window, per_automaton).select("doc_id", F.flatten(starts).alias("starts"))
+
+
 def _cutter(window: int):
     @F.arrow_udf("text string, n_words long, n_removed long")
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        """The text without the words of the windows that start at ``starts``."""
+    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        """The text without the words of the windows in ``runs``."""
         out = []
-        for text, found in zip(texts.cast(pa.binary()), starts):
+        for text, found in zip(texts.cast(pa.binary()), runs):
             data = text.as_py()
             words = len(data.split()) if data else 0
             removed = 0
             if found.is_valid and words:
                 change = np.zeros(words + 1, np.int64)
-                places = np.array(found.as_py())
-                np.add.at(change, places, 1)
-                np.add.at(change, places + window, -1)
+                places = found.values.to_numpy()
+                np.add.at(change, places[::2], 1)
+                np.add.at(change, places[1::2] + window - 1, -1)
                 keep = np.cumsum(change[:-1]) == 0
                 removed = int(words - keep.sum())
                 parts, at = [], 0
@@ -225,10 +246,10 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     dropped. Rows that repeat a doc_id should repeat its text.
     """
     others = [c for c in documents.columns if c.lower() not in ("text", "n_words", "n_removed")]
-    found = repeated_windows(documents, window).withColumnRenamed("doc_id", "found_id")
+    found = _repeated_runs(documents, window, STRETCHES_PER_AUTOMATON).withColumnRenamed("doc_id", "found_id")
     rows, again = packed(documents, ["doc_id", "text"])
     rows = rows.join(found, F.col("doc_id") == F.col("found_id"), "left")
-    cut = rows.select("row", "doc_id", _cutter(window)("text", "starts").alias("cut"))
+    cut = rows.select("row", "doc_id", _cutter(window)("text", "runs").alias("cut"))
     return cut.select(*[again[c] for c in others], "cut.*")
 
 

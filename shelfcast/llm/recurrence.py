@@ -5,7 +5,8 @@ the bucket named by the hash's leading bits. A bucket counts its hashes and
 marks the frequent ones in a bitmap of fixed size. The bitmap may mark too much,
 never too little: callers use it to leave out text that cannot match, or to tell
 frequent from rare hashes in the same way everywhere, and confirm the rest
-exactly. Its size is a parameter, independent of the data.
+exactly. Its size is a parameter; ``filter_bits_for`` lets it follow the texts within
+bounds, as a filter much smaller than them marks nearly everything.
 """
 
 from __future__ import annotations
@@ -17,10 +18,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.llm.text import mix
 
 FILTER_BITS = 27
+MOST_FILTER_BITS = 30  # 128 MB in each Python worker
+BYTES_PER_BIT = 16
+
+
+def filter_bits_for(texts: DataFrame) -> int:
+    """Size of the filters for a column ``text``: a bit for every few words, at least
+    ``FILTER_BITS`` and at most ``MOST_FILTER_BITS`` as a power of two."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return min(MOST_FILTER_BITS, max(FILTER_BITS, (size // BYTES_PER_BIT).bit_length()))
 
 
 class Bitmaps:

@@ -16,6 +16,7 @@ from shelfcast.llm import (
     near_duplicates,
     passages,
     quality,
+    recurrence,
     revisits,
     url_lists,
 )
@@ -238,3 +239,21 @@ def test_empty_documents_give_empty_results(spark, documents):
     assert passages.remove_repeats(none).count() == 0
     assert curriculum.mix_sources(none).count() == 0
     assert embeddings.link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_a_copied_text_is_one_run_of_windows_per_stretch(spark):
+    """Made-up texts: 400 words and their copy. Runs take far less room than a number per window."""
+    text = " ".join(f"w{i}" for i in range(400))
+    rows = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    (row,) = passages._repeated_runs(rows, 13, 20_000).collect()
+    runs = sorted(zip(row.runs[::2], row.runs[1::2]))
+    assert row.doc_id == 2 and [i for start, stop in runs for i in range(start, stop)] == list(range(388))
+    assert len(row.runs) < 388 * 0.7
+
+
+def test_filters_grow_with_the_texts_within_bounds(spark):
+    texts = spark.createDataFrame([("x" * 1000,), (None,)], "text string")
+    assert recurrence.filter_bits_for(texts) == recurrence.FILTER_BITS
+    assert recurrence.filter_bits_for(texts.limit(0)) == recurrence.FILTER_BITS
+    many = spark.range(1 << 22).selectExpr("repeat('x', 1000) AS text")
+    assert recurrence.FILTER_BITS < recurrence.filter_bits_for(many) <= recurrence.MOST_FILTER_BITS
