@@ -76,7 +76,8 @@ def has_line_breaks(spark: SparkSession, path: str) -> bool:
     """Whether a field of the CSV files at ``path`` may hold a line break. Such a
     field leaves its first line with an odd number of quotes."""
     quotes = F.length("value") - F.length(F.translate("value", '"', ""))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    # Most lines have no quote at all; counting quotes takes much longer than looking for one.
+    return not spark.read.text(path).where(F.col("value").contains('"') & (quotes % 2 == 1)).isEmpty()
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -140,8 +141,9 @@ def read_untyped(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def write_csv(df: DataFrame, table_dir: str) -> str:
     """Publish ``df`` as a new CSV version of ``table_dir`` (a folder of part
-    files); the previous version stays readable until the swap."""
-    return store.publish(df, table_dir, fmt="csv", options=WRITE_OPTIONS)
+    files); the previous version stays readable until the swap. Files are gzipped, as
+    names repeated on every line would take many times the space of the data."""
+    return store.publish(df, table_dir, fmt="csv", options={**WRITE_OPTIONS, "compression": "gzip"})
 
 
 def write_csv_file(df: DataFrame, folder: str) -> str:

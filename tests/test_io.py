@@ -1,7 +1,9 @@
 """CSV round trips and versioned table publishing."""
 
 import tempfile
+from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast import schemas
@@ -102,3 +104,20 @@ def test_csv_and_parquet_input_give_the_same_panel(spark, data_root, tmp_path, s
     expected = prepare.published_panel(spark, source)
     assert found.dtypes == expected.dtypes
     assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_panel_files_keep_series_together(spark, sf_small, tmp_path):
+    """The rows of a series stand together, so that its names take no space."""
+    version = prepare.run_prepare(spark, sf_small, str(tmp_path)).panel_version
+    for part in tmp_path.glob("panel/_versions/*/*.parquet"):
+        rows = pq.read_table(part, columns=["shop_id", "item_id", "date_block_num"]).to_pylist()
+        keys = [(r["shop_id"], r["item_id"], r["date_block_num"]) for r in rows]
+        assert keys == sorted(keys)
+    assert prepare.read_panel(spark, version).count() > 0
+
+
+def test_stored_csv_is_small_and_reads_back(spark, tmp_path):
+    rows = spark.createDataFrame(NAMES * 200, schemas.ITEMS).coalesce(1)
+    folder = csv.write_csv(rows, str(tmp_path / "names"))
+    assert sum(f.stat().st_size for f in tmp_path.glob("names/_versions/*/*.csv*")) < 100_000
+    assert Counter(csv.read_csv(spark, folder, schemas.ITEMS).collect()) == Counter(rows.collect())
