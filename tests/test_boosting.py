@@ -156,3 +156,17 @@ def test_a_stopped_search_fits_only_what_is_missing(spark, planted, tmp_path, mo
 def test_no_folds_is_a_clear_error(planted, tmp_path):
     with pytest.raises(folds.NoFoldsError):
         training_jobs.search(planted.where("date_block_num < 10"), ONE_TRIAL, str(tmp_path))
+
+
+def test_rows_of_a_model_are_not_shuffled_by_its_few_values(spark):
+    rows = spark.createDataFrame([(-1, 0, i, i % 2, float(i)) for i in range(20)], "scope long, fold_id int, item_id long, shop_id long, label double")
+    features = ["item_id", "shop_id"]
+    values = boosting.value_bins(rows, features, 8)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        celled = boosting.add_cells(rows, values, features)
+        assert "SortMergeJoin" not in celled._jdf.queryExecution().executedPlan().toString()
+        assert celled.where("cell is not null").count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
