@@ -79,6 +79,24 @@ def test_codes_are_smoothed_training_means(spark):
     )
 
 
+def test_models_need_one_row_per_cell_and_return_the_trees_that_are_kept(spark):
+    rows = [(s, f, "train", p, p % 2, p % 2 + s / 8) for s in (7, 8) for f in (0, 1) for p in range(50)]
+    rows += [(s, f, "valid", 50, 1, y) for s in (7, 8) for f in (0, 1) for y in (2.0, 2.0, 3.0)]
+    counted = boosting.count_cells(spark.createDataFrame(rows, "scope bigint, fold_id int, role string, period int, cell bigint, label double"))
+    assert counted.count() == 16 and counted.agg(F.sum("rows")).first()[0] == len(rows)
+    fitted = boosting.fit(counted, [boosting.Chain(1.0, 1, {0: 1})], 1, {7: 1, 8: 0}).collect()
+    assert {(r.scope, r.fold_id) for r in fitted if r.tree is not None} == {(7, 1), (8, 0)}
+    forecasts = {(r.scope, r.fold_id, r.cell): r.prediction for r in fitted if r.tree is None}
+    assert forecasts == pytest.approx({(s, f, 1): 1 + s / 8 for s in (7, 8) for f in (0, 1)})
+
+
+def test_label_sums_do_not_depend_on_the_order(spark):
+    labels = [0.1, -2.75, 1e9 + 0.3, 1 / 3, -0.1, 5.0]
+    for some in (labels, labels[::-1]):
+        rows = spark.createDataFrame([(y,) for y in some], "label double").select(*boosting.label_parts())
+        assert rows.agg(boosting.label_sum()).first()[0] == pytest.approx(math.fsum(labels), abs=1e-8, rel=1e-15)
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     rows = [(item, 36, p, float(item % 7), item % 11, "shop. center", "Город") for item in range(200) for p in range(34)]
