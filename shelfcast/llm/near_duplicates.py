@@ -36,7 +36,7 @@ STAR_ROUNDS = 2
 STAR_KEYS = 16
 PARITY_WORDS = 32
 STAR_FOLD_WORDS = 1
-PAIR_FOLD_WORDS = 4
+PAIR_FOLD_WORDS = 16
 BROADCAST_IDS = 4_000_000
 
 
@@ -244,11 +244,13 @@ def group_similar(
 
     groups = texts.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
     index = stored(_index(sets.select("doc_id", "n_shingles", "own", *_named(folds), "keys"), most=STAR_KEYS), "shingle-index")
-    links = checked = None
+    checked = None
     member = ["doc_id", "n_shingles", *folds]
     for step in range(STAR_ROUNDS + 1):
         if step == STAR_ROUNDS:
-            # Far fewer rows are left, and all pairs of a key are compared: tell more of them apart.
+            # Far fewer rows are left, and all pairs of a key are compared. Parities must be
+            # long enough to tell sets of a thousand members apart, or nearly all pairs of a
+            # key would leave the join.
             folds, member = _folds(PAIR_FOLD_WORDS), ["doc_id"]
             grouped = keyed.join(_small(groups), "doc_id", "left")
             apart = frequency_filters(grouped.select("keys", F.coalesce("component_id", "doc_id")), _read_keys)
@@ -280,7 +282,8 @@ def group_similar(
         pairs = stored(pairs, "candidate-pairs")
         found = stored(_verified(documents, pairs, shingle_words, percent), "links")
         checked = pairs if checked is None else checked.union(pairs)
-        links = found if links is None else links.union(found)
+        # The groups so far are stars, so a few more links take few rounds to follow.
+        links = groups.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).union(found)
         groups = stored(components(links).withColumnRenamed("id", "doc_id"), "linked-groups")
 
     named = texts.join(groups, "doc_id", "left").select("digest", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -102,3 +102,22 @@ def test_pipeline_over_small_tables(spark, tmp_path):
     assert found[12].text == good[12] and found[102].text.split() == good[102].split()[60:]
     places = [r.position for r in found.values() if r.position is not None]
     assert len(places) > 50 and places == sorted(places)
+
+
+def test_long_documents_with_much_in_common_are_told_apart_in_the_join(spark, monkeypatch):
+    """Made-up documents that share three quarters of their shingles: none are near
+    duplicates, and the pairs that leave the join are not all pairs."""
+    common = [f"common{i}" for i in range(860)]
+    texts = [(doc, " ".join(common + [f"own{doc}x{i}" for i in range(140)])) for doc in range(30)]
+    joined, store = [], near_duplicates.stored
+
+    def counting(frame, name):
+        result = store(frame, name)
+        if name == "joined-pairs":
+            joined.append(result.count())
+        return result
+
+    monkeypatch.setattr(near_duplicates, "stored", counting)
+    groups = near_duplicates.group_similar(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in groups} == {doc: doc for doc, _ in texts}
+    assert joined[-1] < len(texts)
