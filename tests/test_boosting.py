@@ -188,3 +188,20 @@ def test_rows_of_a_model_are_not_shuffled_by_its_few_values(spark):
         assert celled.where("cell is not null").count() == 20
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_bins_are_looked_up_once_per_series(spark, planted, monkeypatch, limit):
+    """The cells of a series' rows equal those looked up row by row, also where a feature
+    has too many values for a broadcast."""
+    monkeypatch.setattr(boosting, "BROADCAST_VALUES", limit)
+    features = ["item_id", "date_block_num", "item_category_id"]
+    models = spark.createDataFrame([(36, 0), (36, 1)], "scope bigint, fold_id int")
+    rows = planted.where("date_block_num < 20").crossJoin(models).withColumn("label", F.col("item_cnt_day") + F.col("fold_id"))
+    values = boosting.value_bins(rows.where("date_block_num + fold_id < 19"), features, 32).localCheckpoint()
+    series = boosting.gather_series(planted.where("date_block_num < 20"), features, "item_cnt_day").withColumn("scope", F.col("shop_id"))
+    assert series.count() == 200
+    months = boosting.add_series_bins(series, values, features, models).select("*", F.inline("months"))
+    found = months.select("fold_id", "item_id", "date_block_num", (F.col("__cell") + boosting.period_bin(features)).alias("cell"))
+    expected = boosting.add_cells(rows, values, features).select(found.columns)
+    assert found.count() == 8000 and found.exceptAll(expected).isEmpty()
