panel_restatements: hold series and sales instead of every panel cell

Symptom: Tasks of panel_restatements spill once item attributes are joined by a shuffle, as few tasks then hold many expanded rows.
Evidence: Two places sorted every zero-filled cell: storing the panel as of a cut-off sorted wide rows again that came sorted by series, and the comparison joined all cells of both panels. On 0.06 GB the panel stages held up to 208 MB in a task.
Fix: The panel is stored in the order of its series. Only cells with sales and the first cell of each pair are compared; cells of added or removed pairs are filled in afterwards.
Effect: at 1 GB of input CPU 2105 -> 1464 s, shuffle 5.71 -> 4.51 GB, spill 10.09 -> 0.00 GB, read 4.88 -> 4.77 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 1393 -> 470 MB; at 6 GB of input CPU 10620 -> 6612 s, shuffle 34.28 -> 27.23 GB, spill 86.30 -> 4.94 GB, read 30.64 -> 28.93 GB, longest task 115 -> 47 s, peak JVM execution memory of a task 2282 -> 1242 MB; with hot keys, at 1 GB of input CPU 1853 -> 1422 s, shuffle 5.29 -> 4.24 GB, spill 10.04 -> 0.00 GB, read 4.70 -> 4.64 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 1221 -> 470 MB.

@@ -45,21 +45,33 @@ def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
 
     A cell that only one of them has was 'added' or 'removed', one whose quantity
     differs was 'restated'; changed attributes do not count.
+
+    Panels are zero-filled, so a pair that both have has all its cells in both, and its
+    zeros are equal. Only cells with sales are compared, and the first cell of every
+    pair, which tells whether a panel has the pair.
     """
     bounds = [side.agg(F.min(PERIOD).alias("lo"), F.max(PERIOD).alias("hi")).first() for side in (old, new)]
     if any(b["lo"] is None for b in bounds):
-        old, new = old.limit(0), new.limit(0)
+        lo, hi = 0, -1
     else:
-        shared = F.col(PERIOD).between(max(b["lo"] for b in bounds), min(b["hi"] for b in bounds))
-        old, new = old.where(shared), new.where(shared)
-    key = [ITEM, SHOP, PERIOD]
-    before, after = old.select(*key, F.col(QTY).alias("units_before")), new.select(*key, F.col(QTY).alias("units_after"))
-    change = (
-        F.when(F.col("units_before").isNull(), "added").when(F.col("units_after").isNull(), "removed")
-        .when(F.abs(F.col("units_after") - F.col("units_before")) > TOLERANCE, "restated")
+        lo, hi = max(b["lo"] for b in bounds), min(b["hi"] for b in bounds)
+    key, period = [ITEM, SHOP, PERIOD], F.col(PERIOD)
+    telling = period.between(lo, hi) & ((F.col(QTY) != 0) | (period == lo))
+    before, after = (
+        side.where(telling).select(*key, F.col(QTY).alias(name)) for side, name in ((old, "units_before"), (new, "units_after"))
+    )
+    known = store.stage(before.join(after, key, "full"), staging_dir(old.sparkSession, "compared_cells"))
+    presence = F.when(F.col("units_before").isNull(), "added").when(F.col("units_after").isNull(), "removed")
+    one_sided = known.where(period == lo).withColumn("change", presence).where("change is not null")
+    cells = one_sided.select(ITEM, SHOP, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias(PERIOD), "change")
+    units_before, units_after = (F.coalesce(F.col(name), F.lit(0.0)) for name in ("units_before", "units_after"))
+    restated = F.when(F.abs(units_after - units_before) > TOLERANCE, "restated")
+    joined = known.join(cells, key, "full").withColumn("change", F.coalesce("change", restated)).where("change is not null")
+    return joined.select(
+        *key, "change",
+        F.when(F.col("change") != "added", units_before).alias("units_before"),
+        F.when(F.col("change") != "removed", units_after).alias("units_after"),
     )
-    joined = before.join(after, key, "full").withColumn("change", change).where("change is not null")
-    return joined.select(*key, "change", "units_before", "units_after")
 
 
 def panel_restatements(spark: SparkSession, source_dir: str, before: datetime = BEFORE, after: datetime = AFTER) -> DataFrame:

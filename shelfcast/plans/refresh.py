@@ -22,7 +22,7 @@ from shelfcast.operators import cleaning
 from shelfcast.operators import panel as panel_ops
 from shelfcast.plans.prepare import build_panel, load_dimensions, read_panel
 from shelfcast.plans.sales_jobs import CLEAN_SALES_SQL, panel_sql
-from shelfcast.schemas import LOADED_AT, PERIOD, SALES_COLUMNS, SHOP
+from shelfcast.schemas import LOADED_AT, SALES_COLUMNS
 from shelfcast.session import configure, source_scoped_dir
 from shelfcast.sources import store, tables
 
@@ -86,8 +86,8 @@ def refresh_panel(
     # Cleaning only removes lines, so the history's layout bounds the panel's.
     tasks = panel_ops.measure_layout(history).partitions(minimum=spark.sparkContext.defaultParallelism)
     cleaned = cleaning.clean_sales(history)
-    panel = build_panel(cleaned, dims, partitions=tasks).sortWithinPartitions(SHOP, PERIOD)
-    return store.publish(panel, f"{scope}/panel_asof_{_stamp(cutoff)}")
+    # Each task's series come sorted by shop and item; sorting the expanded rows again would hold them all.
+    return store.publish(build_panel(cleaned, dims, partitions=tasks), f"{scope}/panel_asof_{_stamp(cutoff)}")
 
 
 def panel_refresh_asof(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -66,3 +66,31 @@ def test_restatements_of_equal_and_swapped_cutoffs(spark, sf_small):
     there = {(*r[:3], r.change, r.units_before, r.units_after) for r in J.panel_restatements(spark, sf_small, first, second).collect()}
     back = {(*r[:3], names[r.change], r.units_after, r.units_before) for r in J.panel_restatements(spark, sf_small, second, first).collect()}
     assert there and there == back
+
+
+PANEL_CELLS = "item_id bigint, shop_id bigint, date_block_num int, item_cnt_day double"
+
+
+def zero_filled(spark, series, periods):
+    """Made-up panel of (item, shop) pairs with the sales of some periods."""
+    return spark.createDataFrame([(*pair, p, sales.get(p, 0.0)) for pair, sales in series.items() for p in periods], PANEL_CELLS)
+
+
+def test_changed_cells_of_made_up_panels(spark, monkeypatch):
+    """Only sales and the first cells of pairs are compared, yet every cell of an added or removed pair is listed."""
+    compared, stage = [], J.store.stage
+    monkeypatch.setattr(J.store, "stage", lambda *args: compared.append(stage(*args)) or compared[-1])
+    old = zero_filled(spark, {(1, 1): {2: 5.0, 30: 1.0}, (2, 1): {3: 1.0}, (3, 1): {}, (4, 1): {0: 9.0}}, range(0, 40))
+    new = zero_filled(spark, {(1, 1): {2: 5.0, 31: -2.0}, (3, 1): {}, (4, 1): {}, (5, 2): {41: 4.0}}, range(1, 42))
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in J.changed_cells(old, new).collect()}
+    expected = {(1, 1, 30): ("restated", 1.0, 0.0), (1, 1, 31): ("restated", 0.0, -2.0)}
+    expected |= {(2, 1, p): ("removed", 1.0 if p == 3 else 0.0, None) for p in range(1, 40)}
+    expected |= {(5, 2, p): ("added", None, 0.0) for p in range(1, 40)}
+    assert found == expected
+    assert [c.count() for c in compared] == [9]
+
+
+@pytest.mark.parametrize("periods", [range(0), range(5, 9)])
+def test_panels_without_shared_periods_have_no_changed_cells(spark, periods):
+    old, new = zero_filled(spark, {(1, 1): {2: 5.0}}, range(4)), zero_filled(spark, {(1, 1): {}, (2, 1): {6: 1.0}}, periods)
+    assert J.changed_cells(old, new).isEmpty() and J.changed_cells(new, old).isEmpty()

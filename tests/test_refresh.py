@@ -3,6 +3,7 @@
 import datetime
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast import schemas
@@ -44,3 +45,14 @@ def test_a_merge_stopped_before_its_marker_is_not_stored_twice(spark, monkeypatc
             refresh.merge_history(spark, landing, folder, at(2))
     refresh.merge_history(spark, landing, folder, at(3))
     assert items(spark, folder, 3) == [1, 2, 3]
+
+
+def test_panel_is_stored_series_by_series(spark, sf_small, tmp_path):
+    """Series are sorted before they are expanded; the expanded rows are not sorted again."""
+    refresh.refresh_panel(spark, sf_small, output_dir=str(tmp_path))
+    parts = list(tmp_path.glob("panel_asof_*/_versions/*/*.parquet"))
+    for part in parts:
+        rows = pq.read_table(part, columns=["shop_id", "item_id", "date_block_num"]).to_pylist()
+        keys = [(r["shop_id"], r["item_id"], r["date_block_num"]) for r in rows]
+        assert keys == sorted(keys)
+    assert parts
