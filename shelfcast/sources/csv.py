@@ -8,7 +8,8 @@ Spark's defaults differ in ways that corrupt such files: the default escape
 character is a backslash (so a doubled quote splits the field), and the
 writer trims leading and trailing blanks. Both are overridden here. Quoted line
 breaks survive only with ``multiLine``, which makes a file one split; so a first
-pass looks for them, and files without any are split over tasks.
+pass looks for them, and files without any are split over tasks. ``write_csv`` notes
+whether there are any, so the files it wrote need no such pass.
 
 Files that come without a schema have the types of their columns recognised from
 all values (``read_untyped``).
@@ -17,8 +18,10 @@ all values (``read_untyped``).
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -72,9 +75,18 @@ _WIDER = {
 }
 
 
+def _line_breaks_note(path: str) -> str:
+    """The file beside the CSV files at ``path`` that says if a field holds a line break."""
+    return f"{path.rstrip('/')}.line_breaks"
+
+
 def has_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether a field of the CSV files at ``path`` may hold a line break. Such a
-    field leaves its first line with an odd number of quotes."""
+    """Whether a field of the CSV files at ``path`` may hold a line break, as noted by
+    ``write_csv`` or else found in the files. Such a field leaves its first line with
+    an odd number of quotes."""
+    noted = store.read_marker(spark, _line_breaks_note(path))
+    if noted is not None:
+        return noted == "True"
     quotes = F.length("value") - F.length(F.translate("value", '"', ""))
     # Most lines have no quote at all; counting quotes takes much longer than looking for one.
     return not spark.read.text(path).where(F.col("value").contains('"') & (quotes % 2 == 1)).isEmpty()
@@ -143,7 +155,13 @@ def write_csv(df: DataFrame, table_dir: str) -> str:
     """Publish ``df`` as a new CSV version of ``table_dir`` (a folder of part
     files); the previous version stays readable until the swap. Files are gzipped, as
     names repeated on every line would take many times the space of the data."""
-    return store.publish(df, table_dir, fmt="csv", options={**WRITE_OPTIONS, "compression": "gzip"})
+    texts = [*map(F.lit, df.columns), *[F.col(f.name) for f in df.schema.fields if isinstance(f.dataType, StringType)]]
+    broken = reduce(or_, [text.contains(mark) for text in texts for mark in "\r\n"])
+    seen = Observation()
+    observed = df.observe(seen, F.bool_or(broken).alias("line_breaks"))
+    version = store.publish(observed, table_dir, fmt="csv", options={**WRITE_OPTIONS, "compression": "gzip"})
+    store.write_marker(df.sparkSession, _line_breaks_note(version), str(bool(seen.get["line_breaks"])))
+    return version
 
 
 def write_csv_file(df: DataFrame, folder: str) -> str:

@@ -121,3 +121,24 @@ def test_stored_csv_is_small_and_reads_back(spark, tmp_path):
     folder = csv.write_csv(rows, str(tmp_path / "names"))
     assert sum(f.stat().st_size for f in tmp_path.glob("names/_versions/*/*.csv*")) < 100_000
     assert Counter(csv.read_csv(spark, folder, schemas.ITEMS).collect()) == Counter(rows.collect())
+
+
+@pytest.mark.parametrize("text, broken", [("one\ntwo", True), ("one\rtwo", True), ('"one", two', False), ("", False), (None, False)])
+def test_written_csv_is_not_searched_for_line_breaks(spark, tmp_path, text, broken):
+    """``write_csv`` notes line breaks, so that looking for them starts no job."""
+    rows = spark.createDataFrame([(1, "plain", 5), (2, text, None), (3, None, 6)], schemas.ITEMS)
+    folder = csv.write_csv(rows, str(tmp_path / "names"))
+    group = f"line breaks {tmp_path}"
+    spark.sparkContext.setJobGroup(group, "looking for line breaks")
+    try:
+        assert csv.has_line_breaks(spark, folder) == broken
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert Counter(csv.read_csv(spark, folder, schemas.ITEMS).collect()) == Counter(rows.collect())
+
+
+def test_empty_tables_are_stored_as_csv(spark, tmp_path):
+    for i, rows in enumerate([spark.createDataFrame([], schemas.ITEMS), spark.createDataFrame([], schemas.ITEMS).dropDuplicates()]):
+        folder = csv.write_csv(rows, str(tmp_path / str(i)))
+        assert csv.read_csv(spark, folder, schemas.ITEMS).isEmpty()
