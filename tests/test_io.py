@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfcast import schemas
-from shelfcast.plans import csv_jobs, prepare
+from shelfcast.plans import backtest_jobs, csv_jobs, prepare
 from shelfcast.sources import csv, store, tables
 
 # Item names made up for the test: quotes, commas, line breaks, blanks,
@@ -142,3 +142,11 @@ def test_empty_tables_are_stored_as_csv(spark, tmp_path):
     for i, rows in enumerate([spark.createDataFrame([], schemas.ITEMS), spark.createDataFrame([], schemas.ITEMS).dropDuplicates()]):
         folder = csv.write_csv(rows, str(tmp_path / str(i)))
         assert csv.read_csv(spark, folder, schemas.ITEMS).isEmpty()
+
+
+def test_csv_sink_reads_its_files_once(spark, sf_small, tmp_path, monkeypatch):
+    """The panel's files are read as CSV only, not also as text to look for line breaks."""
+    expected = prepare.published_panel(spark, sf_small)
+    monkeypatch.setattr(type(spark.read), "text", lambda *args, **options: pytest.fail("the files were searched"))
+    stored = backtest_jobs.csv_sink(spark, sf_small, str(tmp_path))
+    assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
